@@ -14,6 +14,8 @@ from relnorm.functions.text import (
     blank_or_null,
     column_name_from_caption,
     fold_case,
+    nfc,
+    normalize_name,
     squeeze_whitespace,
     trim_spaces,
     utc_date,
@@ -21,7 +23,7 @@ from relnorm.functions.text import (
 
 __all__ = [
     "blank_or_null", "column_name_from_caption", "fold_case", "is_integer_text",
-    "is_plain_decimal_text", "pair_tokens", "parse_bigint", "parse_day_first_date",
+    "is_plain_decimal_text", "nfc", "normalize_name", "pair_tokens", "parse_bigint", "parse_day_first_date",
     "parse_grouped_decimal", "parse_int", "parse_quantity", "split_tokens",
     "squeeze_whitespace", "trim_spaces", "unpack_pairs", "utc_date",
 ]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from relnorm.functions.text import ColumnOrName, _c, trim_spaces
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DAY_FIRST_DATE_TEXT = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DAY_FIRST_DATE_TEXT = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 # Digit grouping characters removed from prices: space and no-break space.
 GROUPING_CHARS = "\u0020\u00a0"
 

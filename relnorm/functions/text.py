@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -32,10 +36,26 @@ def fold_case(c: ColumnOrName) -> Column:
     return F.lower(trim_spaces(c))
 
 
+# Unicode white space characters (the White_Space property), as a regex class.
+WHITESPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+                    r"\x{202F}\x{205F}\x{3000}]")
+
+
 def squeeze_whitespace(c: ColumnOrName) -> Column:
     """Make every run of Unicode white space one U+0020 and strip the ends."""
-    squeezed = F.regexp_replace(_c(c), r"(?U)\s+", " ")
-    return F.regexp_replace(squeezed, r"^ | $", "")
+    squeezed = F.regexp_replace(_c(c), WHITESPACE_CLASS + "+", " ")
+    return F.regexp_replace(squeezed, r"^ | \z", "")
+
+
+@F.pandas_udf(T.StringType())
+def nfc(s: pd.Series) -> pd.Series:
+    """Unicode NFC form (Arrow-batched; Spark has no built-in normaliser)."""
+    return s.map(lambda x: x if x is None else unicodedata.normalize("NFC", x))
+
+
+def normalize_name(c: ColumnOrName) -> Column:
+    """NFC, white space runs to one space, ends stripped; case is kept."""
+    return squeeze_whitespace(nfc(_c(c)))
 
 
 def column_name_from_caption(c: ColumnOrName) -> Column:
