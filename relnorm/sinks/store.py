@@ -102,16 +102,16 @@ class TableStore:
         self._written.append(f"{self.table_path(name)}/g{nxt:06d}")
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table as a new part of its current generation."""
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table as a new part of its current generation; return the part."""
         gen, _ = self._current(name)
-        if gen is None:
-            self.replace(name, df)
-            return
+        gen = gen or "g000001"
         base = f"{self.table_path(name)}/{gen}"
         parts = self._children(base)
-        nxt = max([int(p[1:]) for p in parts if p.startswith("p")] + [0]) + 1
-        df.write.mode("errorifexists").parquet(f"{base}/p{nxt:06d}")
+        nxt = max([int(p[1:]) for p in parts if p.startswith("p")] + [-1]) + 1
+        path = f"{base}/p{nxt:06d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Write a micro-batch's rows as the part named by its id; a replay rewrites it."""
