@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,23 @@ from relnorm.functions.text import trim_spaces
 from relnorm.operators.keys import assign_dense_keys
 
 
-def extract_dimension(df: DataFrame, text: Column | str, id_col: str, name_col: str) -> DataFrame:
+Fold = Callable[[Column], Column]
+
+
+def extract_dimension(df: DataFrame, text: Column | str, id_col: str, name_col: str,
+                      fold: Fold | None = None) -> DataFrame:
     """Distinct trimmed, non-NULL texts numbered 1..n in code point order.
 
-    Comparison is exact: case matters and a blank text becomes the empty
-    member. ``distinct`` aggregates partially before its shuffle.
+    Comparison is exact by default: case matters and a blank text becomes the
+    empty member. With ``fold``, texts with equal folded forms are one member
+    named by its smallest spelling. Both aggregate partially before the shuffle.
     """
-    names = (df.select(trim_spaces(text).alias(name_col))
-             .where(F.col(name_col).isNotNull())
-             .distinct())
+    names = df.select(trim_spaces(text).alias(name_col)).where(F.col(name_col).isNotNull())
+    if fold is None:
+        names = names.distinct()
+    else:
+        names = names.groupBy(fold(F.col(name_col)).alias("_k")).agg(
+            F.min(name_col).alias(name_col)).select(name_col)
     return assign_dense_keys(names, [name_col], id_col).select(id_col, name_col)
 
 
@@ -28,6 +38,7 @@ def resolve_key(
     name_col: str,
     id_col: str,
     how: str = "inner",
+    fold: Fold | None = None,
 ) -> DataFrame:
     """Add ``id_col`` by matching trimmed ``text`` to ``dim.name_col`` exactly.
 
@@ -37,13 +48,18 @@ def resolve_key(
     size is under the broadcast threshold.
     """
     key = f"_lookup_{name_col}"
-    left = df.withColumn(key, trim_spaces(text))
-    right = dim.select(F.col(name_col).alias(key), F.col(id_col))
+    fold = fold or (lambda c: c)
+    left = df.withColumn(key, fold(trim_spaces(text)))
+    right = dim.select(fold(F.col(name_col)).alias(key), F.col(id_col))
     return left.join(right, on=key, how=how).drop(key)
 
 
-def keep_known(df: DataFrame, ref: DataFrame, col: str, ref_col: str | None = None) -> DataFrame:
+def keep_known(df: DataFrame, ref: DataFrame, col: str, ref_col: str | None = None,
+               fold: Fold | None = None) -> DataFrame:
     """Left semi join: rows whose ``col`` is a value of ``ref``; never multiplies rows."""
     ref_col = ref_col or col
-    right = ref.select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull())
-    return df.join(right, on=col, how="left_semi")
+    if fold is None:
+        right = ref.select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull())
+        return df.join(right, on=col, how="left_semi")
+    right = ref.select(fold(F.col(ref_col)).alias("_known")).where(F.col("_known").isNotNull())
+    return df.join(right, fold(df[col]) == right["_known"], "left_semi")

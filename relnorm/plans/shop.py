@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions import (
@@ -25,6 +25,7 @@ from relnorm.functions import (
     unpack_pairs,
 )
 from relnorm.operators import assign_dense_keys, extract_dimension, keep_known, resolve_key
+from relnorm.operators.dimensions import Fold
 from relnorm.schemas import TARGET_SCHEMAS
 from relnorm.sinks import TableStore
 from relnorm.sources import Exports
@@ -33,6 +34,17 @@ from relnorm.sources import Exports
 DEFAULT_ROLES = ("Administrator", "Manager", "Client")
 # The role id of clients, the only users orders are resolved to.
 CLIENT_ROLE_ID = 3
+# The original shop's role names, in id order: administrator, manager, authorised client.
+HOST_ROLES = ("Администратор", "Менеджер", "Авторизированный клиент")
+
+
+def host_fold(c: Column) -> Column:
+    """Text comparison of the original host database: case-insensitive.
+
+    Trailing spaces are ignored there too, which trimming already covers;
+    accents and other characters still count.
+    """
+    return F.lower(c)
 
 TABLE_ORDER = ("roles", "order_statuses", "categories", "manufacturers", "suppliers",
                "pickup_points", "users", "products", "shop_orders", "order_products")
@@ -60,20 +72,21 @@ def name_coverage(rows: DataFrame, text: str, names: DataFrame, name_col: str) -
 
 
 # -- dimensions --------------------------------------------------------------
-def build_order_statuses(order_rows: DataFrame) -> DataFrame:
-    return extract_dimension(order_rows, "status", "status_id", "status_name")
+def build_order_statuses(order_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    return extract_dimension(order_rows, "status", "status_id", "status_name", fold)
 
 
-def build_categories(product_rows: DataFrame) -> DataFrame:
-    return extract_dimension(product_rows, "category", "category_id", "category_name")
+def build_categories(product_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    return extract_dimension(product_rows, "category", "category_id", "category_name", fold)
 
 
-def build_manufacturers(product_rows: DataFrame) -> DataFrame:
-    return extract_dimension(product_rows, "manufacturer", "manufacturer_id", "manufacturer_name")
+def build_manufacturers(product_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    return extract_dimension(product_rows, "manufacturer", "manufacturer_id", "manufacturer_name",
+                             fold)
 
 
-def build_suppliers(product_rows: DataFrame) -> DataFrame:
-    return extract_dimension(product_rows, "supplier", "supplier_id", "supplier_name")
+def build_suppliers(product_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    return extract_dimension(product_rows, "supplier", "supplier_id", "supplier_name", fold)
 
 
 # -- entities ----------------------------------------------------------------
@@ -84,11 +97,11 @@ def build_pickup_points(point_rows: DataFrame) -> DataFrame:
         *[trim_spaces(c).alias(c) for c in ("postal_code", "city", "street", "house")])
 
 
-def build_users(user_rows: DataFrame, roles: DataFrame) -> DataFrame:
+def build_users(user_rows: DataFrame, roles: DataFrame, fold: Fold | None = None) -> DataFrame:
     """Users whose trimmed role names a role exactly, numbered by login."""
     trimmed = user_rows.select(*[trim_spaces(c).alias(c)
                                  for c in ("role", "full_name", "login", "password")])
-    matched = resolve_key(trimmed, roles, "role", "role_name", "role_id", "inner")
+    matched = resolve_key(trimmed, roles, "role", "role_name", "role_id", "inner", fold)
     keyed = assign_dense_keys(matched.select("role_id", "full_name", "login", "password"),
                               ["login", "role_id", "full_name", "password"], "user_id")
     return keyed.select("user_id", "role_id", "full_name", "login", "password")
@@ -106,15 +119,18 @@ def typed_product_columns() -> dict[str, object]:
 
 
 def build_products(product_rows: DataFrame, categories: DataFrame, manufacturers: DataFrame,
-                   suppliers: DataFrame, keep_origin: bool = False) -> DataFrame:
+                   suppliers: DataFrame, keep_origin: bool = False,
+                   fold: Fold | None = None) -> DataFrame:
     """Products whose category, manufacturer and supplier all resolve.
 
     Texts are trimmed, the price loses digit grouping and is rounded half up
     to two places, discount and stock are ints; unparsable values are NULL.
     """
-    rows = resolve_key(product_rows, categories, "category", "category_name", "category_id")
-    rows = resolve_key(rows, manufacturers, "manufacturer", "manufacturer_name", "manufacturer_id")
-    rows = resolve_key(rows, suppliers, "supplier", "supplier_name", "supplier_id")
+    rows = resolve_key(product_rows, categories, "category", "category_name", "category_id",
+                       fold=fold)
+    rows = resolve_key(rows, manufacturers, "manufacturer", "manufacturer_name", "manufacturer_id",
+                       fold=fold)
+    rows = resolve_key(rows, suppliers, "supplier", "supplier_name", "supplier_id", fold=fold)
     typed = typed_product_columns()
     cols = [
         trim_spaces("article").alias("article"), trim_spaces("title").alias("title"),
@@ -148,16 +164,17 @@ def order_rows_with_id(order_rows: DataFrame) -> DataFrame:
 
 
 def build_shop_orders(order_rows: DataFrame, users: DataFrame, statuses: DataFrame,
-                      client_role_id: int = CLIENT_ROLE_ID, keep_origin: bool = False) -> DataFrame:
+                      client_role_id: int = CLIENT_ROLE_ID, keep_origin: bool = False,
+                      fold: Fold | None = None) -> DataFrame:
     """Orders with their own numbers, a required status and an optional client.
 
     The client is matched by exact trimmed name among users of the client
     role only: no match keeps the order with a NULL user, k matches give k rows.
     """
     rows = order_rows_with_id(order_rows)
-    rows = resolve_key(rows, statuses, "status", "status_name", "status_id", "inner")
+    rows = resolve_key(rows, statuses, "status", "status_name", "status_id", "inner", fold)
     clients = users.where(F.col("role_id") == F.lit(client_role_id)).select("full_name", "user_id")
-    rows = resolve_key(rows, clients, "client_name", "full_name", "user_id", "left")
+    rows = resolve_key(rows, clients, "client_name", "full_name", "user_id", "left", fold)
     cols = [
         F.col("order_key").alias("order_id"),
         parse_day_first_date("order_date").alias("order_date"),
@@ -199,14 +216,15 @@ def order_pairs(order_rows: DataFrame) -> DataFrame:
                     F.inline(unpack_pairs("items"))))
 
 
-def build_order_products(order_rows: DataFrame, products: DataFrame) -> DataFrame:
+def build_order_products(order_rows: DataFrame, products: DataFrame,
+                         fold: Fold | None = None) -> DataFrame:
     """Order lines: valid pairs whose article is a loaded product article.
 
     Pairs are unpacked from staging rows, so lines of orders the order load
     dropped are kept. Repeated articles are not merged.
     """
     pairs = order_pairs(order_rows).where(F.col("quantity").isNotNull())
-    known = keep_known(pairs, products, "article")
+    known = keep_known(pairs, products, "article", fold=fold)
     return known.select("order_id", "article", "quantity")
 
 
@@ -215,8 +233,10 @@ class ShopRun:
     """One migration run: builds each table once, writes it, reads it back."""
 
     def __init__(self, exports: Exports, store: TableStore,
-                 roles: Sequence[str] = DEFAULT_ROLES, client_role_id: int = CLIENT_ROLE_ID):
+                 roles: Sequence[str] = DEFAULT_ROLES, client_role_id: int = CLIENT_ROLE_ID,
+                 fold: Fold | None = None):
         self.exports = exports
+        self.fold = fold
         self.store = store
         self.roles = tuple(roles)
         self.client_role_id = client_role_id
@@ -228,31 +248,31 @@ class ShopRun:
         return cls(Exports(spark, source_dir), TableStore.for_new_run(spark, store_root), **kw)
 
     def _build(self, name: str) -> DataFrame:
-        ex, t = self.exports, self.table
+        ex, t, fold = self.exports, self.table, self.fold
         if name == "roles":
             return build_roles(ex.spark, self.roles)
         if name == "order_statuses":
-            return build_order_statuses(ex.orders)
+            return build_order_statuses(ex.orders, fold)
         if name == "categories":
-            return build_categories(ex.products)
+            return build_categories(ex.products, fold)
         if name == "manufacturers":
-            return build_manufacturers(ex.products)
+            return build_manufacturers(ex.products, fold)
         if name == "suppliers":
-            return build_suppliers(ex.products)
+            return build_suppliers(ex.products, fold)
         if name == "pickup_points":
             return build_pickup_points(ex.points)
         if name == "users":
-            return build_users(ex.users, t("roles"))
+            return build_users(ex.users, t("roles"), fold)
         if name == "products":
             self.store.replace("products_rejects", product_rejects(ex.products))
             return build_products(ex.products, t("categories"), t("manufacturers"),
-                                  t("suppliers"))
+                                  t("suppliers"), fold=fold)
         if name == "shop_orders":
             self.store.replace("shop_orders_rejects", order_rejects(ex.orders))
             return build_shop_orders(ex.orders, t("users"), t("order_statuses"),
-                                     self.client_role_id)
+                                     self.client_role_id, fold=fold)
         if name == "order_products":
-            return build_order_products(ex.orders, t("products"))
+            return build_order_products(ex.orders, t("products"), fold)
         raise KeyError(name)
 
     def table(self, name: str) -> DataFrame:
@@ -305,3 +325,26 @@ load_order_products = _load("order_products")
 def migrate_shop(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """Run the whole migration in a fresh run folder; return the row counts."""
     return ShopRun.for_dir(spark, source_dir, store_root).migrate()
+
+
+def migrate_shop_host_collation(spark: SparkSession, source_dir: str,
+                                store_root: str | None = None) -> DataFrame:
+    """The whole migration with the host database's case-insensitive text matching.
+
+    Dimension members differing only in case are one member (named by the
+    smallest spelling), and every lookup and the known-article check ignore
+    case, as the original host compared text. Returns the row counts.
+    """
+    return ShopRun.for_dir(spark, source_dir, store_root, fold=host_fold).migrate()
+
+
+def seed_role_values(spark: SparkSession, source_dir: str, store_root: str | None = None,
+                     names: Sequence[str] = HOST_ROLES) -> DataFrame:
+    """A literal table of ``names`` numbered in list order (default: the host's roles).
+
+    The user rows the names serve are counted per name into ``seed_coverage``.
+    """
+    run = ShopRun.for_dir(spark, source_dir, store_root)
+    seeded = seed_values(spark, names)
+    run.store.replace("seed_coverage", name_coverage(run.exports.users, "role", seeded, "name"))
+    return seeded

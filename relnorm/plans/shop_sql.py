@@ -134,3 +134,8 @@ UNION ALL SELECT 'users', count(*) FROM users
 UNION ALL SELECT 'products', count(*) FROM products
 UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
 UNION ALL SELECT 'order_products', count(*) FROM order_products"""
+
+# The original shop's role names, in id order.
+SEED_ROLE_VALUES_SQL = """
+SELECT * FROM (VALUES (CAST(1 AS BIGINT), 'Администратор'), (CAST(2 AS BIGINT), 'Менеджер'),
+                      (CAST(3 AS BIGINT), 'Авторизированный клиент')) t(id, name)"""
