@@ -75,3 +75,11 @@ SELECT category_name,
 FROM (SELECT trim(category, ' ') AS category_name,
              min(CAST(timezone('UTC', exported_at) AS DATE)) AS first_seen
       FROM product_rows WHERE category IS NOT NULL GROUP BY 1)"""
+
+STREAM_CURRENT_ORDERS_SQL = CURRENT_ORDERS_UPSERT_SQL
+
+STREAM_DAILY_STATUS_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', exported_at) AS DATE) AS day, trim(status, ' ') AS status,
+       count(*) AS row_count
+FROM (SELECT DISTINCT ON (src_file, line_no) * FROM order_rows)
+GROUP BY 1, 2"""

@@ -89,7 +89,12 @@ def validate_point_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_row_reasons(order_rows: DataFrame, point_rows: DataFrame) -> DataFrame:
-    rows = distinct_lines(order_rows)
+    return order_reasons(distinct_lines(order_rows), point_rows)
+
+
+def order_reasons(rows: DataFrame, point_rows: DataFrame, keep: Sequence[str] | None = None,
+                  failing_only: bool = True) -> DataFrame:
+    """Reasons of each order row (rows taken as they are; works on streams too)."""
     points = point_rows.select(F.col("line_no").alias("_point"))
     rows = rows.withColumn("_pp", parse_bigint("pickup_point"))
     rows = rows.join(points, rows["_pp"] == points["_point"], "left")
@@ -105,7 +110,10 @@ def order_row_reasons(order_rows: DataFrame, point_rows: DataFrame) -> DataFrame
         "no_client": blank_or_null("client_name"),
         "no_items": F.col("items").isNull(),
     }
-    return _failing(rows, ["src_file", "line_no", "order_id"], checks)
+    keep = list(keep or ["src_file", "line_no", "order_id"])
+    if failing_only:
+        return _failing(rows, keep, checks)
+    return rows.select(*keep, reasons(checks).alias("reasons"))
 
 
 def validate_order_rows(spark: SparkSession, source_dir: str,

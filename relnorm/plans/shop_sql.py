@@ -139,3 +139,18 @@ UNION ALL SELECT 'order_products', count(*) FROM order_products"""
 SEED_ROLE_VALUES_SQL = """
 SELECT * FROM (VALUES (CAST(1 AS BIGINT), 'Администратор'), (CAST(2 AS BIGINT), 'Менеджер'),
                       (CAST(3 AS BIGINT), 'Авторизированный клиент')) t(id, name)"""
+
+STREAM_ORDER_LINES_SQL = f"""WITH {PRODUCTS_CTE},
+once AS (SELECT DISTINCT ON (src_file, line_no) * FROM order_rows),
+toks AS (
+  SELECT src_file, line_no, {int_text('order_id', 'BIGINT')} AS order_id,
+         string_split(items, ',') AS t
+  FROM once WHERE {int_text('order_id', 'BIGINT')} IS NOT NULL AND items IS NOT NULL),
+pairs AS (
+  SELECT src_file, line_no, order_id, CAST(k AS INTEGER) AS pair_no,
+         trim(substr(t[2 * k - 1], 1, 100), ' ') AS article,
+         trim(substr(t[2 * k], 1, 100), ' ') AS qt
+  FROM (SELECT *, unnest(range(1, len(t) // 2 + 1)) AS k FROM toks)),
+q AS (SELECT *, CASE WHEN qt = '' THEN 0 ELSE {int_text('qt')} END AS quantity FROM pairs)
+SELECT src_file, line_no, pair_no, order_id, article, quantity FROM q
+WHERE quantity IS NOT NULL AND article IN (SELECT article FROM products)"""
