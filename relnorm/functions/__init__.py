@@ -1,6 +1,6 @@
 """Column expressions: built-in Spark functions only, so they stay in codegen."""
 
-from relnorm.functions.lists import pair_tokens, split_tokens, unpack_pairs
+from relnorm.functions.lists import explode_pairs, pair_tokens, split_tokens, unpack_pairs
 from relnorm.functions.parse import (
     parse_bigint,
     parse_day_first_date,
@@ -22,7 +22,7 @@ from relnorm.functions.text import (
 )
 
 __all__ = [
-    "blank_or_null", "column_name_from_caption", "fold_case", "is_integer_text",
+    "blank_or_null", "column_name_from_caption", "explode_pairs", "fold_case", "is_integer_text",
     "is_plain_decimal_text", "nfc", "normalize_name", "pair_tokens", "parse_bigint", "parse_day_first_date",
     "parse_grouped_decimal", "parse_int", "parse_quantity", "split_tokens",
     "squeeze_whitespace", "trim_spaces", "unpack_pairs", "utc_date",

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions import (
+    explode_pairs,
     parse_day_first_date,
     parse_grouped_decimal,
     parse_int,
     trim_spaces,
-    unpack_pairs,
     utc_date,
 )
 from relnorm.operators import assign_dense_keys, distinct_lines, latest_per_key
@@ -165,7 +165,7 @@ def dense_order_row_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_pairs(rows: DataFrame, keys: Sequence[str] = ("src_file", "line_no")) -> DataFrame:
     """Every pair of every packed list, numbered, bad quantities kept as NULL."""
-    return rows.select(*keys, F.inline(unpack_pairs("items")))
+    return explode_pairs(rows, "items", list(keys))
 
 
 def unpack_order_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ SPLIT_CTE = """cleaned AS (
   FROM export_lines),
 split AS (
   SELECT file_name, line_no,
-         list_transform(regexp_extract_all(';' || l, ';("(?:[^"]|"")*"|[^;]*)', 1),
+         list_transform(regexp_extract_all(';' || l, ';("[^"]*(?:""[^"]*)*"|[^;]*)', 1),
            lambda f: nullif(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                                  THEN replace(f[2:-2], '""', '"') ELSE f END, '')) AS fields
   FROM cleaned WHERE l <> ''),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from relnorm.functions import (
     blank_or_null,
+    explode_pairs,
     fold_case,
     is_plain_decimal_text,
     normalize_name,
@@ -22,7 +23,6 @@ from relnorm.functions import (
     parse_int,
     split_tokens,
     trim_spaces,
-    unpack_pairs,
     utc_date,
 )
 from relnorm.operators import distinct_lines
@@ -225,7 +225,7 @@ def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = order_rows_with_id(ex.orders).where(F.col("items").isNotNull())
     unpaired = (rows.where(F.size(split_tokens("items")) % 2 == 1)
                 .select(F.lit("unpaired_token").alias("reason")))
-    pairs = rows.select(F.inline(unpack_pairs("items")))
+    pairs = explode_pairs(rows, "items", [])
     known = _loaded_products(ex).select("article").distinct().withColumn("_known", F.lit(True))
     pairs = pairs.join(known, "article", "left")
     reason = (F.when(F.col("quantity").isNull(), "bad_quantity")

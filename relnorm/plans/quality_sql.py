@@ -122,7 +122,8 @@ r AS (
   SELECT 'unpaired_token' AS reason FROM toks WHERE len(t) % 2 = 1
   UNION ALL
   SELECT CASE WHEN quantity IS NULL THEN 'bad_quantity'
-              WHEN article NOT IN (SELECT article FROM products) THEN 'unknown_article' END
+              WHEN article NOT IN (SELECT article FROM products WHERE article IS NOT NULL)
+                THEN 'unknown_article' END
   FROM qpairs)
 SELECT reason, count(*) AS entry_count FROM r WHERE reason IS NOT NULL GROUP BY reason"""
 

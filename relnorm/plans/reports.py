@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relnorm.functions import parse_bigint, parse_day_first_date, trim_spaces, unpack_pairs
+from relnorm.functions import explode_pairs, parse_bigint, parse_day_first_date, trim_spaces
 from relnorm.operators import latest_per_key
 from relnorm.plans.current import current_order_rows, current_products
 from relnorm.plans.shop import (
@@ -77,7 +77,7 @@ class ShopFacts:
     @cached_property
     def lines(self) -> DataFrame:
         """Priced lines of current orders (known articles, valid quantities)."""
-        pairs = (self.current.select("order_id", F.inline(unpack_pairs("items")))
+        pairs = (explode_pairs(self.current, "items", ["order_id"])
                  .where(F.col("quantity").isNotNull()))
         priced = pairs.join(self.priced_articles, "article", "inner")
         gross, net = line_amounts(F.col("quantity"), F.col("price"), F.col("discount"))

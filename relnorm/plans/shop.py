@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions import (
+    explode_pairs,
     is_integer_text,
     is_plain_decimal_text,
     parse_bigint,
@@ -22,7 +23,6 @@ from relnorm.functions import (
     parse_grouped_decimal,
     parse_int,
     trim_spaces,
-    unpack_pairs,
 )
 from relnorm.operators import assign_dense_keys, extract_dimension, keep_known, resolve_key
 from relnorm.operators.dimensions import Fold
@@ -211,9 +211,9 @@ def order_pairs(order_rows: DataFrame) -> DataFrame:
     Columns: src_file, line_no, order_id (bigint), pair_no, article,
     quantity_text, quantity (NULL when not a valid quantity).
     """
-    return (order_rows_with_id(order_rows)
-            .select("src_file", "line_no", F.col("order_key").alias("order_id"),
-                    F.inline(unpack_pairs("items"))))
+    rows = order_rows_with_id(order_rows).select(
+        "src_file", "line_no", F.col("order_key").alias("order_id"), "items")
+    return explode_pairs(rows, "items", ["src_file", "line_no", "order_id"])
 
 
 def build_order_products(order_rows: DataFrame, products: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relnorm.functions import trim_spaces, unpack_pairs
+from relnorm.functions import explode_pairs, trim_spaces
 from relnorm.plans.current import CURRENT_ORDER_COLUMNS, merge_current_orders
 from relnorm.plans.quality import order_reasons
 from relnorm.plans.reports import ShopFacts
@@ -66,9 +66,9 @@ def stream_current_orders(spark: SparkSession, source_dir: str, store_root: str
 # -- order lines -------------------------------------------------------------------
 def order_lines_of(stream: DataFrame, known_articles: DataFrame) -> DataFrame:
     """Unpacked, valid, known order lines of first arrivals of each file line."""
-    rows = order_rows_with_id(stream.dropDuplicates(LINE_KEY))
-    pairs = rows.select(*LINE_KEY, F.col("order_key").alias("order_id"),
-                        F.inline(unpack_pairs("items")))
+    rows = order_rows_with_id(stream.dropDuplicates(LINE_KEY)).select(
+        *LINE_KEY, F.col("order_key").alias("order_id"), "items")
+    pairs = explode_pairs(rows, "items", [*LINE_KEY, "order_id"])
     valid = pairs.where(F.col("quantity").isNotNull())
     return (valid.join(known_articles, "article", "left_semi")
             .select(*LINE_KEY, "pair_no", "order_id", "article", "quantity"))
