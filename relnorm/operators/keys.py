@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,11 @@ def assign_dense_keys(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = _sort_cols(order_by)
-    base = df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed rows
+    # instead of computing the input a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    base = cached.checkpoint(eager=True)
+    cached.unpersist()
     n = base.count()
     if n <= single_task_rows:
         rn = F.row_number().over(Window.orderBy(*order))

@@ -284,13 +284,14 @@ class ShopRun:
         return self.store.read(name)
 
     def migrate(self) -> DataFrame:
-        """Load all ten tables in dependency order; one row of counts per table."""
-        counts = None
+        """Load all ten tables in dependency order; one row of counts per table.
+
+        Counts are the rows each write reported, observed during the write.
+        """
         for name in TABLE_ORDER:
-            part = self.table(name).groupBy().count().select(
-                F.lit(name).alias("table_name"), F.col("count").cast("long").alias("row_count"))
-            counts = part if counts is None else counts.unionByName(part)
-        return counts
+            self.table(name)
+        rows = [(name, self.store.row_counts[name]) for name in TABLE_ORDER]
+        return self.exports.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 # -- jobs over a folder of exports -------------------------------------------

@@ -17,7 +17,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relnorm.session import shared_dir
@@ -32,6 +33,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: list[str] = []
+        self.row_counts: dict[str, int] = {}
 
     @classmethod
     def for_new_run(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
@@ -94,11 +96,17 @@ class TableStore:
         return reader.parquet(*parts)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace all rows of a table (truncate and reload); return the new rows."""
+        """Replace all rows of a table (truncate and reload); return the new rows.
+
+        The number of rows written is observed during the write itself and
+        kept in ``row_counts``.
+        """
         gens = self._generations(name)
         nxt = int(gens[-1][1:]) + 1 if gens else 1
         path = f"{self.table_path(name)}/g{nxt:06d}/p000000"
-        df.write.mode("errorifexists").parquet(path)
+        obs = Observation(f"rows_{name}_{nxt}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.row_counts[name] = int(obs.get["rows"])
         self._written.append(f"{self.table_path(name)}/g{nxt:06d}")
         return self.read(name)
 
