@@ -9,12 +9,14 @@ overwriting the files it reads. Older generations are kept; ``vacuum`` removes
 only generations this store object wrote itself.
 
 Parts named after a micro-batch id are rewritten on replay, which makes
-``foreachBatch`` sinks idempotent.
+``foreachBatch`` sinks idempotent. Each part keeps its schema in
+``_schema.json`` so reading a table needs no schema-inference job.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from relnorm.session import shared_dir
 
 _SUCCESS = "_SUCCESS"
+_SCHEMA = "_schema.json"
 
 
 class TableStore:
@@ -34,6 +37,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._written: list[str] = []
         self.row_counts: dict[str, int] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def for_new_run(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
@@ -61,6 +65,41 @@ class TableStore:
     def _committed(self, path: str) -> bool:
         return self._exists(f"{path}/{_SUCCESS}")
 
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _read_text(self, path: str) -> str | None:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        reader = self.spark._jvm.java.io.BufferedReader(
+            self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
+
+    def _write_part(self, name: str, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        df.write.mode(mode).parquet(path)
+        self._write_text(f"{path}/{_SCHEMA}", df.schema.json())
+        self._schemas[name] = df.schema
+
+    def _schema_of(self, name: str, parts: list[str]) -> T.StructType | None:
+        if name in self._schemas:
+            return self._schemas[name]
+        text = self._read_text(f"{parts[0]}/{_SCHEMA}")
+        if text:
+            self._schemas[name] = T.StructType.fromJson(json.loads(text))
+            return self._schemas[name]
+        return None
+
     # -- layout --------------------------------------------------------------
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -90,6 +129,7 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed rows in {self.root}")
             return self.spark.createDataFrame([], schema)
+        schema = schema or self._schema_of(name, parts)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -105,7 +145,7 @@ class TableStore:
         nxt = int(gens[-1][1:]) + 1 if gens else 1
         path = f"{self.table_path(name)}/g{nxt:06d}/p000000"
         obs = Observation(f"rows_{name}_{nxt}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._write_part(name, df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
         self.row_counts[name] = int(obs.get["rows"])
         self._written.append(f"{self.table_path(name)}/g{nxt:06d}")
         return self.read(name)
@@ -118,14 +158,14 @@ class TableStore:
         parts = self._children(base)
         nxt = max([int(p[1:]) for p in parts if p.startswith("p")] + [-1]) + 1
         path = f"{base}/p{nxt:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        self._write_part(name, df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Write a micro-batch's rows as the part named by its id; a replay rewrites it."""
         gen, _ = self._current(name)
         gen = gen or "g000001"
-        df.write.mode("overwrite").parquet(f"{self.table_path(name)}/{gen}/b{batch_id:012d}")
+        self._write_part(name, df, f"{self.table_path(name)}/{gen}/b{batch_id:012d}", "overwrite")
 
     def vacuum(self, name: str, keep: int = 1) -> None:
         """Delete old generations of ``name`` that this store object wrote itself."""
