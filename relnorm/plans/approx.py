@@ -51,7 +51,7 @@ def quantiles(df: DataFrame, col: str, probabilities: Sequence[float] = QUANTILE
 def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quantiles of order line quantities."""
     facts = ShopFacts(Exports(spark, source_dir))
-    lines = build_order_products(facts.exports.orders, facts.products)
+    lines = build_order_products(facts.exports.orders, facts.loaded_product_rows)
     return quantiles(lines, "quantity").select(F.col("p").cast("double"),
                                                F.col("quantity").cast("int"))
 

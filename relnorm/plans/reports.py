@@ -28,6 +28,7 @@ from relnorm.plans.shop import (
     build_roles,
     build_suppliers,
     build_users,
+    typed_product_columns,
 )
 from relnorm.sources import Exports
 
@@ -60,15 +61,32 @@ class ShopFacts:
 
     @cached_property
     def products(self) -> DataFrame:
+        """Loaded product rows with their origin and dimension ids."""
         p = self.exports.products
         return build_products(p, self.categories, build_manufacturers(p), build_suppliers(p),
                               keep_origin=True)
 
+    @cached_property
+    def loaded_product_rows(self) -> DataFrame:
+        """The product rows the product load keeps, without looking ids up.
+
+        The dimensions hold every trimmed non-NULL text of their column, so a
+        row resolves all three exactly when none of the three is NULL.
+        """
+        p = self.exports.products
+        kept = p.where(trim_spaces("category").isNotNull()
+                       & trim_spaces("manufacturer").isNotNull()
+                       & trim_spaces("supplier").isNotNull())
+        typed = typed_product_columns()
+        return kept.select("src_file", "line_no", "exported_at",
+                           trim_spaces("article").alias("article"),
+                           typed["price"].alias("price"), typed["discount"].alias("discount"),
+                           typed["stock"].alias("stock"))
+
     @cached_property
     def priced_articles(self) -> DataFrame:
         """Current loaded product of every loaded article."""
-        return latest_per_key(self.products, ["article"],
-                              ["price", "discount", "category_id", "stock"])
+        return latest_per_key(self.loaded_product_rows, ["article"], ["price", "discount"])
 
     @cached_property
     def current(self) -> DataFrame:
@@ -81,7 +99,7 @@ class ShopFacts:
                  .where(F.col("quantity").isNotNull()))
         priced = pairs.join(self.priced_articles, "article", "inner")
         gross, net = line_amounts(F.col("quantity"), F.col("price"), F.col("discount"))
-        return priced.select("order_id", "article", "quantity", "price", "category_id",
+        return priced.select("order_id", "article", "quantity", "price",
                              gross.alias("gross"), net.alias("net"))
 
     @cached_property
@@ -122,7 +140,9 @@ def top_products_by_quantity(spark: SparkSession, source_dir: str,
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, quantity and net amount of current orders per product category."""
     facts = _facts(spark, source_dir)
-    per_cat = facts.lines.groupBy("category_id").agg(
+    categories = latest_per_key(facts.products, ["article"], ["category_id"])
+    lines = facts.lines.join(categories.select("article", "category_id"), "article")
+    per_cat = lines.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         _money("net").alias("net_amount"))
@@ -249,7 +269,7 @@ def merged_lines(order_lines: DataFrame) -> DataFrame:
 
 def _order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = _facts(spark, source_dir)
-    return build_order_products(facts.exports.orders, facts.products)
+    return build_order_products(facts.exports.orders, facts.loaded_product_rows)
 
 
 def merged_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

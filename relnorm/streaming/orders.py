@@ -88,7 +88,8 @@ def stream_order_lines(spark: SparkSession, source_dir: str, store_root: str | N
     """Unpack arriving order rows into order lines, against the loaded product articles."""
     store = TableStore.for_new_run(spark, store_root)
     facts = ShopFacts(Exports(spark, source_dir))
-    known = store.replace("known_articles", facts.products.select("article").distinct())
+    known = store.replace("known_articles",
+                          facts.loaded_product_rows.select("article").distinct())
     return run_order_lines(store, order_stream(spark, source_dir, glob), known)
 
 
