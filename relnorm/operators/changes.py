@@ -27,8 +27,13 @@ def change_points(
     time_col: str,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Rows of ``df`` that start a version, plus ``_next_start``, the order
-    tuple's first element of the next version (NULL for the last)."""
+    """Rows of ``df`` that start a version, with ``_seq`` (1, 2, ... per key in
+    order) and ``_next_start`` (the first order column of the key's next
+    version, NULL for the last).
+
+    Every window is partitioned by (key, bucket) or runs over one summary row
+    per (key, bucket), so no task holds a key's whole history.
+    """
     bucket = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(bucket_seconds))
     rows = df.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
@@ -45,7 +50,22 @@ def change_points(
 
     rows = rows.join(summary, on=[*keys, "_bucket"], how="left")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev"))
-    starts = rows.where(prev.isNull() | ~prev["v"].eqNullSafe(F.col(value)))
-    nxt = Window.partitionBy(*keys).orderBy(*order)
-    return (starts.withColumn("_next_start", F.lead(F.col(order[0]), 1).over(nxt))
-                  .drop("_bucket", "_prev", "_rn", "_prev_bucket"))
+    starts = (rows.where(prev.isNull() | ~prev["v"].eqNullSafe(F.col(value)))
+              .drop("_prev", "_rn", "_prev_bucket"))
+
+    # Number the starts and link each to the next: inside a bucket by window,
+    # across buckets from one row per (key, bucket) with its count and first start.
+    starts = (starts.withColumn("_k", F.row_number().over(in_bucket))
+                    .withColumn("_next_in", F.lead(F.col(order[0]), 1).over(in_bucket)))
+    counts = starts.groupBy(*keys, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        *keys, "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lead(F.col(f"_first.{order[0]}"), 1).over(per_key).alias("_next_bucket"))
+    starts = starts.join(counts, on=[*keys, "_bucket"], how="inner")
+    return (starts.withColumn("_seq", (F.col("_offset") + F.col("_k")).cast("int"))
+                  .withColumn("_next_start", F.coalesce("_next_in", "_next_bucket"))
+                  .drop("_bucket", "_k", "_next_in", "_offset", "_next_bucket"))

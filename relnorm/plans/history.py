@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions import parse_grouped_decimal, trim_spaces
@@ -34,8 +34,7 @@ def status_entries(order_rows: DataFrame) -> DataFrame:
             .select(F.col("order_key").alias("order_id"), *EXPORT_ORDER,
                     trim_spaces("status").alias("status")))
     starts = change_points(rows, ["order_id"], list(EXPORT_ORDER), "status", "exported_at")
-    seq = F.row_number().over(Window.partitionBy("order_id").orderBy(*EXPORT_ORDER))
-    return starts.select("order_id", seq.cast("int").alias("seq"), "status",
+    return starts.select("order_id", F.col("_seq").alias("seq"), "status",
                          F.col("exported_at").alias("since"))
 
 

@@ -70,7 +70,7 @@ def _brute_changes(rows):
         starts = [r for i, r in enumerate(rs) if i == 0 or rs[i - 1][4] != r[4]]
         for i, r in enumerate(starts):
             nxt = starts[i + 1][1] if i + 1 < len(starts) else None
-            out.append((k, r[1], nxt, r[4]))
+            out.append((k, r[1], nxt, r[4], i + 1))
     return sorted(out, key=repr)
 
 
@@ -85,7 +85,8 @@ def test_change_points_match_brute_force_with_a_hot_key(spark):
     df = spark.createDataFrame(rows, "k string, exported_at timestamp, src_file string, "
                                      "line_no long, v string")
     got = change_points(df, ["k"], ["exported_at", "src_file", "line_no"], "v", "exported_at")
-    got = sorted(((r.k, r.exported_at, r._next_start, r.v) for r in got.collect()), key=repr)
+    got = sorted(((r.k, r.exported_at, r._next_start, r.v, r._seq) for r in got.collect()),
+                 key=repr)
     assert got == _brute_changes(rows)
 
 
