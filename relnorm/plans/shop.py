@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from relnorm.functions import (
     explode_pairs,
-    is_integer_text,
-    is_plain_decimal_text,
     parse_bigint,
     parse_day_first_date,
     parse_grouped_decimal,
