@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions import trim_spaces, utc_date
+from relnorm.operators import broadcast_if_small
 from relnorm.plans.current import current_orders, list_pairs
 from relnorm.plans.reports import ShopFacts
 from relnorm.plans.shop import build_order_products
@@ -51,7 +52,8 @@ def quantiles(df: DataFrame, col: str, probabilities: Sequence[float] = QUANTILE
 def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quantiles of order line quantities."""
     facts = ShopFacts(Exports(spark, source_dir))
-    lines = build_order_products(facts.exports.orders, facts.loaded_product_rows)
+    known = broadcast_if_small(facts.loaded_product_rows.select("article").distinct())
+    lines = build_order_products(facts.exports.orders, known)
     return quantiles(lines, "quantity").select(F.col("p").cast("double"),
                                                F.col("quantity").cast("int"))
 

@@ -25,7 +25,7 @@ from relnorm.functions import (
     trim_spaces,
     utc_date,
 )
-from relnorm.operators import distinct_lines
+from relnorm.operators import broadcast_if_small, distinct_lines
 from relnorm.plans.current import current_order_rows
 from relnorm.plans.shop import (
     CLIENT_ROLE_ID,
@@ -201,7 +201,8 @@ def order_load_reconciliation(spark: SparkSession, source_dir: str,
     rows = ex.orders.select(parse_bigint("order_id").alias("_id"),
                             trim_spaces("status").alias("_status"),
                             trim_spaces("client_name").alias("_name"))
-    rows = rows.join(statuses, "_status", "left").join(clients, "_name", "left")
+    rows = (rows.join(broadcast_if_small(statuses), "_status", "left")
+            .join(broadcast_if_small(clients), "_name", "left"))
     k = F.coalesce(F.col("_k"), F.lit(0))
     outcome = (F.when(F.col("_id").isNull(), "dropped_bad_order_id")
                .when(F.col("_known").isNull(), "dropped_no_status")
@@ -227,7 +228,7 @@ def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
                 .select(F.lit("unpaired_token").alias("reason")))
     pairs = explode_pairs(rows, "items", [])
     known = _loaded_products(ex).select("article").distinct().withColumn("_known", F.lit(True))
-    pairs = pairs.join(known, "article", "left")
+    pairs = pairs.join(broadcast_if_small(known), "article", "left")
     reason = (F.when(F.col("quantity").isNull(), "bad_quantity")
               .when(F.col("_known").isNull(), "unknown_article"))
     bad = pairs.select(reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -266,7 +267,7 @@ def ambiguous_client_names(spark: SparkSession, source_dir: str,
               .groupBy("full_name").agg(F.count(F.lit(1)).alias("client_count"))
               .where(F.col("client_count") >= 2))
     named = (ex.orders.select(trim_spaces("client_name").alias("full_name"))
-             .join(shared.select("full_name"), "full_name", "left_semi")
+             .join(broadcast_if_small(shared.select("full_name")), "full_name", "left_semi")
              .groupBy("full_name").agg(F.count(F.lit(1)).alias("order_rows_count")))
     return (shared.join(named, "full_name", "left")
             .select("full_name", "client_count",
@@ -369,6 +370,7 @@ def resolve_clients_normalized(spark: SparkSession, source_dir: str,
     rows = (ex.orders.select("src_file", "line_no", "client_name")
             .dropDuplicates(["src_file", "line_no"])
             .select("src_file", "line_no", normalize_name("client_name").alias("_name")))
-    return rows.join(clients, "_name", "left").select("src_file", "line_no", "user_id")
+    return (rows.join(broadcast_if_small(clients), "_name", "left")
+            .select("src_file", "line_no", "user_id"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relnorm.functions import explode_pairs, parse_bigint, parse_day_first_date, trim_spaces
-from relnorm.operators import latest_per_key
+from relnorm.operators import broadcast_if_small, latest_per_key
 from relnorm.plans.current import current_order_rows, current_products
 from relnorm.plans.shop import (
     CLIENT_ROLE_ID,
@@ -97,7 +97,7 @@ class ShopFacts:
         """Priced lines of current orders (known articles, valid quantities)."""
         pairs = (explode_pairs(self.current, "items", ["order_id"])
                  .where(F.col("quantity").isNotNull()))
-        priced = pairs.join(self.priced_articles, "article", "inner")
+        priced = pairs.join(broadcast_if_small(self.priced_articles), "article", "inner")
         gross, net = line_amounts(F.col("quantity"), F.col("price"), F.col("discount"))
         return priced.select("order_id", "article", "quantity", "price",
                              gross.alias("gross"), net.alias("net"))
@@ -141,7 +141,8 @@ def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, quantity and net amount of current orders per product category."""
     facts = _facts(spark, source_dir)
     categories = latest_per_key(facts.products, ["article"], ["category_id"])
-    lines = facts.lines.join(categories.select("article", "category_id"), "article")
+    lines = facts.lines.join(broadcast_if_small(categories.select("article", "category_id")),
+                             "article")
     per_cat = lines.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -178,7 +179,7 @@ def client_order_history(spark: SparkSession, source_dir: str,
                .select(F.col("full_name").alias("_name"), "user_id"))
     orders = facts.current.select("order_id", trim_spaces("client_name").alias("_name"),
                                   parse_day_first_date("order_date").alias("order_date"))
-    matched = orders.join(clients, "_name", "inner")
+    matched = orders.join(broadcast_if_small(clients), "_name", "inner")
     qty = facts.lines.groupBy("order_id").agg(F.sum("quantity").alias("q"))
     return (matched.join(qty, "order_id", "left").groupBy("user_id").agg(
         F.count_distinct("order_id").alias("order_count"),
@@ -269,7 +270,8 @@ def merged_lines(order_lines: DataFrame) -> DataFrame:
 
 def _order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = _facts(spark, source_dir)
-    return build_order_products(facts.exports.orders, facts.loaded_product_rows)
+    known = broadcast_if_small(facts.loaded_product_rows.select("article").distinct())
+    return build_order_products(facts.exports.orders, known)
 
 
 def merged_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

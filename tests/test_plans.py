@@ -37,3 +37,21 @@ def test_order_line_load_has_no_python(spark, store_root):
     run = shop.ShopRun.for_dir(spark, data_dir("sf0.01"), store_root)
     df = shop.build_order_products(run.exports.orders, run.table("products"))
     assert "EvalPython" not in _plan(df)
+
+
+def test_report_lines_broadcast_the_size_checked_side(spark):
+    from relnorm.plans.reports import ShopFacts
+
+    lines = ShopFacts(Exports(spark, data_dir("sf0.01"))).lines
+    text = lines._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
+
+
+def test_current_rows_aggregate_partially_before_the_shuffle(spark):
+    from relnorm.plans.current import current_orders
+
+    text = current_orders(Exports(spark, data_dir("sf0.01")).orders)._jdf.queryExecution() \
+        .explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "partial_max" in text
