@@ -78,7 +78,7 @@ def test_integer_parsing_is_strict(spark):
 
 
 def test_grouped_prices(spark):
-    texts = ["1 250", "1 250", "1.005", "314.871", "-1.005", "abc", "1,5", "12345678901234567.99",
+    texts = ["1 250", "1\u00a0250", "1.005", "314.871", "-1.005", "abc", "1,5", "12345678901234567.99",
              "+7", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_grouped_decimal("t").alias("v")).collect()]
@@ -96,9 +96,9 @@ def test_day_first_dates(spark):
 
 
 def test_trim_removes_ascii_spaces_only(spark):
-    df = spark.createDataFrame([(" ul. Long ",), ("\tx ",), ("   ",)], "t string")
+    df = spark.createDataFrame([("\u00a0ul. Long ",), ("\tx ",), ("   ",)], "t string")
     got = [r.v for r in df.select(trim_spaces("t").alias("v")).collect()]
-    assert got == [" ul. Long", "\tx", ""]
+    assert got == ["\u00a0ul. Long", "\tx", ""]
 
 
 def test_header_captions_become_column_names(spark):
@@ -128,8 +128,9 @@ def test_quoted_fields_split(spark):
 
 
 def test_names_normalise_unicode_and_spaces(spark):
-    # Made-up names: one in decomposed form, one with odd spaces.
-    rows = [("José  Ramos",), (" José Ramos ",), ("José\tRamos",), (None,)]
+    # Made-up names: one in decomposed form (e + combining acute), one with a
+    # no-break space, one with a tab and edge spaces.
+    rows = [("Jose\u0301 Ramos",), ("Jos\u00e9\u00a0 Ramos",), (" Jos\u00e9\tRamos ",), (None,)]
     df = spark.createDataFrame(rows, "n string")
     got = [r.v for r in df.select(normalize_name("n").alias("v")).collect()]
-    assert got == ["José Ramos", "José Ramos", "José Ramos", None]
+    assert got == ["Jos\u00e9 Ramos"] * 3 + [None]
