@@ -122,24 +122,35 @@ def order_files(order_rows: DataFrame) -> list[str]:
     return [r.src_file for r in files.collect()]
 
 
+STAGED = "current_orders_staged"
+
+
 def load_order_files(store: TableStore, order_rows: DataFrame, files_per_batch: int = 128,
                      stop_after_batches: int | None = None) -> DataFrame:
     """Merge order files into ``current_orders`` in export order, recording each batch.
 
     Files already in the ledger are skipped, so a stopped run resumes with the
-    next file. A batch's files are recorded after its merge commits; if a run
-    stops in between, the batch is merged again, which changes nothing.
+    next file. The remaining files' rows are staged once, partitioned by batch
+    number, so each merge reads only its own batch instead of the whole table.
+    A batch's files are recorded after its merge commits; if a run stops in
+    between, the batch is merged again, which changes nothing.
     """
     done: set[str] = set()
     if store.exists(LEDGER):
         done = {r.src_file for r in store.read(LEDGER).select("src_file").distinct().collect()}
     todo = [f for f in order_files(order_rows) if f not in done]
+    if not todo:
+        return store.read("current_orders")
     spark = order_rows.sparkSession
-    for i in range(0, len(todo), files_per_batch):
-        if stop_after_batches is not None and i // files_per_batch >= stop_after_batches:
+    batches = spark.createDataFrame([(f, i // files_per_batch) for i, f in enumerate(todo)],
+                                    "src_file string, load_batch int")
+    staged = store.replace(STAGED, order_rows.join(F.broadcast(batches), "src_file"),
+                           partition_by=["load_batch"])
+    for b in range((len(todo) + files_per_batch - 1) // files_per_batch):
+        if stop_after_batches is not None and b >= stop_after_batches:
             break
-        chunk = todo[i:i + files_per_batch]
-        merge_current_orders(store, order_rows.where(F.col("src_file").isin(chunk)))
+        merge_current_orders(store, staged.where(F.col("load_batch") == F.lit(b)))
+        chunk = todo[b * files_per_batch:(b + 1) * files_per_batch]
         store.append(LEDGER, spark.createDataFrame([(f,) for f in chunk], "src_file string"))
     return store.read("current_orders")
 

@@ -86,8 +86,12 @@ class TableStore:
         reader.close()
         return "\n".join(lines)
 
-    def _write_part(self, name: str, df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-        df.write.mode(mode).parquet(path)
+    def _write_part(self, name: str, df: DataFrame, path: str, mode: str = "errorifexists",
+                    partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self._write_text(f"{path}/{_SCHEMA}", df.schema.json())
         self._schemas[name] = df.schema
 
@@ -135,17 +139,19 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*parts)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace all rows of a table (truncate and reload); return the new rows.
 
         The number of rows written is observed during the write itself and
-        kept in ``row_counts``.
+        kept in ``row_counts``. ``partition_by`` lays the files out in
+        ``column=value`` folders, so filters on those columns read only theirs.
         """
         gens = self._generations(name)
         nxt = int(gens[-1][1:]) + 1 if gens else 1
         path = f"{self.table_path(name)}/g{nxt:06d}/p000000"
         obs = Observation(f"rows_{name}_{nxt}")
-        self._write_part(name, df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+        self._write_part(name, df.observe(obs, F.count(F.lit(1)).alias("rows")), path,
+                         partition_by=partition_by)
         self.row_counts[name] = int(obs.get["rows"])
         self._written.append(f"{self.table_path(name)}/g{nxt:06d}")
         return self.read(name)
