@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = shared_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
+
+
+# Target size of one shuffle or scan partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Largest table the planner may broadcast on its own.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, total_cores: int,
+                 partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings for jobs reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at the input size over the partition target (at
+    least two per core) and adaptive execution coalesces them and splits
+    skewed ones, so partitions stay near ``partition_bytes`` and fit executor
+    memory. Streaming state lives in RocksDB, off the JVM heap.
+    """
+    shuffle = max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

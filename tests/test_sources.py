@@ -47,3 +47,13 @@ def test_text_lines_follow_line_order_across_splits(spark, store_root):
         got_lines = sorted(by_file[name])
         assert [n for n, _ in got_lines] == list(range(1, len(lines) + 1))
         assert [line for _, line in got_lines] == lines
+
+
+def test_cluster_settings_scale_with_input():
+    from relnorm.session import PARTITION_BYTES, cluster_conf
+
+    small = cluster_conf(10 * 1024 * 1024, 8)
+    big = cluster_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
