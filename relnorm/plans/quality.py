@@ -374,3 +374,23 @@ def resolve_clients_normalized(spark: SparkSession, source_dir: str,
             .select("src_file", "line_no", "user_id"))
 
 
+
+
+def client_name_collisions(spark: SparkSession, source_dir: str,
+                           client_role_id: int = CLIENT_ROLE_ID) -> DataFrame:
+    """Client names that differ as typed but are equal once normalised.
+
+    The exact client lookup treats such spellings as different people while
+    the normalised lookup merges them; one row per normalised name with its
+    distinct spellings (sorted) and the client users holding them.
+    """
+    users = build_users(Exports(spark, source_dir).users, build_roles(spark, DEFAULT_ROLES))
+    clients = (users.where(F.col("role_id") == F.lit(client_role_id))
+               .select(normalize_name("full_name").alias("normalized_name"), "full_name")
+               .where(F.col("normalized_name").isNotNull()))
+    spellings = clients.groupBy("normalized_name", "full_name").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (spellings.groupBy("normalized_name")
+            .agg(F.array_sort(F.collect_list("full_name")).alias("spellings"),
+                 F.sum("_n").cast("long").alias("client_count"))
+            .where(F.size("spellings") >= 2))

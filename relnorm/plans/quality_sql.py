@@ -213,3 +213,10 @@ RESOLVE_CLIENTS_NORMALIZED_SQL = f"""WITH {USERS_CTE},
 c AS (SELECT {_norm('full_name')} AS n, user_id FROM users WHERE role_id = 3),
 o AS (SELECT DISTINCT src_file, line_no, {_norm('client_name')} AS n FROM order_rows)
 SELECT o.src_file, o.line_no, c.user_id FROM o LEFT JOIN c ON o.n = c.n"""
+
+CLIENT_NAME_COLLISIONS_SQL = f"""WITH {USERS_CTE},
+c AS (SELECT {_norm('full_name')} AS normalized_name, full_name FROM users WHERE role_id = 3)
+SELECT normalized_name, list_sort(list_distinct(list(full_name))) AS spellings,
+       count(*) AS client_count
+FROM c WHERE normalized_name IS NOT NULL
+GROUP BY normalized_name HAVING count(DISTINCT full_name) >= 2"""
