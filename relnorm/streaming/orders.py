@@ -46,6 +46,19 @@ def _checkpoint(store: TableStore, name: str) -> str:
     return f"{store.root}/_streams/{name}"
 
 
+def first_arrivals(stream: DataFrame, keep_for: str | None = None) -> DataFrame:
+    """Rows whose file line (source file, line number) has not arrived before.
+
+    By default every line ever seen is remembered, which is exact but keeps
+    state for all lines. With ``keep_for`` (such as ``"30 days"``) a line is
+    remembered only that long in export time, which bounds the state; a copy
+    arriving later than that is dropped as late rather than counted again.
+    """
+    if keep_for is None:
+        return stream.dropDuplicates(LINE_KEY)
+    return stream.withWatermark("exported_at", keep_for).dropDuplicatesWithinWatermark(LINE_KEY)
+
+
 # -- current orders ----------------------------------------------------------------
 def run_current_orders(store: TableStore, stream: DataFrame) -> DataFrame:
     """Merge every micro-batch into ``current_orders``; replays change nothing."""
@@ -64,9 +77,10 @@ def stream_current_orders(spark: SparkSession, source_dir: str, store_root: str
 
 
 # -- order lines -------------------------------------------------------------------
-def order_lines_of(stream: DataFrame, known_articles: DataFrame) -> DataFrame:
+def order_lines_of(stream: DataFrame, known_articles: DataFrame,
+                   keep_for: str | None = None) -> DataFrame:
     """Unpacked, valid, known order lines of first arrivals of each file line."""
-    rows = order_rows_with_id(stream.dropDuplicates(LINE_KEY)).select(
+    rows = order_rows_with_id(first_arrivals(stream, keep_for)).select(
         *LINE_KEY, F.col("order_key").alias("order_id"), "items")
     pairs = explode_pairs(rows, "items", [*LINE_KEY, "order_id"])
     valid = pairs.where(F.col("quantity").isNotNull())
@@ -74,10 +88,11 @@ def order_lines_of(stream: DataFrame, known_articles: DataFrame) -> DataFrame:
             .select(*LINE_KEY, "pair_no", "order_id", "article", "quantity"))
 
 
-def run_order_lines(store: TableStore, stream: DataFrame, known_articles: DataFrame) -> DataFrame:
+def run_order_lines(store: TableStore, stream: DataFrame, known_articles: DataFrame,
+                    keep_for: str | None = None) -> DataFrame:
     """Append order lines to ``order_lines`` with the exactly-once file sink."""
     path = store.table_path("order_lines") + "/stream"
-    writer = (order_lines_of(stream, known_articles).writeStream.format("parquet")
+    writer = (order_lines_of(stream, known_articles, keep_for).writeStream.format("parquet")
               .option("path", path).outputMode("append"))
     _run(writer, _checkpoint(store, "order_lines"))
     return store.spark.read.parquet(path)
@@ -135,10 +150,11 @@ def stream_daily_status_counts(spark: SparkSession, source_dir: str,
 
 
 # -- validation --------------------------------------------------------------------
-def run_order_validation(store: TableStore, stream: DataFrame, point_rows: DataFrame) -> DataFrame:
+def run_order_validation(store: TableStore, stream: DataFrame, point_rows: DataFrame,
+                         keep_for: str | None = None) -> DataFrame:
     """Pass clean rows on to ``order_rows_staged`` and failing ones to the quarantine."""
     fields = ["src_file", "line_no", "exported_at", *ORDER_FIELDS]
-    checked = order_reasons(stream.dropDuplicates(LINE_KEY), point_rows, keep=fields,
+    checked = order_reasons(first_arrivals(stream, keep_for), point_rows, keep=fields,
                             failing_only=False)
 
     def route(batch: DataFrame, batch_id: int) -> None:

@@ -102,3 +102,14 @@ def test_validation_stream_quarantines_failing_rows(spark, store_root, landing):
     assert _rows(got) == _rows(want)
     staged = store.read("order_rows_staged")
     assert staged.count() + got.count() == ex.orders.select("src_file", "line_no").distinct().count()
+
+
+def test_bounded_memory_of_lines_still_drops_prompt_copies(spark, store_root, landing):
+    folder, deliver = landing
+    store = TableStore(spark, os.path.join(store_root, "s"))
+    ex = Exports(spark, data_dir("sf0.01"))
+    known = store.replace("known", ShopFacts(ex).products.select("article").distinct())
+    deliver(0, "order_rows_a.parquet")
+    deliver(0, "order_rows_a_again.parquet")
+    got = so.run_order_lines(store, so.order_stream(spark, folder), known, keep_for="400 days")
+    assert got.groupBy("src_file", "line_no", "pair_no").count().where("count > 1").count() == 0
