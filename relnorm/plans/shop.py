@@ -44,6 +44,7 @@ def host_fold(c: Column) -> Column:
     """
     return F.lower(c)
 
+
 TABLE_ORDER = ("roles", "order_statuses", "categories", "manufacturers", "suppliers",
                "pickup_points", "users", "products", "shop_orders", "order_products")
 

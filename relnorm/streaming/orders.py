@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relnorm.functions import explode_pairs, trim_spaces
+from relnorm.functions import explode_pairs, trim_spaces, utc_date
 from relnorm.plans.current import CURRENT_ORDER_COLUMNS, merge_current_orders
 from relnorm.plans.quality import order_reasons
 from relnorm.plans.reports import ShopFacts
@@ -116,7 +116,7 @@ def daily_status_counts_of(stream: DataFrame, delay: str = DAY_DELAY) -> DataFra
     return (rows.groupBy(F.window("exported_at", "1 day").alias("w"),
                          trim_spaces("status").alias("status"))
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "status", "row_count"))
+            .select(utc_date(F.col("w.start")).alias("day"), "status", "row_count"))
 
 
 def run_daily_status_counts(store: TableStore, stream: DataFrame,
