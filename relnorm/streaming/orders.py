@@ -37,6 +37,22 @@ def order_stream(spark: SparkSession, landing_dir: str, glob: str = ORDER_FILES,
     return reader.parquet(landing_dir)
 
 
+def export_stream(spark: SparkSession, source_dir: str, glob: str = ORDER_FILES) -> DataFrame:
+    """Order rows of ``source_dir`` as a stream.
+
+    A large export is a folder ``order_rows.parquet/`` of part files, which is
+    streamed as a folder; otherwise the files of ``source_dir`` matching
+    ``glob`` are.
+    """
+    folder = f"{source_dir.rstrip('/')}/order_rows.parquet"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return order_stream(spark, folder, "*.parquet")
+    return order_stream(spark, source_dir, glob)
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -73,7 +89,7 @@ def stream_current_orders(spark: SparkSession, source_dir: str, store_root: str
                           glob: str = ORDER_FILES) -> DataFrame:
     """Keep the current-orders table up to date from the order files of ``source_dir``."""
     store = TableStore.for_new_run(spark, store_root)
-    return run_current_orders(store, order_stream(spark, source_dir, glob))
+    return run_current_orders(store, export_stream(spark, source_dir, glob))
 
 
 # -- order lines -------------------------------------------------------------------
@@ -105,7 +121,7 @@ def stream_order_lines(spark: SparkSession, source_dir: str, store_root: str | N
     facts = ShopFacts(Exports(spark, source_dir))
     known = store.replace("known_articles",
                           facts.loaded_product_rows.select("article").distinct())
-    return run_order_lines(store, order_stream(spark, source_dir, glob), known)
+    return run_order_lines(store, export_stream(spark, source_dir, glob), known)
 
 
 # -- daily status counts ------------------------------------------------------------
@@ -146,7 +162,7 @@ def stream_daily_status_counts(spark: SparkSession, source_dir: str,
                                delay: str = DAY_DELAY) -> DataFrame:
     """Count arriving order rows per export day and status in daily windows."""
     store = TableStore.for_new_run(spark, store_root)
-    return run_daily_status_counts(store, order_stream(spark, source_dir, glob), delay)
+    return run_daily_status_counts(store, export_stream(spark, source_dir, glob), delay)
 
 
 # -- validation --------------------------------------------------------------------
@@ -175,4 +191,4 @@ def stream_order_validation(spark: SparkSession, source_dir: str, store_root: st
     """Validate arriving order rows; divert failing rows to a quarantine table."""
     store = TableStore.for_new_run(spark, store_root)
     points = Exports(spark, source_dir).points
-    return run_order_validation(store, order_stream(spark, source_dir, glob), points)
+    return run_order_validation(store, export_stream(spark, source_dir, glob), points)

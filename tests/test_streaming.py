@@ -113,3 +113,12 @@ def test_bounded_memory_of_lines_still_drops_prompt_copies(spark, store_root, la
     deliver(0, "order_rows_a_again.parquet")
     got = so.run_order_lines(store, so.order_stream(spark, folder), known, keep_for="400 days")
     assert got.groupBy("src_file", "line_no", "pair_no").count().where("count > 1").count() == 0
+
+
+def test_export_folder_of_part_files_streams(spark, store_root):
+    folder = os.path.join(store_root, "big")
+    orders = Exports(spark, data_dir("sf0.01")).orders
+    orders.repartition(4).write.parquet(os.path.join(folder, "order_rows.parquet"))
+    rows = so.export_stream(spark, folder)
+    got = so.run_current_orders(TableStore(spark, os.path.join(store_root, "s")), rows)
+    assert _rows(got) == _rows(current.current_orders(orders))
