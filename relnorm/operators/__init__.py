@@ -1,12 +1,17 @@
 """DataFrame operators shared by the shop plans."""
 
 from relnorm.operators.changes import change_points
-from relnorm.operators.dimensions import extract_dimension, keep_known, resolve_key
+from relnorm.operators.dimensions import (
+    extract_dimension,
+    extract_dimensions,
+    keep_known,
+    resolve_key,
+)
 from relnorm.operators.keys import assign_dense_keys
 from relnorm.operators.latest import distinct_lines, latest_per_key
 from relnorm.operators.sizing import broadcast_if_small
 
 __all__ = [
-    "assign_dense_keys", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "keep_known",
+    "assign_dense_keys", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "keep_known",
     "latest_per_key", "resolve_key",
 ]

@@ -31,6 +31,35 @@ def extract_dimension(df: DataFrame, text: Column | str, id_col: str, name_col:
     return assign_dense_keys(names, [name_col], id_col).select(id_col, name_col)
 
 
+def extract_dimensions(df: DataFrame, columns: dict[str, tuple[str, str, str]],
+                       fold: Fold | None = None) -> dict[str, DataFrame]:
+    """Several dimensions from one scan of ``df``.
+
+    ``columns`` maps a dimension word to (text column, id column, name column).
+    Each result equals ``extract_dimension`` on that column: names are stacked
+    as (dimension, name), de-duplicated once, numbered once over (dimension,
+    name), and each dimension's ids are rebased to start at 1.
+    """
+    parts = [F.struct(F.lit(word).alias("_dim"), trim_spaces(text).alias("_name"))
+             for word, (text, _, _) in columns.items()]
+    stacked = (df.select(F.explode(F.array(*parts)).alias("_d"))
+               .select("_d._dim", "_d._name").where(F.col("_name").isNotNull()))
+    if fold is None:
+        names = stacked.distinct()
+    else:
+        names = (stacked.groupBy("_dim", fold(F.col("_name")).alias("_k"))
+                 .agg(F.min("_name").alias("_name")).select("_dim", "_name"))
+    keyed = assign_dense_keys(names, ["_dim", "_name"], "_global")
+    # One row per dimension word: a proven tiny broadcast.
+    firsts = keyed.groupBy("_dim").agg(F.min("_global").alias("_first"))
+    keyed = keyed.join(F.broadcast(firsts), "_dim")
+    return {
+        word: keyed.where(F.col("_dim") == F.lit(word)).select(
+            (F.col("_global") - F.col("_first") + 1).alias(id_col), F.col("_name").alias(name_col))
+        for word, (_, id_col, name_col) in columns.items()
+    }
+
+
 def resolve_key(
     df: DataFrame,
     dim: DataFrame,

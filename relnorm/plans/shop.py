@@ -22,7 +22,13 @@ from relnorm.functions import (
     parse_int,
     trim_spaces,
 )
-from relnorm.operators import assign_dense_keys, extract_dimension, keep_known, resolve_key
+from relnorm.operators import (
+    assign_dense_keys,
+    extract_dimension,
+    extract_dimensions,
+    keep_known,
+    resolve_key,
+)
 from relnorm.operators.dimensions import Fold
 from relnorm.schemas import TARGET_SCHEMAS
 from relnorm.sinks import TableStore
@@ -88,6 +94,19 @@ def build_suppliers(product_rows: DataFrame, fold: Fold | None = None) -> DataFr
     return extract_dimension(product_rows, "supplier", "supplier_id", "supplier_name", fold)
 
 
+PRODUCT_DIMENSIONS = {
+    "categories": ("category", "category_id", "category_name"),
+    "manufacturers": ("manufacturer", "manufacturer_id", "manufacturer_name"),
+    "suppliers": ("supplier", "supplier_id", "supplier_name"),
+}
+
+
+def build_product_dimensions(product_rows: DataFrame,
+                             fold: Fold | None = None) -> dict[str, DataFrame]:
+    """Categories, manufacturers and suppliers from one scan of the product rows."""
+    return extract_dimensions(product_rows, PRODUCT_DIMENSIONS, fold)
+
+
 # -- entities ----------------------------------------------------------------
 def build_pickup_points(point_rows: DataFrame) -> DataFrame:
     """Every point row, keyed by its data row number; address parts trimmed."""
@@ -236,6 +255,7 @@ class ShopRun:
                  fold: Fold | None = None):
         self.exports = exports
         self.fold = fold
+        self._product_dims: dict[str, DataFrame] | None = None
         self.store = store
         self.roles = tuple(roles)
         self.client_role_id = client_role_id
@@ -252,12 +272,10 @@ class ShopRun:
             return build_roles(ex.spark, self.roles)
         if name == "order_statuses":
             return build_order_statuses(ex.orders, fold)
-        if name == "categories":
-            return build_categories(ex.products, fold)
-        if name == "manufacturers":
-            return build_manufacturers(ex.products, fold)
-        if name == "suppliers":
-            return build_suppliers(ex.products, fold)
+        if name in PRODUCT_DIMENSIONS:
+            if self._product_dims is None:
+                self._product_dims = build_product_dimensions(ex.products, fold)
+            return self._product_dims[name]
         if name == "pickup_points":
             return build_pickup_points(ex.points)
         if name == "users":

@@ -107,3 +107,16 @@ def test_lookups_inner_left_and_semi(spark):
     assert len(left) == 5 and sum(r.id is None for r in left) == 2
     known = spark.createDataFrame([("y",), ("y",), (None,)], "t string")
     assert [r.t for r in keep_known(facts, known, "t").collect()] == ["y"]
+
+
+def test_several_dimensions_from_one_scan_equal_single_ones(spark):
+    from relnorm.operators import extract_dimensions
+
+    rows = [("a", "X"), (" b", "x"), ("A", None), (None, "y"), ("b ", "X ")]
+    df = spark.createDataFrame(rows, "c string, m string")
+    many = extract_dimensions(df, {"c": ("c", "id", "name"), "m": ("m", "id", "name")})
+    for word in ("c", "m"):
+        one = extract_dimension(df, word, "id", "name")
+        assert sorted(map(tuple, many[word].collect())) == sorted(map(tuple, one.collect()))
+    folded = extract_dimensions(df, {"m": ("m", "id", "name")}, fold=F.lower)["m"]
+    assert sorted(map(tuple, folded.collect())) == [(1, "X"), (2, "y")]
