@@ -50,12 +50,14 @@ def labelled(product_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass
 class CategoryModel:
+    """Token weights, per-label base scores and the fallback label of a trained model."""
     token_weights: DataFrame  # token, label, weight = log((n + a) / a)
     label_base: DataFrame     # label, prior, unseen = log(a / (N_l + a V))
     default_label: str | None
 
 
 def train(train_rows: DataFrame, alpha: float = ALPHA) -> CategoryModel:
+    """Fit the naive Bayes model on rows carrying ``label``."""
     key = ["src_file", "line_no"]
     toks = product_tokens(train_rows, key + ["label"])
     counts = toks.groupBy("label", "token").agg(F.count(F.lit(1)).alias("n"))

@@ -83,6 +83,7 @@ def merge_latest(store: TableStore, table: str, batch_current: DataFrame,
 
 def merge_current_orders(store: TableStore, order_rows: DataFrame,
                          table: str = "current_orders") -> DataFrame:
+    """Merge order export rows into the stored current-orders table."""
     return merge_latest(store, table, current_orders(order_rows), ["order_id"], ["status"])
 
 

@@ -65,6 +65,7 @@ def _failing(df: DataFrame, keep: Sequence[str], checks: dict[str, Column]) -> D
 
 # -- row validations -------------------------------------------------------------
 def point_row_reasons(point_rows: DataFrame) -> DataFrame:
+    """Point rows with their failing checks (copies are impossible: line_no is unique)."""
     points = point_rows.select("line_no", *[trim_spaces(c).alias(c) for c in ADDRESS])
     firsts = (points.groupBy(*ADDRESS).agg(F.min("line_no").alias("_first"))
               .select("_first", *[F.col(c).alias(f"_k_{c}") for c in ADDRESS]))
@@ -89,6 +90,7 @@ def validate_point_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_row_reasons(order_rows: DataFrame, point_rows: DataFrame) -> DataFrame:
+    """Order rows (copies counted once) with every failing check."""
     return order_reasons(distinct_lines(order_rows), point_rows)
 
 
@@ -125,6 +127,7 @@ def validate_order_rows(spark: SparkSession, source_dir: str,
 
 
 def product_row_reasons(product_rows: DataFrame) -> DataFrame:
+    """Product rows (copies counted once) with every failing check."""
     rows = distinct_lines(product_rows)
     checks = {
         "no_article": blank_or_null("article"),
@@ -147,6 +150,7 @@ def validate_product_rows(spark: SparkSession, source_dir: str,
 
 
 def user_row_reasons(user_rows: DataFrame, roles: Sequence[str] = DEFAULT_ROLES) -> DataFrame:
+    """User rows (copies counted once) with every failing check; no passwords."""
     rows = distinct_lines(user_rows)
     checks = {
         "unknown_role": F.coalesce(~trim_spaces("role").isin(*roles), F.lit(True)),

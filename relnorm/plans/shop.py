@@ -64,6 +64,7 @@ def seed_values(spark: SparkSession, names: Sequence[str], id_col: str = "id",
 
 
 def build_roles(spark: SparkSession, names: Sequence[str] = DEFAULT_ROLES) -> DataFrame:
+    """The role dimension: ``names`` numbered in list order."""
     return seed_values(spark, names, "role_id", "role_name")
 
 
@@ -78,19 +79,23 @@ def name_coverage(rows: DataFrame, text: str, names: DataFrame, name_col: str) -
 
 # -- dimensions --------------------------------------------------------------
 def build_order_statuses(order_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Distinct trimmed statuses, numbered in code point order."""
     return extract_dimension(order_rows, "status", "status_id", "status_name", fold)
 
 
 def build_categories(product_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Distinct trimmed categories, numbered in code point order."""
     return extract_dimension(product_rows, "category", "category_id", "category_name", fold)
 
 
 def build_manufacturers(product_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Distinct trimmed manufacturers, numbered in code point order."""
     return extract_dimension(product_rows, "manufacturer", "manufacturer_id", "manufacturer_name",
                              fold)
 
 
 def build_suppliers(product_rows: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Distinct trimmed suppliers, numbered in code point order."""
     return extract_dimension(product_rows, "supplier", "supplier_id", "supplier_name", fold)
 
 
@@ -129,6 +134,7 @@ PRODUCT_TEXT = ("article", "title", "unit", "description", "photo")
 
 
 def typed_product_columns() -> dict[str, object]:
+    """Typed price, discount and stock of a product row, NULL when unparsable."""
     return {
         "price": parse_grouped_decimal("price"),
         "discount": parse_int("discount"),
