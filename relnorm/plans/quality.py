@@ -372,8 +372,11 @@ def resolve_clients_normalized(spark: SparkSession, source_dir: str,
                .select(normalize_name("full_name").alias("_name"), "user_id")
                .where(F.col("_name").isNotNull()))
     rows = (ex.orders.select("src_file", "line_no", "client_name")
-            .dropDuplicates(["src_file", "line_no"])
-            .select("src_file", "line_no", normalize_name("client_name").alias("_name")))
+            .dropDuplicates(["src_file", "line_no"]))
+    # Normalising runs in Python, so it runs once per distinct name, not per order row.
+    names = rows.select("client_name").where(F.col("client_name").isNotNull()).distinct()
+    normed = names.select("client_name", normalize_name("client_name").alias("_name"))
+    rows = rows.join(broadcast_if_small(normed), "client_name", "left")
     return (rows.join(broadcast_if_small(clients), "_name", "left")
             .select("src_file", "line_no", "user_id"))
 
