@@ -57,3 +57,22 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_text_lines_of_many_small_files_in_one_partition(spark, store_root):
+    folder = os.path.join(store_root, "small")
+    os.makedirs(folder)
+    expected = {}
+    for k in range(25):
+        name = f"users_202401{k:02d}_x.csv"
+        lines = [f"{k};{i}\r" for i in range(1, 4 + k % 5)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+        expected[name] = lines
+    got = read_text_lines(spark, folder)
+    assert got.rdd.getNumPartitions() < len(expected)
+    by_file = {}
+    for r in got.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    assert {n: [line for _, line in sorted(v)] for n, v in by_file.items()} == expected
+    assert all(sorted(n for n, _ in v) == list(range(1, len(v) + 1)) for v in by_file.values())
