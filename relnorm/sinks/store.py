@@ -8,8 +8,8 @@ and a plan may read a table and replace it in the same run without
 overwriting the files it reads. Older generations are kept; ``vacuum`` removes
 only generations this store object wrote itself.
 
-Parts named after a micro-batch id are rewritten on replay, which makes
-``foreachBatch`` sinks idempotent. Each part keeps its schema in
+A part named after a micro-batch id is written once: a replay of a committed
+batch is a no-op, which makes ``foreachBatch`` sinks idempotent. Each part keeps its schema in
 ``_schema.json`` so reading a table needs no schema-inference job.
 """
 
@@ -168,10 +168,20 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Write a micro-batch's rows as the part named by its id; a replay rewrites it."""
+        """Write a micro-batch's rows as the part named by its id, once.
+
+        A replay of a batch whose part is committed does nothing; after an
+        attempt that failed before committing, the rows go to a new attempt
+        folder (uncommitted folders are never read), so nothing is deleted.
+        """
         gen, _ = self._current(name)
-        gen = gen or "g000001"
-        self._write_part(name, df, f"{self.table_path(name)}/{gen}/b{batch_id:012d}", "overwrite")
+        base = f"{self.table_path(name)}/{gen or 'g000001'}"
+        stem = f"b{batch_id:012d}"
+        attempts = [p for p in self._children(base) if p == stem or p.startswith(stem + "-")]
+        if any(self._committed(f"{base}/{p}") for p in attempts):
+            return
+        path = f"{base}/{stem}" if not attempts else f"{base}/{stem}-{len(attempts)}"
+        self._write_part(name, df, path)
 
     def vacuum(self, name: str, keep: int = 1) -> None:
         """Delete old generations of ``name`` that this store object wrote itself."""

@@ -4,7 +4,9 @@ Order export files land in a folder and are read as a file stream with the
 declared all-text schema. Every job checkpoints its progress (and state)
 under the run folder, so a restart resumes from the last committed
 micro-batch: sinks are either Spark's exactly-once file sink or idempotent
-``foreachBatch`` writes keyed by the micro-batch id.
+``foreachBatch`` writes keyed by the micro-batch id. Checkpoints live inside
+the store's folder, so a table and the progress of the stream feeding it
+always move together.
 """
 
 from __future__ import annotations

@@ -23,6 +23,16 @@ def test_replace_append_and_batches(spark, store_root):
     assert sorted(r.x for r in store.read("t").collect()) == [2, 3, 9]
 
 
+def test_failed_batch_attempt_is_retried_beside_it(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    # A crashed attempt: the folder exists but was never committed.
+    os.makedirs(os.path.join(store_root, "t", "g000001", "b000000000007"))
+    store.write_batch("t", spark.createDataFrame([(7,)], "x int"), 7)
+    store.write_batch("t", spark.createDataFrame([(7,)], "x int"), 7)
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 7]
+
+
 def test_uncommitted_generation_is_ignored(spark, store_root):
     store = TableStore(spark, store_root)
     store.replace("t", spark.createDataFrame([(1,)], "x int"))
