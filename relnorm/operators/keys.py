@@ -12,11 +12,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relnorm.session import ensure_checkpoint_dir
+from relnorm.session import materialize
 
 # Inputs up to this many rows are numbered in a single task.
 SINGLE_TASK_ROWS = 1_000_000
@@ -42,14 +41,8 @@ def assign_dense_keys(
     column take consecutive ids in either order. The result does not depend
     on how the input is split.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     order = _sort_cols(order_by)
-    # Persisting first lets the checkpoint write reuse the computed rows
-    # instead of computing the input a second time.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    base = cached.checkpoint(eager=True)
-    cached.unpersist()
+    base = materialize(df)
     n = base.count()
     if n <= single_task_rows:
         rn = F.row_number().over(Window.orderBy(*order))
@@ -57,7 +50,7 @@ def assign_dense_keys(
 
     parts = max(1, math.ceil(n / rows_per_partition))
     ranged = base.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     pid = F.spark_partition_id()
     counts = dict(ranged.groupBy(pid.alias("pid")).count().collect())
     offsets, total = [], 0

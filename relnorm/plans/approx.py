@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from relnorm.functions import trim_spaces, utc_date
 from relnorm.operators import broadcast_if_small
+from relnorm.session import materialize
 from relnorm.plans.current import current_orders, list_pairs
 from relnorm.plans.reports import ShopFacts
 from relnorm.plans.shop import build_order_products
@@ -62,14 +63,15 @@ def approx_heavy_articles(spark: SparkSession, source_dir: str,
                           share: float = HEAVY_SHARE) -> DataFrame:
     """Articles in at least ``share`` of all packed pairs, with their pair counts.
 
-    Counts come from one partial-then-final aggregation, so they are exact;
-    the total is a single number computed first.
+    Counts come from one partial-then-final aggregation, so they are exact.
+    The per-article counts are checkpointed, and the total is summed from
+    them, so the order lists are read and unpacked once.
     """
     rows = (Exports(spark, source_dir).orders.select("src_file", "line_no", "items")
             .dropDuplicates(["src_file", "line_no"]))
     pairs = list_pairs(rows).select("article")
-    total = pairs.count()
-    counts = pairs.groupBy("article").agg(F.count(F.lit(1)).alias("approx_pairs"))
+    counts = materialize(pairs.groupBy("article").agg(F.count(F.lit(1)).alias("approx_pairs")))
+    total = counts.agg(F.sum("approx_pairs")).first()[0] or 0
     return counts.where(F.col("approx_pairs") >= F.lit(share * total))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +36,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint, computing it only once.
+
+    Spark writes a checkpoint in a second job; persisting first lets that job
+    reuse the rows instead of recomputing them. The result survives lost
+    executors, since it is read back from the checkpoint folder.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done
+
 # Target size of one shuffle or scan partition.
 PARTITION_BYTES = 256 * 1024 * 1024
 # Largest table the planner may broadcast on its own.
