@@ -20,13 +20,11 @@ from relnorm.plans.current import current_order_rows, current_products
 from relnorm.plans.shop import (
     CLIENT_ROLE_ID,
     DEFAULT_ROLES,
-    build_categories,
-    build_manufacturers,
     build_order_products,
     build_pickup_points,
+    build_product_dimensions,
     build_products,
     build_roles,
-    build_suppliers,
     build_users,
     typed_product_columns,
 )
@@ -55,16 +53,20 @@ class ShopFacts:
     def __init__(self, exports: Exports):
         self.exports = exports
 
+    @cached_property
+    def dimensions(self) -> dict[str, DataFrame]:
+        return build_product_dimensions(self.exports.products)
+
     @cached_property
     def categories(self) -> DataFrame:
-        return build_categories(self.exports.products)
+        return self.dimensions["categories"]
 
     @cached_property
     def products(self) -> DataFrame:
         """Loaded product rows with their origin and dimension ids."""
-        p = self.exports.products
-        return build_products(p, self.categories, build_manufacturers(p), build_suppliers(p),
-                              keep_origin=True)
+        d = self.dimensions
+        return build_products(self.exports.products, d["categories"], d["manufacturers"],
+                              d["suppliers"], keep_origin=True)
 
     @cached_property
     def loaded_product_rows(self) -> DataFrame:
@@ -210,8 +212,9 @@ def delivery_lead_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def dimension_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded products per category, manufacturer and supplier, unused members too."""
     p = Exports(spark, source_dir).products
-    dims = {"category": build_categories(p), "manufacturer": build_manufacturers(p),
-            "supplier": build_suppliers(p)}
+    built = build_product_dimensions(p)
+    dims = {"category": built["categories"], "manufacturer": built["manufacturers"],
+            "supplier": built["suppliers"]}
     products = build_products(p, dims["category"], dims["manufacturer"], dims["supplier"])
     out = None
     for word, dim in dims.items():
