@@ -30,15 +30,13 @@ from relnorm.plans.current import current_order_rows
 from relnorm.plans.shop import (
     CLIENT_ROLE_ID,
     DEFAULT_ROLES,
-    build_categories,
-    build_manufacturers,
     build_order_products,
     build_order_statuses,
+    build_product_dimensions,
     build_pickup_points,
     build_products,
     build_roles,
     build_shop_orders,
-    build_suppliers,
     build_users,
     order_rows_with_id,
 )
@@ -177,15 +175,14 @@ def _misses(rows: DataFrame, text: str, names: DataFrame, name_col: str, word: s
 def dimension_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text values (NULL included) that match no member of their dimension, counted."""
     ex = Exports(spark, source_dir)
+    dims = build_product_dimensions(ex.products)
     parts = [
         _misses(ex.users, "role", build_roles(spark, DEFAULT_ROLES), "role_name", "role"),
         _misses(ex.orders, "status", build_order_statuses(ex.orders), "status_name", "status"),
-        _misses(ex.products, "category", build_categories(ex.products), "category_name",
-                "category"),
-        _misses(ex.products, "manufacturer", build_manufacturers(ex.products),
-                "manufacturer_name", "manufacturer"),
-        _misses(ex.products, "supplier", build_suppliers(ex.products), "supplier_name",
-                "supplier"),
+        _misses(ex.products, "category", dims["categories"], "category_name", "category"),
+        _misses(ex.products, "manufacturer", dims["manufacturers"], "manufacturer_name",
+                "manufacturer"),
+        _misses(ex.products, "supplier", dims["suppliers"], "supplier_name", "supplier"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -220,8 +217,8 @@ def order_load_reconciliation(spark: SparkSession, source_dir: str,
 
 
 def _loaded_products(ex: Exports) -> DataFrame:
-    p = ex.products
-    return build_products(p, build_categories(p), build_manufacturers(p), build_suppliers(p))
+    d = build_product_dimensions(ex.products)
+    return build_products(ex.products, d["categories"], d["manufacturers"], d["suppliers"])
 
 
 def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
