@@ -23,11 +23,10 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from relnorm.llm.remembered import RememberedIds
 from relnorm.llm.spans import gathered, mixed, span_hashes, text_chunks
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pre-tokens whose ids a worker remembers before it starts afresh (about 40 bytes each).
-REMEMBERED = 3_000_000
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -160,48 +159,26 @@ class BytePairCoder:
         self.slot_code, self.slot_rank = np.zeros(len(codes), np.uint64), np.zeros(len(codes), np.uint32)
         self.slot_code[slots], self.slot_rank[slots] = codes, [self.ranks[token] for token in by_rank]
         self.split = PreTokenizer()
-        self._forget()
+        self.ids_of = RememberedIds(self._new_ids)
 
-    def _forget(self) -> None:
-        self.codes = np.zeros(0, np.uint64)  # sorted; of the pre-tokens met so far
-        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> None:
-        """Find the ids of new pre-tokens, given by distinct codes and where one of each lies."""
+    def _new_ids(self, codes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pre-tokens: by the perfect hash if they are whole entries, by merging if not."""
         slots = self.whole.slots(codes)
+        whole = self.slot_code[slots] == codes
+        merged = [merge_bytes(data[s:e].tobytes(), self.ranks) for s, e in zip(starts[~whole].tolist(), ends[~whole].tolist())]
         count = np.ones(len(codes), np.int64)
-        found = self.slot_code[slots] == codes
-        merged = [merge_bytes(data[s:e].tobytes(), self.ranks) for s, e in zip(starts[~found].tolist(), ends[~found].tolist())]
-        count[~found] = [len(ids) for ids in merged]
-        first = np.cumsum(count) - count
-        ids = np.zeros(int(count.sum()), np.uint32)
-        ids[first[found]] = self.slot_rank[slots[found]]
-        ids[np.repeat(~found, count)] = [i for piece in merged for i in piece]
-        place = np.searchsorted(self.codes, codes)
-        self.first = np.insert(self.first, place, first + len(self.ids))
-        self.count = np.insert(self.count, place, count)
-        self.codes = np.insert(self.codes, place, codes)
-        self.ids = np.concatenate([self.ids, ids])
+        count[~whole] = [len(ids) for ids in merged]
+        is_whole = np.repeat(whole, count)
+        ids = np.zeros(len(is_whole), np.uint32)
+        ids[is_whole] = self.slot_rank[slots[whole]]
+        ids[~is_whole] = [i for piece in merged for i in piece]
+        return count, ids
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk, one after the other, and the bounds between the texts' ids."""
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        starts = self.split.starts(data, bounds)
-        ends = np.append(starts[1:], len(data))
-        codes, sample, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.codes) > REMEMBERED:
-            self._forget()
-        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
-        new = self.codes[at] != codes if len(self.codes) else np.ones(len(codes), bool)
-        if new.any():
-            self._learn(codes[new], starts[sample[new]], ends[sample[new]], data)
-            at = np.searchsorted(self.codes, codes)
-        count = self.count[at][piece]
-        ids = gathered(self.ids, self.first[at][piece], count)
-        total = np.concatenate([[0], np.cumsum(count)])
-        return ids, total[np.searchsorted(starts, bounds)]
+        starts = self.split.starts(data, bounds) if len(data) else np.zeros(0, np.int64)
+        ids, between = self.ids_of(data, starts, np.append(starts[1:], len(data))[: len(starts)])
+        return ids, between[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all ids, and the bounds between the texts whose ids lie between `bounds`."""
