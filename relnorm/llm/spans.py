@@ -42,11 +42,17 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2 ... codes, modulo 2**64."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes, out=sums[1:])
+    return sums
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span [start, end) of `data`."""
     up, down = _powers_to(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    sums = running_sums(_BYTE_CODES[data] * up[: len(data)])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
