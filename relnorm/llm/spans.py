@@ -78,9 +78,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every run of bytes other than space and U+0009 to U+000D."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, of: np.ndarray = ~_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every run of certain bytes within a text.
+
+    `of` tells for each byte value whether it belongs to a run; by default all but space and
+    U+0009 to U+000D do.
+    """
+    inside = of[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
