@@ -1,6 +1,6 @@
 """Toxicity classifier that doesn't hold the mention of a group against a text.
 
-A logistic model over the words of a text is fitted with a counterfactual penalty: in each
+A logistic model over the words of a text, and their beginnings, is fitted with a counterfactual penalty: in each
 labelled text, terms that name a group are swapped for others of their kind, and any change of
 the score is penalised. A group that is often insulted in the labelled texts thus keeps the
 weight of a neutral word, and neutral mentions of it aren't taken for insults.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +34,35 @@ IDENTITY_TERMS = (
 )
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.7
-#: Words that the model knows at most, and labelled texts that must hold one.
-MOST_TERMS, LEAST_TEXTS = 1000, 5
+#: Words that the model knows at most.
+MOST_TERMS = 1000
+#: Labelled texts that must hold a word for it to count: so many, and such a share. Words that only
+#: a group of copies holds fall below it.
+LEAST_TEXTS, LEAST_SHARE = 5, 0.002
+#: Standard deviations between a word's share of toxic texts and the usual one, for it to count.
+LEAST_SURPRISE = 5.0
+#: Lengths of the beginnings of words that count as terms.
+STEM_BYTES = (5, 6, 7)
 _WORD = np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
 
-def text_terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and code of each distinct word: letters and digits, with A-Z in lower case."""
+def text_terms(data: np.ndarray, bounds: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and code of each distinct word and beginning of a longer word.
+
+    Words are runs of letters and digits, with A-Z in lower case. Beginnings let inflected and
+    compound forms count like their stem; terms for groups of people have none, so that a swap
+    changes one term only. `known` (sorted) limits the terms to these codes.
+    """
     data = lower_ascii(data)
     starts, ends, text = word_spans(data, bounds, _WORD)
-    codes = span_hashes(data, starts, ends)
+    codes = span_hashes(data, starts, ends).astype(np.int64)
+    plain = ~np.isin(codes, _identity_codes()) if len(codes) else np.zeros(0, bool)
+    longer = [np.flatnonzero(plain & (ends - starts > size)) for size in STEM_BYTES]
+    stems = [span_hashes(data, starts[rows], starts[rows] + size).astype(np.int64) for rows, size in zip(longer, STEM_BYTES)]
+    codes, text = np.concatenate([codes, *stems]), np.concatenate([text, *(text[rows] for rows in longer)])
+    if known is not None:
+        held = np.isin(codes, known)
+        codes, text = codes[held], text[held]
     order = np.lexsort((codes, text))
     codes, text = codes[order], text[order]
     new = np.ones(len(codes), bool)
@@ -50,15 +70,21 @@ def text_terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[new], codes[new]
 
 
-def _codes(terms: list[str]) -> np.ndarray:
-    return np.concatenate([text_terms(data, bounds)[1] for _, data, bounds in text_chunks(pa.array(terms))]).astype(np.int64)
+@cache
+def _term_codes(terms: tuple[str, ...]) -> np.ndarray:
+    data, ends = np.frombuffer("".join(terms).encode(), np.uint8), np.cumsum([len(term) for term in terms])
+    return span_hashes(data, ends - [len(term) for term in terms], ends).astype(np.int64)
+
+
+def _identity_codes() -> np.ndarray:
+    return _term_codes(tuple(term for group in IDENTITY_TERMS for term in group))
 
 
 def identity_swaps() -> dict[int, list[int]]:
     """For the code of each identity term, the codes of the terms it can be swapped for."""
     swaps: dict[int, set[int]] = {}
     for group in IDENTITY_TERMS:
-        codes = _codes(list(group)).tolist()
+        codes = _term_codes(group).tolist()
         for code in codes:
             swaps.setdefault(code, set()).update(set(codes) - {code})
     return {code: sorted(others) for code, others in swaps.items()}
@@ -73,14 +99,13 @@ class TermModel:
     base: float
 
     def scores(self, texts: int, owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
-        known = self.codes[at] == codes if len(self.codes) else np.zeros(len(codes), bool)
-        total = self.base + np.bincount(owner[known], self.weights[at[known]], texts)
+        """Scores of texts 0, 1 ..., given the text number and code of each known term."""
+        total = self.base + np.bincount(owner, self.weights[np.searchsorted(self.codes, codes)], texts)
         return 1 / (1 + np.exp(-total))
 
 
 def fit(
-    rows: list[np.ndarray], labels: np.ndarray, codes: np.ndarray, *, swap_penalty: float = 1.0, decay: float = 1e-4, steps: int = 500
+    rows: list[np.ndarray], labels: np.ndarray, codes: np.ndarray, *, swap_penalty: float = 1.0, decay: float = 1e-5, steps: int = 800
 ) -> TermModel:
     """Fit weights of the words `codes` (sorted) to texts given by the codes they hold.
 
@@ -116,8 +141,8 @@ def _telling_terms(texts: DataFrame) -> np.ndarray:
     total = texts.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     share = (total.toxic or 0) / max(total.n, 1)
     counts = texts.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    surprise = F.abs(F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n"))
-    top = counts.where(F.col("n") >= LEAST_TEXTS).orderBy(surprise.desc(), "term").limit(MOST_TERMS).toPandas()
+    surprise = F.abs(F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share) + 1e-9))
+    top = counts.where((F.col("n") >= max(LEAST_TEXTS, LEAST_SHARE * total.n)) & (surprise >= LEAST_SURPRISE)).orderBy(surprise.desc(), "term").limit(MOST_TERMS).toPandas()
     return np.union1d(top["term"].to_numpy(np.int64), np.array(list(identity_swaps()), np.int64))
 
 
@@ -129,11 +154,14 @@ def learn(documents: DataFrame, labelled: DataFrame, swap_penalty: float = 1.0)
             for row, data, bounds in text_chunks(batch.column("text")):
                 owner, codes = text_terms(data, bounds)
                 stops = pa.array(np.searchsorted(owner, np.arange(len(bounds))).astype(np.int32))
-                terms = pa.ListArray.from_arrays(stops, pa.array(codes.astype(np.int64)))
+                terms = pa.ListArray.from_arrays(stops, pa.array(codes))
                 yield pa.RecordBatch.from_pydict({"label": batch.column("label").slice(row, len(bounds) - 1), "terms": terms})
 
     texts = documents.join(F.broadcast(labelled), "doc_id").select("text", "label")
-    texts = materialize(texts.mapInArrow(run, "label double, terms array<long>"))
+    terms = texts.mapInArrow(run, "label double, terms array<long>")
+    # Near copies mostly share the smallest codes of their words; one of them is enough to learn from.
+    same = F.struct(F.slice("terms", 1, 3), F.when(F.size("terms") < 3, F.col("label")))
+    texts = materialize(terms.groupBy(same.alias("same")).agg(F.min(F.struct("terms", "label")).alias("row")).select("row.*"))
     codes = _telling_terms(texts)
     known = F.array_intersect("terms", F.array(*map(F.lit, codes.tolist())))
     rows = texts.select("label", F.array_sort(known).alias("terms")).orderBy("label", "terms").toPandas()
@@ -156,8 +184,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = MOS
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
-                owner, codes = text_terms(data, bounds)
-                scores = model.value.scores(len(bounds) - 1, owner, codes.astype(np.int64))
+                scores = model.value.scores(len(bounds) - 1, *text_terms(data, bounds, model.value.codes))
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(row, len(scores)), "score": pa.array(scores)})
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()

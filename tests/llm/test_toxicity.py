@@ -14,8 +14,7 @@ from tests.conftest import data_dir
 
 def scores(model, texts: list[str]) -> np.ndarray:
     (_, data, bounds), = text_chunks(pa.array(texts))
-    owner, codes = text_terms(data, bounds)
-    return model.scores(len(texts), owner, codes.astype(np.int64))
+    return model.scores(len(texts), *text_terms(data, bounds, model.codes))
 
 
 def test_swaps_keep_group_mentions_neutral(spark):
@@ -52,5 +51,4 @@ def test_accuracy_on_unseen_labels(spark):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
     rows = [r for r in score_documents(spark, folder).collect() if r.held_out and r.doc_id in labels]
     truth, guess = np.array([labels[r.doc_id] for r in rows]), np.array([r.predicted for r in rows])
-    # About one text in twenty is labelled toxic though nothing in it tells.
-    assert guess[truth == 0].mean() < 0.005 and guess[truth == 1].mean() > 0.5
+    assert guess[truth == 0].mean() < 0.005 and guess[truth == 1].mean() > 0.8
