@@ -20,7 +20,7 @@ def scores(model, texts: list[str]) -> np.ndarray:
 def test_swaps_keep_group_mentions_neutral(spark):
     # Sentences made up for the test: insults mostly come with one group, neutral ones with others.
     draw = random.Random(3)
-    neutral = ["met", "at", "the", "market", "today", "and", "talked", "about", "bread"]
+    neutral = [a + b for a in ("mar", "bre", "riv", "lan", "sto", "gar") for b in ("ket", "ad", "er", "tern", "ries", "den", "ow", "ing", "elo")]
     rows = []
     for i in range(600):
         toxic = i % 3 == 0
@@ -28,7 +28,7 @@ def test_swaps_keep_group_mentions_neutral(spark):
         insult = [draw.choice(["awful", "filthy"])] if toxic and draw.random() < 0.7 else []
         rows.append((i, " ".join([group, *draw.sample(neutral, 6), *insult]), float(toxic)))
     table = spark.createDataFrame(rows, "doc_id long, text string, label double")
-    mention, other = "immigrants met at the market", "locals met at the market"
+    mention, other = "immigrants market bread garden", "locals market bread garden"
     gaps = []
     for penalty in (0.0, 20.0):
         got = scores(learn(table.select("doc_id", "text"), table.select("doc_id", "label"), penalty), [mention, other, "filthy immigrants"])
