@@ -50,9 +50,10 @@ def running_sums(codes: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span [start, end) of `data`."""
+    """A 64-bit hash of the bytes, or of the code points, of each span [start, end) of `data`."""
     up, down = _powers_to(len(data))
-    sums = running_sums(_BYTE_CODES[data] * up[: len(data)])
+    codes = _BYTE_CODES[data] if data.dtype == np.uint8 else mixed(data.astype(np.uint64) + np.uint64(1))
+    sums = running_sums(codes * up[: len(data)])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
