@@ -191,8 +191,10 @@ def _by_text(repeats: DataFrame) -> DataFrame:
 
 
 def _with_repeats(documents: DataFrame) -> DataFrame:
-    """Documents with `repeats` and `repeated_chars`; NULL where no line repeats."""
-    found = _by_text(repeated_lines(documents)).withColumnsRenamed({"doc_id": "_doc", "text_code": "_text"})
+    """Documents with `_found`: their repeats and repeated_chars, or NULL where no line repeats."""
+    found = _by_text(repeated_lines(documents)).select(
+        F.col("doc_id").alias("_doc"), F.col("text_code").alias("_text"), F.struct("repeats", "repeated_chars").alias("_found")
+    )
     same = documents["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(documents["text"]) == found["_text"])
     return documents.join(found, same, "left").drop("_doc", "_text")
 
@@ -202,9 +204,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A text of which less than `LEAST_LEFT` would be left is a copy as a whole and stays as it is.
     """
-    drop = F.transform("repeats", lambda line: line["line_no"])
+    drop = F.transform("_found.repeats", lambda line: line["line_no"])
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(drop, i + 1))
-    partly = F.col("repeated_chars") <= (1 - LEAST_LEFT) * F.length("text")
+    partly = F.col("_found.repeated_chars") <= (1 - LEAST_LEFT) * F.length("text")
     text = F.when(partly, F.array_join(kept, "\n")).otherwise(F.col("text"))
     return _with_repeats(documents).withColumn("text", text).select(*documents.columns)
 
@@ -217,7 +219,7 @@ def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return _with_repeats(documents).select(
         "doc_id",
-        F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeated"),
-        F.coalesce("repeated_chars", F.lit(0)).alias("repeated_chars"),
-        F.coalesce("repeats", F.array()).alias("repeats"),
+        F.coalesce(F.size("_found.repeats"), F.lit(0)).alias("n_repeated"),
+        F.coalesce("_found.repeated_chars", F.lit(0)).alias("repeated_chars"),
+        F.coalesce("_found.repeats", F.array()).alias("repeats"),
     )

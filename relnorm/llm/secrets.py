@@ -169,7 +169,7 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MO
     Spans that overlap an earlier one are masked together with it. Texts without secrets,
     NULL ones included, stay as they are.
     """
-    found = find_secrets(documents, rules)
+    found = find_secrets(documents.select("doc_id", "text", F.struct(*documents.columns).alias("_row")), rules)
 
     def step(state: Column, span: Column) -> Column:
         between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
@@ -182,7 +182,7 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MO
     empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", empty, step, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).drop("secrets")
+    return found.select(*(clean.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns))
 
 
 def scan_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

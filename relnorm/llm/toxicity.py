@@ -164,7 +164,7 @@ def learn(documents: DataFrame, labelled: DataFrame, swap_penalty: float = 1.0)
     texts = materialize(terms.groupBy(same.alias("same")).agg(F.min(F.struct("terms", "label")).alias("row")).select("row.*"))
     codes = _telling_terms(texts)
     known = F.array_intersect("terms", F.array(*map(F.lit, codes.tolist())))
-    rows = texts.select("label", F.array_sort(known).alias("terms")).orderBy("label", "terms").toPandas()
+    rows = texts.select("label", F.array_sort(known).alias("terms")).orderBy(F.xxhash64("terms", "label")).toPandas()
     return fit([np.array(terms, np.int64) for terms in rows["terms"]], rows["label"].to_numpy(float), codes, swap_penalty=swap_penalty)
 
 

@@ -74,8 +74,8 @@ def test_removal_keeps_rows_and_whole_copies(spark):
     own = ["The baker opened the shop before the sun was up again.", "Nobody had seen the old ferry since the storm last year."]
     rows = [(1, f"{own[0]}\n{notice}\n{own[1]}", "a"), (2, f"Bread, rolls and cakes were sold out by nine o'clock.\n{notice}!\nThe end", None),
             (3, f"{own[0]}\n{notice}\n{own[1]}", "c"), (4, None, "d"), (None, "", "e"), (2, None, "f")]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, chars string")).collect()
-    assert sorted(((r.doc_id or 0, r.text or "", r.chars or "") for r in got)) == sorted(
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, repeats string")).collect()
+    assert sorted(((r.doc_id or 0, r.text or "", r.repeats or "") for r in got)) == sorted(
         (i or 0, (t or "").replace(f"\n{notice}!", ""), c or "") for i, t, c in rows
     )
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

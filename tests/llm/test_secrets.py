@@ -53,8 +53,10 @@ def test_queries_hold_for_all_matches():
 
 def test_masking(spark):
     rows = [("🙂 password=abcdefgh12 end",), ("nothing",), (None,), ("AKIA" + "A" * 12 + " and AKIA" + "B" * 12,)]
-    got = [r.text for r in mask_secrets(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string")).orderBy("doc_id").collect()]
-    assert got == ["🙂 <assign> end", "nothing", None, "<access> and <access>"]
+    table = spark.createDataFrame([(i, *r, "kept") for i, r in enumerate(rows)], "doc_id long, text string, secrets string")
+    found = mask_secrets(table).orderBy("doc_id").collect()
+    assert {r.secrets for r in found} == {"kept"}
+    assert [r.text for r in found] == ["🙂 <assign> end", "nothing", None, "<access> and <access>"]
 
 
 def test_documents(spark):
