@@ -78,8 +78,8 @@ def pair_counts(texts: DataFrame, words: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"cell": pa.array(cells.astype(np.int32)), "n": pa.array(counts[cells])})
 
-    found = texts.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size * size)
+    found = texts.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    counts = np.zeros(size * size, np.float32)
     counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     return counts.reshape(size, size)
 
@@ -93,9 +93,12 @@ class PairModel:
 
     @classmethod
     def of(cls, counts: np.ndarray) -> PairModel:
-        single = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
-        after = (counts + SMOOTHING * single) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
-        return cls(-np.log(single).astype(np.float32), -np.log(after).astype(np.float32))
+        """The model of these counts, whose memory it takes over."""
+        single = (counts.sum(axis=0, dtype=float) + 1) / (counts.sum(dtype=float) + len(counts))
+        before = counts.sum(axis=1, keepdims=True, dtype=float)
+        counts += (SMOOTHING * single).astype(np.float32)
+        counts /= (before + SMOOTHING).astype(np.float32)
+        return cls(-np.log(single).astype(np.float32), np.negative(np.log(counts, out=counts), out=counts))
 
     def losses(self, place: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Loss of each word; `first` marks those that begin a text."""
