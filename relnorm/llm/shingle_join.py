@@ -6,9 +6,11 @@ the same. Large sets go into inverted lists under their rarest shingles, as many
 set can't all lack; the lists are scanned for candidates, which are then compared whole. The
 boundary between small and large is where the estimated work is least.
 
-Texts with the same set are one set throughout. Each list first compares its sets with only one
-of them; sets that already hang together need no further comparison, so a large group of near
-copies costs about as much as its size, not its square. All other pairs are compared.
+A pair of candidates is first compared by parity sketches: 1024 bits that tell whether an odd
+number of a set's shingles fall on each. Sets differ in at least as many shingles as their
+sketches in bits, which rules out most pairs before whole sets are read.
+
+Texts with the same set are one set throughout.
 """
 
 from __future__ import annotations
@@ -22,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relnorm.llm.components import connected_components
+from relnorm.llm.candidates import is_marked, link_lists, marked_ids, shared_lists
 from relnorm.llm.spans import lower_ascii, mixed, running_sums, span_hashes, text_chunks, word_spans
 from relnorm.session import materialize
 
 WORDS = 5
 #: Shingles that go last in the order of rarity, by how often they occur; the order affects speed only.
-COMMON = 1 << 18
-#: Bits that mark the sets to compare; if most are set, more sets than needed are read.
-FILTER_BITS = 1 << 26
+COMMON = 1 << 20
+#: Bits of a parity sketch.
+SKETCH_BITS = 1024
+#: Shingles that a task counts at once.
+COUNTED = 3_000_000
 #: Largest size that may count as small.
 SMALL_LIMIT = 14
 #: Work for an entry of an inverted list, against an enumerated subset.
@@ -84,13 +88,24 @@ class _Sets:
         sums = running_sums(mixed(self.codes + np.uint64(1)))
         self.id = mixed(sums[self.first + self.size] - sums[self.first] + self.size.astype(np.uint64)).astype(np.int64)
 
+    def sketches(self) -> np.ndarray:
+        """A row of 64-bit integers for each text: the parity sketch."""
+        spot = self.owner * SKETCH_BITS + (self.codes % np.uint64(SKETCH_BITS)).astype(np.int64)
+        odd = np.bincount(spot, minlength=len(self.size) * SKETCH_BITS) & 1
+        return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(self.size), -1)
+
     def only(self, texts: np.ndarray) -> np.ndarray:
         """Which shingles belong to the texts marked."""
         return texts[self.owner]
 
 
-def _over_texts(documents: DataFrame, work: Callable[..., Iterator[dict]], schema: str, *columns: str) -> DataFrame:
-    """Run `work(sets, batch)` on each chunk of texts; it yields columns of result rows."""
+def _over_texts(
+    documents: DataFrame, work: Callable[..., Iterator[dict]], schema: str, *columns: str, last: Callable[[dict], Iterator[dict]] | None = None
+) -> DataFrame:
+    """Run `work(sets, batch, state)` on each chunk of texts, and `last(state)` at a task's end.
+
+    Both yield columns of result rows; `state` is the task's own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict = {}
@@ -98,6 +113,9 @@ def _over_texts(documents: DataFrame, work: Callable[..., Iterator[dict]], schem
             for row, data, bounds in text_chunks(batch.column("text")):
                 for found in work(_Sets(data, bounds), batch.slice(row, len(bounds) - 1), state):
                     yield pa.RecordBatch.from_pydict(found)
+        if last:
+            for found in last(state):
+                yield pa.RecordBatch.from_pydict(found)
 
     return documents.select("text", *columns).mapInArrow(run, schema)
 
@@ -116,12 +134,18 @@ def _unseen(sets: _Sets, state: dict) -> np.ndarray:
 def _common_shingles(documents: DataFrame) -> np.ndarray:
     """Codes of the most frequent shingles, most frequent last: at most `COMMON`."""
 
-    def count(sets, batch, state):
-        codes, counts = np.unique(sets.codes, return_counts=True)
-        often = counts > 2
-        yield {"code": pa.array(codes[often].astype(np.int64)), "n": pa.array(counts[often].astype(np.int64))}
+    def counts(state):
+        codes, times = np.unique(np.concatenate(state.pop("codes", [np.zeros(0, np.uint64)])), return_counts=True)
+        often = times > 1
+        yield {"code": pa.array(codes[often].astype(np.int64)), "n": pa.array(times[often].astype(np.int64))}
+
+    def gather(sets, batch, state):
+        held = state.setdefault("codes", [])
+        held.append(sets.codes[sets.only(_unseen(sets, state))])
+        if sum(map(len, held)) > COUNTED:
+            yield from counts(state)
 
-    counted = _over_texts(documents, count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = _over_texts(documents, gather, "code long, n long", last=counts).groupBy("code").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "code").limit(COMMON).toPandas()
     return top["code"].to_numpy(np.int64).astype(np.uint64)[::-1]
 
@@ -145,7 +169,7 @@ def _partners(size: int, limit: int) -> range:
 def _keys(documents: DataFrame, common: np.ndarray, limit: int) -> DataFrame:
     """(key, role, n, id): the subsets of small sets and the rarest shingles of the others."""
     order = np.argsort(common)
-    shared = documents.sparkSession.sparkContext.broadcast((common[order], order + 1))
+    shared = documents.sparkSession.sparkContext.broadcast((common[order], (order + 1).astype(np.int32)))
 
     def keys(sets, batch, state):
         new = _unseen(sets, state)
@@ -178,26 +202,21 @@ def _keys(documents: DataFrame, common: np.ndarray, limit: int) -> DataFrame:
     return _over_texts(documents, keys, "key long, role byte, n int, id long")
 
 
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for each id."""
-    spot = F.pmod("id", F.lit(FILTER_BITS)) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts.collect():  # FILTER_BITS / 32768 rows of 4 KB at most
-        at = (row.bucket - 1) * 4096
-        bits[at : at + 4096] |= np.frombuffer(row.bits, np.uint8)
-    return bits
+def _screened(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs (node, to) of set ids that their parity sketches don't rule out."""
+    one = sketches.select(F.col("id").alias("node"), F.col("n").alias("n"), F.col("sketch").alias("one"))
+    other = sketches.select(F.col("id").alias("to"), F.col("n").alias("m"), F.col("sketch").alias("other"))
+    apart = F.aggregate(F.zip_with("one", "other", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    return pairs.join(one, "node").join(other, "to").where(7 * apart <= F.col("n") + F.col("m")).select("node", "to")
 
 
 def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (node, to) of set ids whose sets are similar enough."""
     pairs = materialize(pairs)
-    bits = documents.sparkSession.sparkContext.broadcast(_marked(pairs.select(F.explode(F.array("node", "to")).alias("id"))))
+    bits = documents.sparkSession.sparkContext.broadcast(marked_ids(pairs.select(F.explode(F.array("node", "to")).alias("id"))))
 
     def marked(sets, batch, state):
-        spot = sets.id % FILTER_BITS
-        chosen = (bits.value[spot >> 3] >> (spot & 7) & 1).astype(bool) & (sets.size > 0)
-        sets.size = np.where(chosen, sets.size, 0)
+        sets.size = np.where(is_marked(bits.value, sets.id), sets.size, 0)
         new = _unseen(sets, state)
         stops = np.concatenate([[0], np.cumsum(sets.size[new])]).astype(np.int32)
         codes = pa.array(sets.codes[sets.only(new)].astype(np.int64))
@@ -211,33 +230,18 @@ def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(one, "node").join(other, "to").where(enough).select("node", "to")
 
 
-def _links(documents: DataFrame, sizes: dict[int, int]) -> DataFrame:
+def _links(documents: DataFrame, sketches: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Components (node, component) of the graph of similar sets."""
-    keys = _keys(documents, _common_shingles(documents), small_boundary(sizes)).repartition("key")
-    member = F.struct("n", "id")
-    ends = keys.groupBy("key").agg(F.min(member).alias("least"), F.max(member).alias("most"), F.max("role").alias("kind"))
-    lists = materialize(keys.join(ends.where("least.id != most.id"), "key"))
+    lists = shared_lists(_keys(documents, _common_shingles(documents), small_boundary(sizes)))
     enumerated = lists.where((F.col("role") == _SUBSET) | (F.col("role") == _MIXED) & (F.col("least.n") < F.col("most.n")))
     exact = enumerated.select(F.col("id").alias("node"), F.col("least.id").alias("to")).where("node != to")
-
-    entries = lists.where(F.col("role") < _SUBSET)
-    near = entries.where("id != least.id and 3 * n <= 4 * least.n").groupBy("id", "least.id").count().toDF("node", "to", "n")
-    near = near.groupBy("node").agg(F.max_by("to", F.struct("n", "to")).alias("to"))
-    found = materialize(exact.union(_similar(documents, near)).distinct())
-
-    groups = connected_components(found)
-    placed = entries.join(groups, entries["id"] == groups["node"], "left").select(
-        "key", "role", "n", "id", F.coalesce("component", "id").alias("group")
+    return link_lists(
+        lists.where(F.col("role") < _SUBSET),
+        lambda pairs: _similar(documents, pairs),
+        (F.col("one.role") == _INDEXED) & (3 * F.col("other.n") <= 4 * F.col("one.n")),
+        known=exact,
+        screen=lambda pairs: _screened(sketches, pairs),
     )
-    open_keys = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
-    placed = materialize(placed.join(open_keys, "key").distinct())
-    one, other = placed.where(F.col("role") == _INDEXED).alias("one"), placed.alias("other")
-    apart = (
-        (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
-        & (F.struct("one.n", "one.id") < F.struct("other.n", "other.id")) & (3 * F.col("other.n") <= 4 * F.col("one.n"))
-    )
-    rest = one.join(other, apart).select(F.col("one.id").alias("node"), F.col("other.id").alias("to")).distinct()
-    return connected_components(found.union(_similar(documents, rest)))
 
 
 def group_similar(documents: DataFrame) -> DataFrame:
@@ -253,12 +257,17 @@ def group_similar(documents: DataFrame) -> DataFrame:
     doc_id = documents.schema["doc_id"].dataType.simpleString()
 
     def sizes_of(sets, batch, state):
-        yield {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sets.size), "id": pa.array(sets.id)}
+        stops = np.arange(len(sets.size) + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+        sketches = pa.ListArray.from_arrays(stops, pa.array(sets.sketches().ravel()))
+        yield {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sets.size), "id": pa.array(sets.id), "sketch": sketches}
 
-    texts = materialize(_over_texts(documents, sizes_of, f"doc_id {doc_id}, n_shingles long, id long", "doc_id"))
-    sets = texts.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
+    texts = materialize(_over_texts(documents, sizes_of, f"doc_id {doc_id}, n_shingles long, id long, sketch array<long>", "doc_id"))
+    sets = texts.where("n_shingles > 0").groupBy("id").agg(
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
+    )
+    sets = materialize(sets)
     small = sets.groupBy(F.least("n", F.lit(2 * SMALL_LIMIT)).alias("n")).count()
-    groups = _links(documents, {row["n"]: row["count"] for row in small.collect()})
+    groups = _links(documents, sets.select("id", "n", "sketch"), {row["n"]: row["count"] for row in small.collect()})
     grouped = sets.join(groups, sets["id"] == groups["node"], "left").select("id", "least", F.coalesce("component", "id").alias("group"))
     named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group").select("id", "component_id")
     alone = texts.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
