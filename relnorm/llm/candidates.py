@@ -1,10 +1,11 @@
 """From lists of things that might be alike to groups of things that are.
 
 An entry (key, id, n, role) says that the thing `id`, of size `n`, stands in the list `key`. Two
-things are compared only if they share a list. Each thing is first compared with the smallest
-one of a list it stands in; things that hang together afterwards need no further comparison, so
-a large group of near copies costs about as much as its size, not its square. All pairs that are
-still apart are compared then, so no link between groups is missed.
+things are compared only if they share a list. Each thing is first compared with the hubs of its
+lists: the things that most tasks found there, as the original of many copies is. Things that hang together
+afterwards need no further comparison, so a large group of near copies costs about as much as its
+size, not its square. All pairs that are still apart are compared then, so no link between groups
+is missed.
 """
 
 from __future__ import annotations
@@ -44,20 +45,35 @@ def shared_lists(entries: DataFrame) -> DataFrame:
     entries = entries.repartition("key")
     member = F.struct("n", "id")
     ends = entries.groupBy("key").agg(F.min(member).alias("least"), F.max(member).alias("most"), F.max("role").alias("kind"))
-    return materialize(entries.join(ends.where("least.id != most.id"), "key").drop("kind"))
+    # With `kind`, both sides need the same columns, so the entries are made and moved once.
+    return materialize(entries.join(ends.where("least.id != most.id"), "key"))
 
 
 def link_lists(
-    lists: DataFrame, similar: Callable[[DataFrame], DataFrame], may_pair: Column, known: DataFrame | None = None
+    lists: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    may_pair: Column,
+    known: DataFrame | None = None,
+    screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    hubs_each: int | None = 1,
 ) -> DataFrame:
     """(node, component) of all things in `lists` that link to another.
 
-    `similar` takes pairs (node, to) and returns those that link. `may_pair` says which entries
+    `similar` takes pairs (node, to) and returns those that link; `screen` is a cheaper test that
+    keeps all of these. `hubs_each` limits the hubs that a thing is compared with at first, where
+    comparing is costly (None: all). `may_pair` says which entries
     `one` and `other` of a list, in ascending order of (n, id), can be alike; a pair that links
     must meet it in at least one list. `known` holds links that need no comparison.
     """
-    near = lists.where("id != least.id").groupBy("id", "least.id").count().toDF("node", "to", "n")
-    near = near.groupBy("node").agg(F.max_by("to", F.struct("n", "to")).alias("to"))
+    held = lists.groupBy("key", "id").agg(F.count("*").alias("times"), F.first("n").alias("n"))
+    hubs = held.groupBy("key").agg(F.max_by("id", F.struct("times", -F.col("n"), "id")).alias("to"))
+    near = held.join(hubs, "key").where("id != to").select(F.col("id").alias("node"), "to").distinct()
+    near = screen(near)
+    if hubs_each:
+        near = materialize(near)
+        liked = near.join(near.groupBy("to").count(), "to").groupBy("node")
+        best = F.slice(F.reverse(F.array_sort(F.collect_list(F.struct("count", "to")))), 1, hubs_each)
+        near = liked.agg(best.alias("best")).select("node", F.explode("best.to").alias("to"))
     found = similar(near)
     found = materialize((found.union(known) if known else found).distinct())
 
@@ -72,4 +88,5 @@ def link_lists(
         & (F.struct("one.n", "one.id") < F.struct("other.n", "other.id"))
     )
     rest = placed.alias("one").join(placed.alias("other"), ordered & may_pair)
-    return connected_components(found.union(similar(rest.select(F.col("one.id").alias("node"), F.col("other.id").alias("to")).distinct())))
+    rest = rest.select(F.col("one.id").alias("node"), F.col("other.id").alias("to")).distinct()
+    return connected_components(found.union(similar(screen(rest))))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.llm.candidates import is_marked, link_lists, marked_ids, shared_lists
-from relnorm.llm.spans import mixed, span_hashes, text_chunks, word_spans
+from relnorm.llm.spans import SpanHashes, mixed, text_chunks, word_spans
 from relnorm.session import materialize
 
 #: Edits between two lines that are alike.
@@ -46,7 +46,8 @@ class _Lines:
         self.start, self.chars = place[starts], place[ends] - place[starts]
         long = self.chars >= LEAST_CHARS
         self.text, self.number, self.start, self.chars = (x[long] for x in (self.text, self.number, self.start, self.chars))
-        self.code = span_hashes(self.points, self.start, self.start + self.chars).astype(np.int64)
+        self.hashes = SpanHashes(self.points)
+        self.code = self.hashes(self.start, self.start + self.chars).astype(np.int64)
 
     def unseen(self, seen: set[int], among: np.ndarray | None = None) -> np.ndarray:
         """Rows of lines that are not in `seen` yet; adds them."""
@@ -77,7 +78,7 @@ def _keys(lines: _Lines, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndar
                 fits = (at + shift >= 0) & (at + shift + length <= chars) & (chars - shorter >= LEAST_CHARS)
                 begin = (start + at + shift)[fits]
                 salt = mixed(((chars[fits] - shorter) * (EDITS + 1) + i).astype(np.uint64))
-                key = mixed(span_hashes(lines.points, begin, begin + length[fits]) ^ salt).astype(np.int64)
+                key = mixed(lines.hashes(begin, begin + length[fits]) ^ salt).astype(np.int64)
                 yield rows[fits], key, _PROBE if shorter or shift else _INDEXED  # unshifted segments serve as both
 
 
@@ -172,7 +173,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     coded = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
     located = materialize(coded.mapInArrow(locate, f"doc_id {doc_id}, text_code long, line_no int, chars int, id long").distinct())
     lists = shared_lists(documents.select("text").mapInArrow(index, "key long, role byte, n int, id long"))
-    groups = link_lists(lists, lambda pairs: _similar(documents, pairs), F.col("one.role") == _INDEXED)
+    groups = link_lists(lists, lambda pairs: _similar(documents, pairs), F.col("one.role") == _INDEXED, hubs_each=None)
 
     place = F.struct("doc_id", "line_no", "text_code")
     lines = located.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))

@@ -49,12 +49,21 @@ def running_sums(codes: np.ndarray) -> np.ndarray:
     return sums
 
 
+class SpanHashes:
+    """Hashes of any spans of an array of bytes or code points, after one pass over it."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _powers_to(len(data))
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else mixed(data.astype(np.uint64) + np.uint64(1))
+        self.sums = running_sums(codes * up[: len(data)])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes, or of the code points, of each span [start, end) of `data`."""
-    up, down = _powers_to(len(data))
-    codes = _BYTE_CODES[data] if data.dtype == np.uint8 else mixed(data.astype(np.uint64) + np.uint64(1))
-    sums = running_sums(codes * up[: len(data)])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    return SpanHashes(data)(starts, ends)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
