@@ -29,7 +29,10 @@ def _with_text(rows: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and documents that fail the quality rules; NULL texts go."""
-    judged = clean_documents(docs.select("text", F.struct(*docs.columns).alias("_row"))).where("kept")
+    judged = clean_documents(docs.select("text", F.struct(*docs.columns).alias("_row")))
+    # A filter would move below the rules and have them worked out twice; unpacking an array doesn't.
+    verdict = F.array(F.struct("clean_text", "kept"))
+    judged = judged.select("_row", F.inline(F.filter(verdict, lambda found: found["kept"])))
     return _with_text(judged, F.col("clean_text"), docs)
 
 
