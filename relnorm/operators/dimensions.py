@@ -72,13 +72,17 @@ def resolve_key(
     """Add ``id_col`` by matching trimmed ``text`` to ``dim.name_col`` exactly.
 
     ``inner`` drops NULL and unknown texts; ``left`` keeps them with a NULL
-    id. Several matches give several rows. Join strategy is the planner's:
+    id, spread over the tasks of the join. Several matches give several rows. Join strategy is the planner's:
     a dimension read from a written table is broadcast when its measured
     size is under the broadcast threshold.
     """
     key = f"_lookup_{name_col}"
     fold = fold or (lambda c: c)
-    left = df.withColumn(key, fold(trim_spaces(text)))
+    value = fold(trim_spaces(text))
+    if how == "left":
+        # U+0000 starts no name, so this matches nothing, as NULL wouldn't, and isn't one hot key.
+        value = F.coalesce(value, F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string")))
+    left = df.withColumn(key, value)
     right = dim.select(fold(F.col(name_col)).alias(key), F.col(id_col))
     return left.join(right, on=key, how=how).drop(key)
 

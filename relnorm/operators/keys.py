@@ -4,7 +4,7 @@ Small inputs (a counted, proven bound) are numbered by one window in one
 task. Large inputs are range-partitioned on the sort key, sorted within each
 partition and checkpointed, so partition contents are fixed; each partition's
 row count then gives its offset, and a row's key is its offset plus its place
-in the partition. Only one count per partition reaches the driver.
+in the partition.
 """
 
 from __future__ import annotations
@@ -52,11 +52,10 @@ def assign_dense_keys(
     ranged = base.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ranged = materialize(ranged)
     pid = F.spark_partition_id()
-    counts = dict(ranged.groupBy(pid.alias("pid")).count().collect())
-    offsets, total = [], 0
-    for p in range(ranged.rdd.getNumPartitions()):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
+    # One row per partition, joined to the rows: the plan has the same size for any number of them.
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(pid.alias("_pid")).count().select(
+        "_pid", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return ranged.withColumn(id_col, offset + local + F.lit(start).cast("long"))
+    numbered = ranged.withColumns({"_pid": pid, "_local": local}).join(F.broadcast(offsets), "_pid")
+    return numbered.withColumn(id_col, F.col("_offset") + F.col("_local") + F.lit(start).cast("long")).select(*df.columns, id_col)

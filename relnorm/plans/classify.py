@@ -36,7 +36,7 @@ def product_tokens(rows: DataFrame, key: list[str]) -> DataFrame:
                    F.concat(F.lit("s:"), F.lower(trim_spaces("supplier"))))
     toks = F.array_distinct(F.filter(F.concat(_words("title"), _words("description"),
                                               F.array_compact(tags)),
-                                     lambda t: F.length(t) >= 2))
+                                     lambda t: t != ""))
     return rows.select(*key, F.explode(toks).alias("token"))
 
 

@@ -23,21 +23,23 @@ from relnorm.functions import (
     trim_spaces,
     utc_date,
 )
-from relnorm.operators import assign_dense_keys, distinct_lines, latest_per_key
+from relnorm.operators import assign_dense_keys, broadcast_if_small, distinct_lines, latest_per_key
 from relnorm.plans.shop import order_rows_with_id
 from relnorm.schemas import ORDER_FIELDS
-from relnorm.sinks import TableStore
+from relnorm.session import materialize
+from relnorm.sinks import BucketedTable, TableStore
 from relnorm.sources import Exports
 
 
 # -- current rows --------------------------------------------------------------
-def current_order_rows(order_rows: DataFrame) -> DataFrame:
-    """The current export row of every integer order number, all fields kept.
+def current_order_rows(order_rows: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """The current export row of every integer order number, with ``fields`` (default: all).
 
-    ``order_id`` becomes the bigint order number.
+    ``order_id`` becomes the bigint order number. The fields travel packed in one struct,
+    which Spark can't prune, so name only those needed.
     """
     rows = order_rows_with_id(order_rows)
-    fields = [c for c in ORDER_FIELDS if c != "order_id"]
+    fields = [c for c in ORDER_FIELDS if c != "order_id"] if fields is None else list(fields)
     cur = latest_per_key(rows, ["order_key"], fields)
     return cur.withColumnRenamed("order_key", "order_id")
 
@@ -81,10 +83,37 @@ def merge_latest(store: TableStore, table: str, batch_current: DataFrame,
     return store.replace(table, merged)
 
 
-def merge_current_orders(store: TableStore, order_rows: DataFrame,
-                         table: str = "current_orders") -> DataFrame:
-    """Merge order export rows into the stored current-orders table."""
-    return merge_latest(store, table, current_orders(order_rows), ["order_id"], ["status"])
+CURRENT_ORDER_SCHEMA = "order_id bigint, src_file string, line_no bigint, exported_at timestamp, status string"
+
+
+def stored_current_orders(store: TableStore) -> DataFrame:
+    """The current-orders table as merged so far."""
+    return BucketedTable(store, "current_orders", "order_id").read(CURRENT_ORDER_SCHEMA)
+
+
+def merge_current_orders(store: TableStore, order_rows: DataFrame) -> DataFrame:
+    """Merge order export rows into the stored current-orders table.
+
+    The table is divided by order number; only the parts that hold orders of these rows are
+    rewritten, however large the table has become.
+    """
+    table = BucketedTable(store, "current_orders", "order_id")
+    table.merge(current_orders(order_rows), lambda rows: latest_per_key(rows, ["order_id"], ["status"]))
+    return stored_current_orders(store)
+
+
+def current_orders_by_bucket_merge(spark: SparkSession, source_dir: str, store_root: str | None = None,
+                                   batches: int = 4) -> DataFrame:
+    """Merge order exports, batch by batch, into current orders divided by order number.
+
+    Files are dealt into ``batches`` by their names. Returns the table with each row's bucket.
+    """
+    store = TableStore.for_new_run(spark, store_root)
+    orders = Exports(spark, source_dir).orders
+    for batch in range(batches):
+        merge_current_orders(store, orders.where(F.pmod(F.hash("src_file"), F.lit(batches)) == batch))
+    table = BucketedTable(store, "current_orders", "order_id")
+    return stored_current_orders(store).select(table.bucket().alias("bucket"), *CURRENT_ORDER_COLUMNS)
 
 
 def current_orders_upsert(spark: SparkSession, source_dir: str,
@@ -116,49 +145,40 @@ def current_users_upsert(spark: SparkSession, source_dir: str,
 LEDGER = "current_orders_files"
 
 
-def order_files(order_rows: DataFrame) -> list[str]:
-    """Export files in load order: earliest export time, then name (one row per file)."""
-    files = (order_rows.groupBy("src_file").agg(F.min("exported_at").alias("first_export"))
-             .orderBy("first_export", "src_file"))
-    return [r.src_file for r in files.collect()]
-
-
+LEDGER_SCHEMA = "src_file string"
 STAGED = "current_orders_staged"
 
 
 def load_order_files(store: TableStore, order_rows: DataFrame, files_per_batch: int = 128,
                      stop_after_batches: int | None = None) -> DataFrame:
-    """Merge order files into ``current_orders`` in export order, recording each batch.
+    """Merge order files into the current orders in export order, recording each batch's files.
 
-    Files already in the ledger are skipped, so a stopped run resumes with the
-    next file. The remaining files' rows are staged once, partitioned by batch
-    number, so each merge reads only its own batch instead of the whole table.
-    A batch's files are recorded after its merge commits; if a run stops in
-    between, the batch is merged again, which changes nothing.
+    Files already in the ledger are skipped, so a stopped run resumes with the next file. The
+    remaining files are numbered by earliest export time, then name, and their rows staged once,
+    partitioned by batch, so each merge reads only its own. A batch's files are recorded after
+    its merge; if a run stops in between, the batch is merged again, which changes nothing.
     """
-    done: set[str] = set()
-    if store.exists(LEDGER):
-        done = {r.src_file for r in store.read(LEDGER).select("src_file").distinct().collect()}
-    todo = [f for f in order_files(order_rows) if f not in done]
-    if not todo:
-        return store.read("current_orders")
-    spark = order_rows.sparkSession
-    batches = spark.createDataFrame([(f, i // files_per_batch) for i, f in enumerate(todo)],
-                                    "src_file string, load_batch int")
-    staged = store.replace(STAGED, order_rows.join(F.broadcast(batches), "src_file"),
+    files = order_rows.groupBy("src_file").agg(F.min("exported_at").alias("first_export"))
+    todo = files.join(store.read(LEDGER, LEDGER_SCHEMA), "src_file", "left_anti")
+    numbered = assign_dense_keys(todo, ["first_export", "src_file"], "file_no")
+    batches = materialize(numbered.select(
+        "src_file", F.floor((F.col("file_no") - 1) / files_per_batch).cast("int").alias("load_batch")))
+    last = batches.agg(F.max("load_batch")).first()[0]
+    if last is None:
+        return stored_current_orders(store)
+    staged = store.replace(STAGED, order_rows.join(broadcast_if_small(batches), "src_file"),
                            partition_by=["load_batch"])
-    for b in range((len(todo) + files_per_batch - 1) // files_per_batch):
+    for b in range(last + 1):
         if stop_after_batches is not None and b >= stop_after_batches:
             break
         merge_current_orders(store, staged.where(F.col("load_batch") == F.lit(b)))
-        chunk = todo[b * files_per_batch:(b + 1) * files_per_batch]
-        store.append(LEDGER, spark.createDataFrame([(f,) for f in chunk], "src_file string"))
-    return store.read("current_orders")
+        store.append(LEDGER, batches.where(F.col("load_batch") == F.lit(b)).select("src_file"))
+    return stored_current_orders(store)
 
 
 def resumable_order_load(spark: SparkSession, source_dir: str, store_root: str | None = None,
                          files_per_batch: int = 128) -> DataFrame:
-    """Load all order files in export order into a fresh current-orders table."""
+    """Load the order files that the store hasn't recorded yet, in export order."""
     store = TableStore.for_new_run(spark, store_root)
     return load_order_files(store, Exports(spark, source_dir).orders, files_per_batch)
 
@@ -245,7 +265,7 @@ def extend_category_keys(store: TableStore, product_rows: DataFrame) -> DataFram
 
 def incremental_category_keys(spark: SparkSession, source_dir: str,
                               store_root: str | None = None) -> DataFrame:
-    """Category ids fixed at first appearance, built into a fresh key table."""
+    """Category ids fixed at first appearance, kept in the store's key table."""
     store = TableStore.for_new_run(spark, store_root)
     return extend_category_keys(store, Exports(spark, source_dir).products)
 

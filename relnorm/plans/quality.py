@@ -16,6 +16,7 @@ from relnorm.functions import (
     blank_or_null,
     explode_pairs,
     fold_case,
+    is_integer_text,
     is_plain_decimal_text,
     normalize_name,
     parse_bigint,
@@ -34,13 +35,12 @@ from relnorm.plans.shop import (
     build_order_statuses,
     build_product_dimensions,
     build_pickup_points,
-    build_products,
     build_roles,
-    build_shop_orders,
     build_users,
     order_rows_with_id,
+    users_with_role,
 )
-from relnorm.plans.reports import OPEN_STATUSES
+from relnorm.plans.reports import OPEN_STATUSES, ShopFacts
 from relnorm.sinks import TableStore
 from relnorm.sources import Exports
 
@@ -99,14 +99,15 @@ def order_reasons(rows: DataFrame, point_rows: DataFrame, keep: Sequence[str] |
     rows = rows.withColumn("_pp", parse_bigint("pickup_point"))
     rows = rows.join(points, rows["_pp"] == points["_point"], "left")
     od, dd = parse_day_first_date("order_date"), parse_day_first_date("delivery_date")
+    whole_point = F.coalesce(is_integer_text("pickup_point"), F.lit(False))
     checks = {
-        "bad_order_id": parse_bigint("order_id").isNull(),
+        "bad_order_id": ~F.coalesce(is_integer_text("order_id"), F.lit(False)),
         "no_status": blank_or_null("status"),
         "bad_order_date": od.isNull(),
         "bad_delivery_date": dd.isNull(),
         "delivery_before_order": dd < od,
-        "bad_pickup_point": F.col("_pp").isNull(),
-        "unknown_pickup_point": F.col("_pp").isNotNull() & F.col("_point").isNull(),
+        "bad_pickup_point": ~whole_point,
+        "unknown_pickup_point": whole_point & F.col("_point").isNull(),
         "no_client": blank_or_null("client_name"),
         "no_items": F.col("items").isNull(),
     }
@@ -165,10 +166,10 @@ def validate_user_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- load outcomes ---------------------------------------------------------------
 def _misses(rows: DataFrame, text: str, names: DataFrame, name_col: str, word: str) -> DataFrame:
-    values = rows.select(trim_spaces(text).alias("value"))
+    counted = (rows.groupBy(trim_spaces(text).alias("value"))
+               .agg(F.count(F.lit(1)).alias("row_count")))
     known = names.select(F.col(name_col).alias("value"))
-    missing = values.join(known, "value", "left_anti")
-    return (missing.groupBy("value").agg(F.count(F.lit(1)).alias("row_count"))
+    return (counted.join(known, "value", "left_anti")
             .select(F.lit(word).alias("dimension"), "value", "row_count"))
 
 
@@ -196,7 +197,7 @@ def order_load_reconciliation(spark: SparkSession, source_dir: str,
     ex = Exports(spark, source_dir)
     statuses = build_order_statuses(ex.orders).select(F.col("status_name").alias("_status"),
                                                       F.lit(True).alias("_known"))
-    users = build_users(ex.users, build_roles(spark, DEFAULT_ROLES))
+    users = users_with_role(ex.users, build_roles(spark, DEFAULT_ROLES))
     clients = (users.where(F.col("role_id") == F.lit(client_role_id))
                .groupBy(F.col("full_name").alias("_name")).agg(F.count(F.lit(1)).alias("_k")))
     rows = ex.orders.select(parse_bigint("order_id").alias("_id"),
@@ -216,11 +217,6 @@ def order_load_reconciliation(spark: SparkSession, source_dir: str,
                                     F.sum("_out").cast("long").alias("output_rows")))
 
 
-def _loaded_products(ex: Exports) -> DataFrame:
-    d = build_product_dimensions(ex.products)
-    return build_products(ex.products, d["categories"], d["manufacturers"], d["suppliers"])
-
-
 def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Packed list entries the order line load drops, counted by reason."""
     ex = Exports(spark, source_dir)
@@ -228,7 +224,7 @@ def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     unpaired = (rows.where(F.size(split_tokens("items")) % 2 == 1)
                 .select(F.lit("unpaired_token").alias("reason")))
     pairs = explode_pairs(rows, "items", [])
-    known = _loaded_products(ex).select("article").distinct().withColumn("_known", F.lit(True))
+    known = ShopFacts(ex).loaded_product_rows.select("article").distinct().withColumn("_known", F.lit(True))
     pairs = pairs.join(broadcast_if_small(known), "article", "left")
     reason = (F.when(F.col("quantity").isNull(), "bad_quantity")
               .when(F.col("_known").isNull(), "unknown_article"))
@@ -240,10 +236,10 @@ def order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines whose order number is absent from the loaded orders."""
     ex = Exports(spark, source_dir)
-    lines = build_order_products(ex.orders, _loaded_products(ex))
-    users = build_users(ex.users, build_roles(spark, DEFAULT_ROLES))
-    orders = build_shop_orders(ex.orders, users, build_order_statuses(ex.orders))
-    orphans = lines.join(orders.select("order_id"), "order_id", "left_anti")
+    lines = build_order_products(ex.orders, ShopFacts(ex).loaded_product_rows)
+    # Every status text is a member of its dimension, so an order loads if it has one.
+    loaded = order_rows_with_id(ex.orders).where(trim_spaces("status").isNotNull())
+    orphans = lines.join(loaded.select(F.col("order_key").alias("order_id")), "order_id", "left_anti")
     return orphans.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("total_quantity"))
@@ -263,7 +259,7 @@ def ambiguous_client_names(spark: SparkSession, source_dir: str,
                            client_role_id: int = CLIENT_ROLE_ID) -> DataFrame:
     """Client names held by several client users, with the order rows naming them."""
     ex = Exports(spark, source_dir)
-    users = build_users(ex.users, build_roles(spark, DEFAULT_ROLES))
+    users = users_with_role(ex.users, build_roles(spark, DEFAULT_ROLES))
     shared = (users.where(F.col("role_id") == F.lit(client_role_id))
               .groupBy("full_name").agg(F.count(F.lit(1)).alias("client_count"))
               .where(F.col("client_count") >= 2))
@@ -349,7 +345,7 @@ def duplicate_pickup_addresses(spark: SparkSession, source_dir: str) -> DataFram
 
 def receive_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open orders at one pickup point sharing a receive code."""
-    cur = current_order_rows(Exports(spark, source_dir).orders)
+    cur = current_order_rows(Exports(spark, source_dir).orders, ["status", "pickup_point", "receive_code"])
     open_ = cur.where(trim_spaces("status").isin(*OPEN_STATUSES)).select(
         "order_id", parse_bigint("pickup_point").alias("pickup_point_id"),
         trim_spaces("receive_code").alias("receive_code"))
@@ -388,7 +384,7 @@ def client_name_collisions(spark: SparkSession, source_dir: str,
     the normalised lookup merges them; one row per normalised name with its
     distinct spellings (sorted) and the client users holding them.
     """
-    users = build_users(Exports(spark, source_dir).users, build_roles(spark, DEFAULT_ROLES))
+    users = users_with_role(Exports(spark, source_dir).users, build_roles(spark, DEFAULT_ROLES))
     clients = (users.where(F.col("role_id") == F.lit(client_role_id))
                .select(normalize_name("full_name").alias("normalized_name"), "full_name")
                .where(F.col("normalized_name").isNotNull()))

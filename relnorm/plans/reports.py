@@ -27,6 +27,7 @@ from relnorm.plans.shop import (
     build_roles,
     build_users,
     typed_product_columns,
+    users_with_role,
 )
 from relnorm.sources import Exports
 
@@ -39,7 +40,9 @@ TOP_PRODUCTS = 100
 def line_amounts(quantity, price, discount):
     """(gross, net) of an order line; net rounded half up to cents, NULL price gives NULL."""
     gross = quantity.cast("decimal(10,0)") * price
-    net = F.round(gross * (F.lit(100) - F.coalesce(discount, F.lit(0))) / F.lit(100), 2)
+    # A decimal discount: 100 less a large negative int would not fit an int.
+    share = F.lit(100) - F.coalesce(discount, F.lit(0)).cast("decimal(10,0)")
+    net = F.round(gross * share / F.lit(100), 2)
     return gross, net
 
 
@@ -90,14 +93,14 @@ class ShopFacts:
         """Current loaded product of every loaded article."""
         return latest_per_key(self.loaded_product_rows, ["article"], ["price", "discount"])
 
-    @cached_property
-    def current(self) -> DataFrame:
-        return current_order_rows(self.exports.orders)
+    def current(self, *fields: str) -> DataFrame:
+        """Current orders with these fields only, so nothing else is read or shuffled."""
+        return current_order_rows(self.exports.orders, fields)
 
     @cached_property
     def lines(self) -> DataFrame:
         """Priced lines of current orders (known articles, valid quantities)."""
-        pairs = (explode_pairs(self.current, "items", ["order_id"])
+        pairs = (explode_pairs(self.current("items"), "items", ["order_id"])
                  .where(F.col("quantity").isNotNull()))
         priced = pairs.join(broadcast_if_small(self.priced_articles), "article", "inner")
         gross, net = line_amounts(F.col("quantity"), F.col("price"), F.col("discount"))
@@ -155,7 +158,7 @@ def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders per order date and trimmed status (NULLs are groups too)."""
-    cur = _facts(spark, source_dir).current
+    cur = _facts(spark, source_dir).current("order_date", "status")
     return (cur.groupBy(parse_day_first_date("order_date").alias("order_date"),
                         trim_spaces("status").alias("status"))
             .agg(F.count(F.lit(1)).alias("order_count")))
@@ -165,7 +168,7 @@ def pickup_point_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders per pickup point, points without orders included."""
     ex = Exports(spark, source_dir)
     points = build_pickup_points(ex.points)
-    counts = (current_order_rows(ex.orders)
+    counts = (current_order_rows(ex.orders, ["pickup_point"])
               .groupBy(parse_bigint("pickup_point").alias("pickup_point_id"))
               .agg(F.count(F.lit(1)).alias("order_count")))
     return (points.join(counts, "pickup_point_id", "left")
@@ -179,7 +182,7 @@ def client_order_history(spark: SparkSession, source_dir: str,
     facts = _facts(spark, source_dir)
     clients = (facts.users.where(F.col("role_id") == F.lit(client_role_id))
                .select(F.col("full_name").alias("_name"), "user_id"))
-    orders = facts.current.select("order_id", trim_spaces("client_name").alias("_name"),
+    orders = facts.current("client_name", "order_date").select("order_id", trim_spaces("client_name").alias("_name"),
                                   parse_day_first_date("order_date").alias("order_date"))
     matched = orders.join(broadcast_if_small(clients), "_name", "inner")
     qty = facts.lines.groupBy("order_id").agg(F.sum("quantity").alias("q"))
@@ -193,7 +196,7 @@ def client_order_history(spark: SparkSession, source_dir: str,
 def delivery_lead_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to delivery per existing pickup point over current orders."""
     ex = Exports(spark, source_dir)
-    cur = current_order_rows(ex.orders).select(
+    cur = current_order_rows(ex.orders, ["pickup_point", "order_date", "delivery_date"]).select(
         parse_bigint("pickup_point").alias("pickup_point_id"),
         parse_day_first_date("order_date").alias("od"),
         parse_day_first_date("delivery_date").alias("dd"))
@@ -231,7 +234,7 @@ def users_per_role(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded users per role, roles without users included."""
     ex = Exports(spark, source_dir)
     roles = build_roles(spark, DEFAULT_ROLES)
-    users = build_users(ex.users, roles)
+    users = users_with_role(ex.users, roles)
     counts = users.groupBy("role_id").agg(F.count(F.lit(1)).alias("n"))
     return (roles.join(counts, "role_id", "left")
             .select("role_id", "role_name", F.coalesce("n", F.lit(0)).cast("long").alias("user_count")))
@@ -240,7 +243,7 @@ def users_per_role(spark: SparkSession, source_dir: str) -> DataFrame:
 def open_orders_vs_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Articles whose quantity on open orders exceeds the current stock (or stock unknown)."""
     facts = _facts(spark, source_dir)
-    open_ids = (facts.current.where(trim_spaces("status").isin(*OPEN_STATUSES))
+    open_ids = (facts.current("status").where(trim_spaces("status").isin(*OPEN_STATUSES))
                 .select("order_id"))
     demand = (facts.lines.join(open_ids, "order_id", "left_semi")
               .groupBy("article").agg(F.sum("quantity").cast("long").alias("open_quantity")))
@@ -254,7 +257,7 @@ def open_orders_vs_stock(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, quantity and net amount per calendar month of the order date."""
     facts = _facts(spark, source_dir)
-    months = (facts.current
+    months = (facts.current("order_date")
               .select("order_id", F.trunc(parse_day_first_date("order_date"), "month").alias("month"))
               .where(F.col("month").isNotNull()))
     totals = facts.order_totals.select("order_id", "total_quantity", "net_amount")

@@ -120,12 +120,18 @@ def build_pickup_points(point_rows: DataFrame) -> DataFrame:
         *[trim_spaces(c).alias(c) for c in ("postal_code", "city", "street", "house")])
 
 
-def build_users(user_rows: DataFrame, roles: DataFrame, fold: Fold | None = None) -> DataFrame:
-    """Users whose trimmed role names a role exactly, numbered by login."""
+def users_with_role(user_rows: DataFrame, roles: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Users whose trimmed role names a role exactly, without numbers."""
     trimmed = user_rows.select(*[trim_spaces(c).alias(c)
                                  for c in ("role", "full_name", "login", "password")])
-    matched = resolve_key(trimmed, roles, "role", "role_name", "role_id", "inner", fold)
-    keyed = assign_dense_keys(matched.select("role_id", "full_name", "login", "password"),
+    # The roles are a short literal list, so the users never move to meet them.
+    matched = resolve_key(trimmed, F.broadcast(roles), "role", "role_name", "role_id", "inner", fold)
+    return matched.select("role_id", "full_name", "login", "password")
+
+
+def build_users(user_rows: DataFrame, roles: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Users whose trimmed role names a role exactly, numbered by login."""
+    keyed = assign_dense_keys(users_with_role(user_rows, roles, fold),
                               ["login", "role_id", "full_name", "password"], "user_id")
     return keyed.select("user_id", "role_id", "full_name", "login", "password")
 
@@ -306,6 +312,10 @@ class ShopRun:
             self._loaded.add(name)
         return self.store.read(name)
 
+    def stored(self, name: str) -> DataFrame:
+        """The table as the store holds it, whichever run wrote it; loads it if there is none."""
+        return self.store.read(name) if self.store.exists(name) else self.table(name)
+
     def migrate(self) -> DataFrame:
         """Load all ten tables in dependency order; one row of counts per table.
 

@@ -1,5 +1,6 @@
 """Sinks: a versioned Parquet table store."""
 
+from relnorm.sinks.buckets import BucketedTable
 from relnorm.sinks.store import TableStore
 
-__all__ = ["TableStore"]
+__all__ = ["BucketedTable", "TableStore"]

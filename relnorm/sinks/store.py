@@ -41,8 +41,14 @@ class TableStore:
 
     @classmethod
     def for_new_run(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
-        """A store in a fresh folder under ``root`` (default: the shared folder)."""
-        base = (root or shared_dir(spark) + "/relnorm_runs").rstrip("/")
+        """The store in folder ``root``, or one in a fresh shared folder if none is given.
+
+        Jobs that get the same ``root`` again go on with its tables: they resume, extend or
+        replace them.
+        """
+        if root:
+            return cls(spark, root)
+        base = shared_dir(spark) + "/relnorm_runs"
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return cls(spark, f"{base}/run-{stamp}-{uuid.uuid4().hex[:8]}")
 
@@ -126,7 +132,7 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._current(name)[0] is not None
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """Read the current rows of a table."""
         _, parts = self._current(name)
         if not parts:
@@ -167,6 +173,21 @@ class TableStore:
         self._write_part(name, df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def read_batch(self, name: str, batch_id: int) -> DataFrame:
+        """Rows that ``write_batch`` wrote under this id."""
+        _, parts = self._current(name)
+        own = [p for p in parts if p.rsplit("/", 1)[1].startswith(f"b{batch_id:012d}")]
+        return self.spark.read.schema(self._schema_of(name, own)).parquet(*own)
+
+    def read_other_batches(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """Rows of all parts but those of one batch, so a replay sees what its first try saw."""
+        _, parts = self._current(name)
+        stem = f"b{batch_id:012d}"
+        parts = [p for p in parts if not p.rsplit("/", 1)[1].startswith(stem)]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
     def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Write a micro-batch's rows as the part named by its id, once.
 

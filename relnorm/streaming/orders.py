@@ -3,8 +3,7 @@
 Order export files land in a folder and are read as a file stream with the
 declared all-text schema. Every job checkpoints its progress (and state)
 under the run folder, so a restart resumes from the last committed
-micro-batch: sinks are either Spark's exactly-once file sink or idempotent
-``foreachBatch`` writes keyed by the micro-batch id. Checkpoints live inside
+micro-batch: sinks are idempotent ``foreachBatch`` writes keyed by the micro-batch id. Checkpoints live inside
 the store's folder, so a table and the progress of the stream feeding it
 always move together.
 """
@@ -15,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions import explode_pairs, trim_spaces, utc_date
-from relnorm.plans.current import CURRENT_ORDER_COLUMNS, merge_current_orders
+from relnorm.operators import distinct_lines
+from relnorm.plans.current import merge_current_orders, stored_current_orders
 from relnorm.plans.quality import order_reasons
 from relnorm.plans.reports import ShopFacts
 from relnorm.plans.shop import order_rows_with_id
 from relnorm.schemas import ORDER_ROWS, ORDER_FIELDS
+from relnorm.session import materialize
 from relnorm.sinks import TableStore
 from relnorm.sources import Exports
 
 # Default file name pattern of order exports in a landing folder.
 ORDER_FILES = "order_rows*.parquet"
-# Event-time lateness accepted before a day's counts are final.
-DAY_DELAY = "1 day"
 LINE_KEY = ["src_file", "line_no"]
 
 
@@ -64,17 +63,26 @@ def _checkpoint(store: TableStore, name: str) -> str:
     return f"{store.root}/_streams/{name}"
 
 
-def first_arrivals(stream: DataFrame, keep_for: str | None = None) -> DataFrame:
-    """Rows whose file line (source file, line number) has not arrived before.
+LINE_BUCKETS = 256
+SEEN_SCHEMA = "src_file string, line_no bigint, bucket int"
 
-    By default every line ever seen is remembered, which is exact but keeps
-    state for all lines. With ``keep_for`` (such as ``"30 days"``) a line is
-    remembered only that long in export time, which bounds the state; a copy
-    arriving later than that is dropped as late rather than counted again.
+
+def first_arrivals(store: TableStore, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose file line (source file, line number) has not arrived before.
+
+    Lines seen so far are kept on disk, divided by file, and only the parts with this batch's
+    files are read; memory holds none of them. Call ``remember`` once the batch is written.
     """
-    if keep_for is None:
-        return stream.dropDuplicates(LINE_KEY)
-    return stream.withWatermark("exported_at", keep_for).dropDuplicatesWithinWatermark(LINE_KEY)
+    rows = materialize(distinct_lines(batch).withColumn("bucket", F.pmod(F.xxhash64("src_file"), F.lit(LINE_BUCKETS)).cast("int")))
+    buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]  # LINE_BUCKETS at most
+    seen = store.read_other_batches(f"{name}_seen", batch_id, SEEN_SCHEMA).where(F.col("bucket").isin(buckets))
+    return rows.join(seen.drop("bucket"), LINE_KEY, "left_anti")
+
+
+def remember(store: TableStore, name: str, new_rows: DataFrame, batch_id: int) -> None:
+    """Record the lines of a micro-batch as seen."""
+    lines = new_rows.select(*LINE_KEY, "bucket")  # in order, so a reader skips the buckets it doesn't need
+    store.write_batch(f"{name}_seen", lines.repartition("bucket").sortWithinPartitions("bucket"), batch_id)
 
 
 # -- current orders ----------------------------------------------------------------
@@ -84,7 +92,7 @@ def run_current_orders(store: TableStore, stream: DataFrame) -> DataFrame:
         merge_current_orders(store, batch)
 
     _run(stream.writeStream.foreachBatch(merge), _checkpoint(store, "current_orders"))
-    return store.read("current_orders").select(*CURRENT_ORDER_COLUMNS)
+    return stored_current_orders(store)
 
 
 def stream_current_orders(spark: SparkSession, source_dir: str, store_root: str | None = None,
@@ -95,25 +103,24 @@ def stream_current_orders(spark: SparkSession, source_dir: str, store_root: str
 
 
 # -- order lines -------------------------------------------------------------------
-def order_lines_of(stream: DataFrame, known_articles: DataFrame,
-                   keep_for: str | None = None) -> DataFrame:
-    """Unpacked, valid, known order lines of first arrivals of each file line."""
-    rows = order_rows_with_id(first_arrivals(stream, keep_for)).select(
-        *LINE_KEY, F.col("order_key").alias("order_id"), "items")
+def order_lines_of(new_rows: DataFrame, known_articles: DataFrame) -> DataFrame:
+    """Unpacked, valid, known order lines of order rows."""
+    rows = order_rows_with_id(new_rows).select(*LINE_KEY, F.col("order_key").alias("order_id"), "items")
     pairs = explode_pairs(rows, "items", [*LINE_KEY, "order_id"])
     valid = pairs.where(F.col("quantity").isNotNull())
     return (valid.join(known_articles, "article", "left_semi")
             .select(*LINE_KEY, "pair_no", "order_id", "article", "quantity"))
 
 
-def run_order_lines(store: TableStore, stream: DataFrame, known_articles: DataFrame,
-                    keep_for: str | None = None) -> DataFrame:
-    """Append order lines to ``order_lines`` with the exactly-once file sink."""
-    path = store.table_path("order_lines") + "/stream"
-    writer = (order_lines_of(stream, known_articles, keep_for).writeStream.format("parquet")
-              .option("path", path).outputMode("append"))
-    _run(writer, _checkpoint(store, "order_lines"))
-    return store.spark.read.parquet(path)
+def run_order_lines(store: TableStore, stream: DataFrame, known_articles: DataFrame) -> DataFrame:
+    """Append the lines of newly arrived order rows to ``order_lines``; replays change nothing."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(store, "order_lines", batch, batch_id)
+        store.write_batch("order_lines", order_lines_of(new, known_articles), batch_id)
+        remember(store, "order_lines", new, batch_id)
+
+    _run(stream.writeStream.foreachBatch(add), _checkpoint(store, "order_lines"))
+    return store.read("order_lines")
 
 
 def stream_order_lines(spark: SparkSession, source_dir: str, store_root: str | None = None,
@@ -127,64 +134,64 @@ def stream_order_lines(spark: SparkSession, source_dir: str, store_root: str | N
 
 
 # -- daily status counts ------------------------------------------------------------
-def daily_status_counts_of(stream: DataFrame, delay: str = DAY_DELAY) -> DataFrame:
-    """Running counts per UTC export day and trimmed status, file lines counted once."""
-    rows = (stream.withWatermark("exported_at", delay)
-            .dropDuplicatesWithinWatermark(LINE_KEY))
-    return (rows.groupBy(F.window("exported_at", "1 day").alias("w"),
-                         trim_spaces("status").alias("status"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(utc_date(F.col("w.start")).alias("day"), "status", "row_count"))
-
-
-def run_daily_status_counts(store: TableStore, stream: DataFrame,
-                            delay: str = DAY_DELAY) -> DataFrame:
-    """Keep ``daily_status_counts`` current; a day's row is final once the watermark passes it.
-
-    Each micro-batch carries the new running counts of the (day, status)
-    pairs it touched; they replace the stored rows of those pairs.
+COUNTS_SCHEMA = "day date, status string, row_count bigint, latest timestamp"
+
+
+def run_daily_status_counts(store: TableStore, stream: DataFrame, delay_days: int = 1) -> DataFrame:
+    """Count newly arrived file lines per UTC export day and trimmed status; return all counts.
+
+    Each micro-batch adds its counts as one part, whatever its days, so no late row is lost. A
+    day closes once an export ``delay_days`` after its end has arrived: its counts then go to
+    ``daily_status_closed``, once. Rows that arrive for a closed day still count in the result,
+    and are listed in ``daily_status_corrections``.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = "daily_status_counts"
-        merged = batch
-        if store.exists(table):
-            old = store.read(table)
-            keys = batch.select(F.col("day").alias("_day"), F.col("status").alias("_status"))
-            on = old["day"].eqNullSafe(keys["_day"]) & old["status"].eqNullSafe(keys["_status"])
-            merged = old.join(keys, on, "left_anti").unionByName(batch)
-        store.replace(table, merged)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(store, "daily_status", batch, batch_id)
+        counts = materialize(new.groupBy(utc_date("exported_at").alias("day"), trim_spaces("status").alias("status"))
+                             .agg(F.count(F.lit(1)).alias("row_count"), F.max("exported_at").alias("latest")))
+        store.write_batch("daily_status_parts", counts, batch_id)
+        closed = store.read_other_batches("daily_status_closed", batch_id, "day date, status string, row_count bigint")
+        closed = closed.select("day").distinct()
+        store.write_batch("daily_status_corrections", counts.join(closed, "day", "left_semi").drop("latest"), batch_id)
+        total = daily_status_counts(store)
+        latest = store.read("daily_status_parts").agg(utc_date(F.max("latest")).alias("today"))
+        over = total.join(F.broadcast(latest), F.date_add("day", delay_days) < F.col("today")).drop("today")  # one row
+        store.write_batch("daily_status_closed", over.join(closed, "day", "left_anti"), batch_id)
+        remember(store, "daily_status", new, batch_id)
+
+    _run(stream.writeStream.foreachBatch(add), _checkpoint(store, "daily_status_counts"))
+    return daily_status_counts(store)
+
 
-    writer = daily_status_counts_of(stream, delay).writeStream.outputMode("update")
-    _run(writer.foreachBatch(upsert), _checkpoint(store, "daily_status_counts"))
-    return store.read("daily_status_counts")
+def daily_status_counts(store: TableStore) -> DataFrame:
+    """Counts per day and status over all micro-batches so far."""
+    return store.read("daily_status_parts").groupBy("day", "status").agg(F.sum("row_count").alias("row_count"))
 
 
 def stream_daily_status_counts(spark: SparkSession, source_dir: str,
                                store_root: str | None = None, glob: str = ORDER_FILES,
-                               delay: str = DAY_DELAY) -> DataFrame:
-    """Count arriving order rows per export day and status in daily windows."""
+                               delay_days: int = 1) -> DataFrame:
+    """Count arriving order rows per export day and status."""
     store = TableStore.for_new_run(spark, store_root)
-    return run_daily_status_counts(store, export_stream(spark, source_dir, glob), delay)
+    return run_daily_status_counts(store, export_stream(spark, source_dir, glob), delay_days)
 
 
 # -- validation --------------------------------------------------------------------
-def run_order_validation(store: TableStore, stream: DataFrame, point_rows: DataFrame,
-                         keep_for: str | None = None) -> DataFrame:
+def run_order_validation(store: TableStore, stream: DataFrame, point_rows: DataFrame) -> DataFrame:
     """Pass clean rows on to ``order_rows_staged`` and failing ones to the quarantine."""
     fields = ["src_file", "line_no", "exported_at", *ORDER_FIELDS]
-    checked = order_reasons(first_arrivals(stream, keep_for), point_rows, keep=fields,
-                            failing_only=False)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        new = first_arrivals(store, "order_validation", batch, batch_id)
+        checked = materialize(order_reasons(new, point_rows, keep=fields, failing_only=False))
         store.write_batch("order_rows_staged",
-                          batch.where(F.size("reasons") == 0).select(*fields), batch_id)
+                          checked.where(F.size("reasons") == 0).select(*fields), batch_id)
         store.write_batch("order_rows_quarantine",
-                          batch.where(F.size("reasons") > 0)
+                          checked.where(F.size("reasons") > 0)
                           .select("src_file", "line_no", "order_id", "reasons"), batch_id)
-        batch.unpersist()
+        remember(store, "order_validation", new, batch_id)
 
-    _run(checked.writeStream.foreachBatch(route), _checkpoint(store, "order_validation"))
+    _run(stream.writeStream.foreachBatch(route), _checkpoint(store, "order_validation"))
     return store.read("order_rows_quarantine")
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from relnorm.functions import utc_date
 from relnorm.plans import current, ingest
 from relnorm.plans.shop import ShopRun
-from relnorm.sinks import TableStore
+from relnorm.sinks import BucketedTable, TableStore
 from relnorm.sources import Exports
 from tests.conftest import data_dir
 
@@ -28,7 +29,7 @@ def test_stopped_order_load_resumes_to_the_same_table(spark, store_root):
     assert _rows(current.load_order_files(store, orders, files_per_batch=150)) == full
     # Merging everything again changes nothing.
     current.merge_current_orders(store, orders)
-    assert _rows(store.read("current_orders")) == full
+    assert _rows(current.stored_current_orders(store)) == full
 
 
 def test_category_keys_stay_fixed_when_extended(spark, store_root):
@@ -58,6 +59,77 @@ def test_ingest_skips_files_already_ingested(spark, store_root):
     assert store.read("ingest_rejects").where("reason = 'bad_header'").count() > 0
 
 
+def _stopped_at(monkeypatch, store, writes):
+    """Let the store fail at its write number ``writes``."""
+    real, left = store._write_part, [writes]
+
+    def write(*args, **kwargs):
+        left[0] -= 1
+        if left[0] < 0:
+            raise InterruptedError
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(store, "_write_part", write)
+
+
+def test_stopped_ingest_adds_no_row_twice(spark, store_root, monkeypatch):
+    lines = Exports(spark, data_dir("sf0.001")).lines
+    whole = TableStore(spark, store_root + "/whole")
+    ingest.ingest_lines(whole, lines)
+    for writes in range(1, 7):
+        root = f"{store_root}/stopped-{writes}"
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            store = TableStore(spark, root)
+            _stopped_at(patch, store, writes)
+            ingest.ingest_lines(store, lines)
+        again = TableStore(spark, root)
+        ingest.ingest_lines(again, lines)
+        for table in ("product_rows", "order_rows", "ingest_rejects"):
+            assert _rows(again.read(table)) == _rows(whole.read(table)), (writes, table)
+
+
+def test_files_with_swapped_columns_are_refused(spark, store_root):
+    head = "Order number;Order items;Order date;Delivery date;Pickup point;Client full name;Receive code;Order status"
+    swapped = head.replace("Order number;Order items", "Order items;Order number")
+    row = "{};A1, 2;01.02.2025;03.02.2025;1;Nobody;123;New"  # made-up orders
+    lines = [("orders_20250201_a.csv", 1, head), ("orders_20250201_a.csv", 2, row.format(900000001)),
+             ("orders_20250201_b.csv", 1, swapped), ("orders_20250201_b.csv", 2, row.format(900000002))]
+    lines = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    run = ShopRun.for_dir(spark, data_dir("sf0.001"), store_root)
+    run.table("shop_orders")
+    assert [r.order_id for r in ingest.append_order_files(run, lines).collect()] == [900000001]
+    store = TableStore(spark, store_root + "/staging")
+    ingest.ingest_lines(store, lines)
+    assert [r.order_id for r in store.read("order_rows").collect()] == ["900000001"]
+
+
+def test_jobs_go_on_with_a_store_they_get_again(spark, store_root):
+    folder = data_dir("sf0.001")
+    for job in (current.current_orders_upsert, current.resumable_order_load, current.incremental_category_keys,
+                ingest.load_new_order_files):
+        root = f"{store_root}/{job.__name__}"
+        job(spark, folder, store_root=root)
+        before = {name: _rows(TableStore(spark, root).read(name)) for name in ("category_keys", "shop_orders")
+                  if TableStore(spark, root).exists(name)}
+        job(spark, folder, store_root=root)
+        assert all(_rows(TableStore(spark, root).read(name)) == rows for name, rows in before.items())
+    merged = current.stored_current_orders(TableStore(spark, f"{store_root}/resumable_order_load"))
+    assert _rows(merged) == _rows(current.current_orders(Exports(spark, folder).orders))
+
+
+def test_merge_leaves_other_buckets_alone(spark, store_root):
+    orders = Exports(spark, data_dir("sf0.01")).orders
+    store = TableStore(spark, store_root)
+    current.merge_current_orders(store, orders)
+    table = BucketedTable(store, "current_orders", "order_id")
+    before = table.places()
+    one = orders.where("order_id rlike '^[0-9]+$'").limit(3)
+    current.merge_current_orders(store, one)
+    changed = {b for b, path in table.places().items() if before[b] != path}
+    assert 1 <= len(changed) <= 3 < len(before)
+    assert _rows(current.stored_current_orders(store)) == _rows(current.current_orders(orders))
+
+
 def test_order_files_are_appended_once(spark, store_root):
     run = ShopRun.for_dir(spark, data_dir("sf0.01"), store_root)
     base = run.table("shop_orders").count()

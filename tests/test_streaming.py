@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -104,15 +105,25 @@ def test_validation_stream_quarantines_failing_rows(spark, store_root, landing):
     assert staged.count() + got.count() == ex.orders.select("src_file", "line_no").distinct().count()
 
 
-def test_bounded_memory_of_lines_still_drops_prompt_copies(spark, store_root, landing):
-    folder, deliver = landing
+def test_copies_in_one_batch_and_late_days_are_counted_right(spark, store_root):
+    """Days arrive as 20, 10, 21, then a copy of 10 and one more row for it, with a restart before each."""
+    folder = os.path.join(store_root, "landing")
+    os.makedirs(folder)
     store = TableStore(spark, os.path.join(store_root, "s"))
-    ex = Exports(spark, data_dir("sf0.01"))
-    known = store.replace("known", ShopFacts(ex).products.select("article").distinct())
-    deliver(0, "order_rows_a.parquet")
-    deliver(0, "order_rows_a_again.parquet")
-    got = so.run_order_lines(store, so.order_stream(spark, folder), known, keep_for="400 days")
-    assert got.groupBy("src_file", "line_no", "pair_no").count().where("count > 1").count() == 0
+    schema = spark.read.parquet(os.path.join(data_dir("sf0.001"), "order_rows.parquet")).schema
+
+    def deliver(name: str, day: int, lines: range) -> None:
+        rows = [{"src_file": f"orders_{day}", "line_no": i, "exported_at": datetime(2025, 1, day, 12), "status": "New"} for i in lines]
+        frame = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows * 2], schema)
+        pq.write_table(frame.toArrow(), os.path.join(folder, name))
+
+    for number, (day, lines, total) in enumerate([(20, range(5), 5), (10, range(5), 10), (21, range(5), 15), (23, range(1), 16), (10, range(6), 17)]):
+        deliver(f"order_rows_{number}.parquet", day, lines)
+        got = so.run_daily_status_counts(TableStore(spark, store.root), _stream(spark, folder))
+        assert got.agg(F.sum("row_count")).first()[0] == total
+    closed = {r.day.day: r.row_count for r in store.read("daily_status_closed").collect()}
+    assert closed == {10: 5, 20: 5, 21: 5}
+    assert [(r.day.day, r.row_count) for r in store.read("daily_status_corrections").collect()] == [(10, 1)]
 
 
 def test_export_folder_of_part_files_streams(spark, store_root):
