@@ -147,4 +147,5 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
     good = labels.where((F.col("quality") == 1) & (fold("doc_id", FOLDS) != HELD_OUT)).select("doc_id")
-    return score_texts(documents, documents.join(good, "doc_id", "left_semi"))
+    # Always a merge join: the labels grow with the documents, so a broadcast would only do for few.
+    return score_texts(documents, documents.join(good.hint("merge"), "doc_id", "left_semi"))
