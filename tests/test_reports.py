@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from relnorm.plans import reports
@@ -33,3 +35,10 @@ def test_line_amounts_round_half_up(spark):
     gross, net = reports.line_amounts(F.col("q"), F.col("p").cast("decimal(18,2)"), F.col("d"))
     got = [(str(r.g), str(r.n)) for r in df.select(gross.alias("g"), net.alias("n")).collect()]
     assert got == [("0.05", "0.05"), ("3.75", "3.75"), ("-0.05", "-0.05")]
+
+
+def test_discounts_at_both_ends_of_int_are_priced(spark):
+    rows = spark.createDataFrame([(2, Decimal("1.50"), -2147483648), (2, Decimal("1.50"), 2147483647), (2, Decimal("1.50"), None)],
+                                 "quantity int, price decimal(18,2), discount int")
+    nets = rows.select(reports.line_amounts(rows["quantity"], rows["price"], rows["discount"])[1].alias("net")).collect()
+    assert [r.net for r in nets] == [Decimal("64424512.44"), Decimal("-64424506.41"), Decimal("3.00")]
