@@ -47,3 +47,20 @@ def test_unseen_labels(spark):
     scores, good = np.array([r.score for r in rows]), np.array([labels[r.doc_id] == 1 for r in rows])
     ranks = scores.argsort().argsort()
     assert (ranks[good].mean() - ranks[~good].mean()) / len(rows) + 0.5 > 0.9  # area under the curve
+
+
+def test_rare_words_tell_texts_apart(spark):
+    common = [f"common{i}" for i in range(3000)]
+    texts = [" ".join(common)] * 3 + ["quince medlar", "sorrel tansy"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(table, spark.createDataFrame([("quince medlar",)], "text string")).collect()}
+    assert scores[3] > scores[4] + 0.1
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    texts = [f"w{i % 7} w{i % 5} w{i % 3} w{i}" for i in range(60)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    scores = lambda: [tuple(r) for r in score_texts(table, table.where("doc_id % 4 = 0")).orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr("relnorm.llm.target_loss.BLOCK_WORDS", 20)
+    assert [x for row in scores() for x in row] == pytest.approx([x for row in whole for x in row])
