@@ -34,8 +34,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+_BREAK = r"(?:\s|\\[nr])++"  # in program text, line breaks may be written as escapes
+#: A key up to its END line; if that is missing, up to the end of its base64 lines, the last of which may be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{40,}}+={{0,2}})++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]+={{0,2}}(?![ \t]*[^\s\\\"']))?|)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),

@@ -69,3 +69,21 @@ def test_documents(spark):
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(s[1] == k for s in spans) for k in range(3))
         assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, _, b, k in spans).encode()).hexdigest()
     assert len(BASE_RULES) == 3 and sum(r.n_assign for r in rows) > 0
+
+
+def test_private_keys_are_masked_whole(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIEmadeUp+/" + "aB3/" * 13] * 25 + ["c2hvcnQ="]  # made up for the test, not a key
+    body, info = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n<private_key>\nb",
+        f"a {begin}\r\n{info}{body}\r\n{end} b": "a <private_key> b",
+        f"a\n{begin}\n{body}\nThe next line": "a\n<private_key>\nThe next line",
+        f"a\n{begin}\n{info}{body}": "a\n<private_key>",
+        f"{begin}\n{body}\n\nwell then\n{begin}\n{body}\n{end}.": "<private_key>\n\nwell then\n<private_key>.",
+        'k = "' + f"{begin}\n{body}\n".replace("\n", "\\n") + '"': 'k = "<private_key>\\n"',
+        f"The line {begin} starts a key": "The line <private_key> starts a key",
+        f"{begin}\n" + "no - end " * 50_000: "<private_key>\n" + "no - end " * 50_000,
+    }
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert [r.text for r in mask_secrets(table).orderBy("doc_id").collect()] == [*texts.values()]
