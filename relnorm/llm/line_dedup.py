@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.llm.candidates import is_marked, link_lists, marked_ids, shared_lists
+from relnorm.llm.shingle_join import shared_least, shingle_sets
 from relnorm.llm.spans import SpanHashes, mixed, text_chunks, word_spans
 from relnorm.session import materialize
 
@@ -24,8 +25,8 @@ from relnorm.session import materialize
 EDITS = 2
 #: Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 20
-#: A text keeps its repeated lines if less than this share of it would be left: it is a copy as a whole.
-LEAST_LEFT = 0.5
+#: Only a text with a larger share of lines from one earlier document is compared with it as a whole.
+COPIED = 0.5
 _INDEXED, _PROBE = 0, 1
 _LINE = np.arange(256) != 0x0A
 
@@ -191,25 +192,67 @@ def _by_text(repeats: DataFrame) -> DataFrame:
     return repeats.groupBy("doc_id", "text_code").agg(F.array_sort(F.collect_list(line)).alias("repeats"), F.sum("chars").alias("repeated_chars"))
 
 
-def _with_repeats(documents: DataFrame) -> DataFrame:
+def _with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """Documents with `_found`: their repeats and repeated_chars, or NULL where no line repeats."""
-    found = _by_text(repeated_lines(documents)).select(
+    found = _by_text(repeats).select(
         F.col("doc_id").alias("_doc"), F.col("text_code").alias("_text"), F.struct("repeats", "repeated_chars").alias("_found")
     )
     same = documents["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(documents["text"]) == found["_text"])
     return documents.join(found, same, "left").drop("_doc", "_text")
 
 
+def _text_left() -> Column:
+    """The text without the lines in `_found`."""
+    drop = F.transform("_found.repeats", lambda line: line["line_no"])
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(drop, i + 1))
+    return F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+
+
+def _near_copies(documents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """(copy_id, copy_code) of texts similar to what is left of the earlier document that most of their lines are from."""
+    other = repeats.where("first_doc_id != doc_id").groupBy("doc_id", "text_code", "first_doc_id").agg(F.sum("chars").alias("chars"))
+    main = other.groupBy("doc_id", "text_code").agg(F.max(F.struct("chars", "first_doc_id")).alias("main"))
+    coded = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
+    sizes = coded.select("doc_id", "text_code", F.length("text").alias("size")).distinct()
+    likely = main.join(sizes, ["doc_id", "text_code"]).where(F.col("main.chars") > COPIED * F.col("size"))
+    likely = materialize(likely.select(F.col("doc_id").alias("copy_id"), F.col("text_code").alias("copy_code"), F.col("main.first_doc_id").alias("source")))
+    ids = likely.select(F.explode(F.array("copy_id", "source")).alias("id"))
+    bits = documents.sparkSession.sparkContext.broadcast(marked_ids(ids.select(F.xxhash64("id").alias("id"))))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(bits.value, batch.column("mark").to_numpy())))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for pair in zip(batch.column("text").to_pylist(), batch.column("left").to_pylist()):
+                one, both = len(pair[0].encode()), "".join(pair).encode()
+                owner, codes = shingle_sets(np.frombuffer(both, np.uint8), np.array([0, one, len(both)]))
+                sizes = np.bincount(owner, minlength=2).tolist()
+                near.append(min(sizes) > 0 and sum(sizes) - len(np.unique(codes)) >= shared_least(*sizes))
+            yield batch.select(["copy_id", "copy_code"]).filter(pa.array(near, pa.bool_()))
+
+    marks = coded.select("*", F.xxhash64("doc_id").alias("mark"))
+    texts = marks.mapInArrow(marked, marks.schema)  # so that few other texts are moved for the joins
+    copies = likely.join(texts, (F.col("copy_id") == F.col("doc_id")) & (F.col("copy_code") == F.col("text_code"))).select(*likely.columns, "text")
+    sources = _with_repeats(texts.select("doc_id", "text"), repeats).select(F.col("doc_id").alias("source"), _text_left().alias("left"))
+    pairs = copies.join(sources.where("left IS NOT NULL"), "source").select("copy_id", "copy_code", "text", "left")
+    return pairs.mapInArrow(compare, likely.select("copy_id", "copy_code").schema).distinct()
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Remove lines that repeat an earlier one from the texts; all rows and other columns stay.
 
-    A text of which less than `LEAST_LEFT` would be left is a copy as a whole and stays as it is.
+    A text that is a near copy of one earlier document stays as it is, so that it can be told as
+    such. This needs ids: copies of documents without one, or without one themselves, lose the lines.
     """
-    drop = F.transform("_found.repeats", lambda line: line["line_no"])
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(drop, i + 1))
-    partly = F.col("_found.repeated_chars") <= (1 - LEAST_LEFT) * F.length("text")
-    text = F.when(partly, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return _with_repeats(documents).withColumn("text", text).select(*documents.columns)
+    repeats = materialize(repeated_lines(documents))
+    copies = _near_copies(documents, repeats)
+    rows = _with_repeats(documents, repeats)
+    rows = rows.join(copies, (rows["doc_id"] == copies["copy_id"]) & (F.xxhash64(rows["text"]) == copies["copy_code"]), "left")
+    text = F.when(F.col("copy_id").isNull(), _text_left()).otherwise(F.col("text"))
+    return rows.select(*(text.alias(c) if c == "text" else rows[c] for c in documents.columns))
 
 
 def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -218,7 +261,7 @@ def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     repeats is an array of (line_no, first_doc_id, first_line_no); documents without any have an empty one.
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return _with_repeats(documents).select(
+    return _with_repeats(documents, repeated_lines(documents)).select(
         "doc_id",
         F.coalesce(F.size("_found.repeats"), F.lit(0)).alias("n_repeated"),
         F.coalesce("_found.repeated_chars", F.lit(0)).alias("repeated_chars"),

@@ -81,6 +81,15 @@ def test_removal_keeps_rows_and_whole_copies(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_made_of_lines_from_several_documents_lose_them(spark):
+    lines = ["The baker opened the shop before the sun was up again.", "Nobody had seen the old ferry since the storm last year.",
+             "All trains to the coast were late because of the snow.", "A letter from the lighthouse took three weeks to arrive."]
+    rows = [(1, f"{lines[0]}\n{lines[1]}"), (2, f"{lines[2]}\n{lines[3]}"), (3, f"{lines[0]}\n{lines[2]}\nOwn words"),
+            (4, f"{lines[0]}\nMine"), (5, f"{lines[2]}\n{lines[3]}"), (6, "\n".join(["Over and over and over again."] * 3))]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {3: "Own words", 4: "Mine", 6: "Over and over and over again."}
+
+
 def test_documents(spark):
     folder = data_dir("sf0.001")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
