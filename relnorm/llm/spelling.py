@@ -29,11 +29,11 @@ LEAST_TIMES = 2
 #: How many times as frequent as a word its form must be.
 FORM_RATIO = 10
 #: Different words that a task counts before it passes their counts on.
-COUNTED = 500_000
+COUNTED = 200_000
 #: Words of one FM-index; its rank table takes about 2 KB a word.
-INDEXED = 40_000
+INDEXED = 10_000
 #: Words searched for at once.
-SEARCHED = 20_000
+SEARCHED = 5_000
 
 # A-Z become a-z; all other bytes of Latin-1 but a-z and U+00C0 to U+00FF become spaces.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
@@ -55,9 +55,8 @@ def count_words(documents: DataFrame, least_chars: int = LEAST_CHARS, least_time
             return pa.RecordBatch.from_pydict({"word": words, "n": pa.array(counts.values(), pa.int64())})
 
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                if text:
-                    counts.update(runs(text.encode("latin-1", "replace").translate(_LETTERS)))
+            for text in batch.column("text"):  # one at a time: they can be long
+                counts.update(runs((text.as_py() or "").encode("latin-1", "replace").translate(_LETTERS)))
                 if len(counts) > COUNTED:
                     yield counted()
                     counts.clear()
