@@ -1,5 +1,6 @@
 """DataFrame operators shared by the shop plans."""
 
+from relnorm.operators.as_of import join_as_of
 from relnorm.operators.changes import change_points
 from relnorm.operators.dimensions import (
     extract_dimension,
@@ -12,6 +13,6 @@ from relnorm.operators.latest import distinct_lines, latest_per_key
 from relnorm.operators.sizing import broadcast_if_small
 
 __all__ = [
-    "assign_dense_keys", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "keep_known",
-    "latest_per_key", "resolve_key",
+    "assign_dense_keys", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "join_as_of",
+    "keep_known", "latest_per_key", "resolve_key",
 ]

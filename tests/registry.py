@@ -16,13 +16,15 @@ from relnorm.plans import (
     quality_sql,
     reports,
     reports_sql,
+    sales,
+    sales_sql,
     shop,
     shop_sql,
 )
 
 _MODULES = [(shop, shop_sql), (current, current_sql), (reports, reports_sql),
             (quality, quality_sql), (ingest, ingest_sql), (history, history_sql),
-            (approx, approx_sql)]
+            (approx, approx_sql), (sales, sales_sql)]
 
 STREAMS = {
     "stream_current_orders": (streaming.stream_current_orders,
