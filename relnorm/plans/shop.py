@@ -3,13 +3,15 @@
 Each ``build_*`` function is a pure DataFrame transformation; ``ShopRun``
 writes every table once per run into a :class:`TableStore` and hands later
 loads the written tables, so dimensions are loaded before the tables that
-look them up and joins see real file sizes. ``migrate`` runs all ten loads
-in dependency order and reports row counts.
+look them up and joins see real file sizes. ``migrate`` runs all ten loads,
+each as soon as what it needs is there, and reports row counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,7 +273,8 @@ class ShopRun:
         self.store = store
         self.roles = tuple(roles)
         self.client_role_id = client_role_id
-        self._loaded: set[str] = set()
+        self._loads: dict[str, Future] = {}
+        self._lock, self._dims_lock = Lock(), Lock()
 
     @classmethod
     def for_dir(cls, spark: SparkSession, source_dir: str, store_root: str | None = None,
@@ -285,8 +288,9 @@ class ShopRun:
         if name == "order_statuses":
             return build_order_statuses(ex.orders, fold)
         if name in PRODUCT_DIMENSIONS:
-            if self._product_dims is None:
-                self._product_dims = build_product_dimensions(ex.products, fold)
+            with self._dims_lock:
+                if self._product_dims is None:
+                    self._product_dims = build_product_dimensions(ex.products, fold)
             return self._product_dims[name]
         if name == "pickup_points":
             return build_pickup_points(ex.points)
@@ -305,11 +309,21 @@ class ShopRun:
         raise KeyError(name)
 
     def table(self, name: str) -> DataFrame:
-        """The table as written in this run, loading it (and what it needs) first."""
-        if name not in self._loaded:
-            df = self._build(name).select(*TARGET_SCHEMAS[name].fieldNames())
-            self.store.replace(name, df)
-            self._loaded.add(name)
+        """The table as written in this run, loading it (and what it needs) first.
+
+        May be called by several threads: the first one loads the table, the others wait for it.
+        """
+        with self._lock:
+            first = name not in self._loads
+            load = self._loads.setdefault(name, Future())
+        if first:
+            try:
+                self.store.replace(name, self._build(name).select(*TARGET_SCHEMAS[name].fieldNames()))
+            except BaseException as error:
+                load.set_exception(error)
+                raise
+            load.set_result(None)
+        load.result()
         return self.store.read(name)
 
     def stored(self, name: str) -> DataFrame:
@@ -317,12 +331,14 @@ class ShopRun:
         return self.store.read(name) if self.store.exists(name) else self.table(name)
 
     def migrate(self) -> DataFrame:
-        """Load all ten tables in dependency order; one row of counts per table.
+        """Load all ten tables; one row of counts per table.
 
-        Counts are the rows each write reported, observed during the write.
+        Each load starts as soon as the tables it looks up are there, so Spark runs those that
+        don't need each other side by side. Counts are the rows each write reported, observed
+        during the write.
         """
-        for name in TABLE_ORDER:
-            self.table(name)
+        with ThreadPoolExecutor(len(TABLE_ORDER)) as loads:
+            list(loads.map(self.table, TABLE_ORDER))
         rows = [(name, self.store.row_counts[name]) for name in TABLE_ORDER]
         return self.exports.spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -1,6 +1,7 @@
-"""Sinks: a versioned Parquet table store."""
+"""Sinks: a versioned Parquet table store, tables merged by bucket, and tables that change together."""
 
 from relnorm.sinks.buckets import BucketedTable
+from relnorm.sinks.snapshots import Snapshot, read_snapshot
 from relnorm.sinks.store import TableStore
 
-__all__ = ["BucketedTable", "TableStore"]
+__all__ = ["BucketedTable", "Snapshot", "TableStore", "read_snapshot"]

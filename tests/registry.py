@@ -12,6 +12,10 @@ from relnorm.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    losses,
+    losses_sql,
+    publish,
+    publish_sql,
     quality,
     quality_sql,
     reports,
@@ -24,7 +28,8 @@ from relnorm.plans import (
 
 _MODULES = [(shop, shop_sql), (current, current_sql), (reports, reports_sql),
             (quality, quality_sql), (ingest, ingest_sql), (history, history_sql),
-            (approx, approx_sql), (sales, sales_sql)]
+            (approx, approx_sql), (sales, sales_sql),
+            (losses, losses_sql), (publish, publish_sql)]
 
 STREAMS = {
     "stream_current_orders": (streaming.stream_current_orders,
