@@ -27,7 +27,7 @@ from relnorm.operators import assign_dense_keys, broadcast_if_small, distinct_li
 from relnorm.plans.shop import order_rows_with_id
 from relnorm.schemas import ORDER_FIELDS
 from relnorm.session import materialize
-from relnorm.sinks import BucketedTable, TableStore
+from relnorm.sinks import BucketedTable, LatestTable, TableStore
 from relnorm.sources import Exports
 
 
@@ -73,32 +73,22 @@ def current_users(user_rows: DataFrame) -> DataFrame:
 
 
 # -- merging into stored current tables ------------------------------------------
-def merge_latest(store: TableStore, table: str, batch_current: DataFrame,
-                 keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Merge already-reduced batch rows into ``table``: insert new keys, replace older."""
-    merged = batch_current
-    if store.exists(table):
-        merged = store.read(table).select(*batch_current.columns).unionByName(batch_current)
-        merged = latest_per_key(merged, keys, list(values)).select(*batch_current.columns)
-    return store.replace(table, merged)
+CURRENT_ORDER_SCHEMA = "order_id bigint, src_file string, line_no bigint, exported_at timestamp, status string"
 
 
-CURRENT_ORDER_SCHEMA = "order_id bigint, src_file string, line_no bigint, exported_at timestamp, status string"
+def _orders_table(store: TableStore) -> LatestTable:
+    return LatestTable(store, "current_orders", ["order_id"], ["status"],
+                       "order_id bigint, exported_at timestamp, src_file string, line_no bigint, status string")
 
 
 def stored_current_orders(store: TableStore) -> DataFrame:
     """The current-orders table as merged so far."""
-    return BucketedTable(store, "current_orders", "order_id").read(CURRENT_ORDER_SCHEMA)
+    return _orders_table(store).read().select(*CURRENT_ORDER_COLUMNS)
 
 
 def merge_current_orders(store: TableStore, order_rows: DataFrame) -> DataFrame:
-    """Merge order export rows into the stored current-orders table.
-
-    The table is divided by order number; only the parts that hold orders of these rows are
-    rewritten, however large the table has become.
-    """
-    table = BucketedTable(store, "current_orders", "order_id")
-    table.merge(current_orders(order_rows), lambda rows: latest_per_key(rows, ["order_id"], ["status"]))
+    """Merge order export rows into the stored current-orders table, writing about as much as they hold."""
+    _orders_table(store).merge(current_orders(order_rows))
     return stored_current_orders(store)
 
 
@@ -106,14 +96,16 @@ def current_orders_by_bucket_merge(spark: SparkSession, source_dir: str, store_r
                                    batches: int = 4) -> DataFrame:
     """Merge order exports, batch by batch, into current orders divided by order number.
 
-    Files are dealt into ``batches`` by their names. Returns the table with each row's bucket.
+    Only the buckets that hold orders of a batch are rewritten, so the files of others can be
+    cached or copied elsewhere. Files are dealt into ``batches`` by their names. Returns the table
+    with each row's bucket.
     """
-    store = TableStore.for_new_run(spark, store_root)
+    table = BucketedTable(TableStore.for_new_run(spark, store_root), "current_orders_by_bucket", "order_id")
     orders = Exports(spark, source_dir).orders
     for batch in range(batches):
-        merge_current_orders(store, orders.where(F.pmod(F.hash("src_file"), F.lit(batches)) == batch))
-    table = BucketedTable(store, "current_orders", "order_id")
-    return stored_current_orders(store).select(table.bucket().alias("bucket"), *CURRENT_ORDER_COLUMNS)
+        rows = orders.where(F.pmod(F.hash("src_file"), F.lit(batches)) == batch)
+        table.merge(current_orders(rows), lambda merged: latest_per_key(merged, ["order_id"], ["status"]))
+    return table.read(CURRENT_ORDER_SCHEMA).select(table.bucket().alias("bucket"), *CURRENT_ORDER_COLUMNS)
 
 
 def current_orders_upsert(spark: SparkSession, source_dir: str,
@@ -127,18 +119,18 @@ def current_products_upsert(spark: SparkSession, source_dir: str,
                             store_root: str | None = None) -> DataFrame:
     """Merge the product exports into a current-products table keyed by article."""
     store = TableStore.for_new_run(spark, store_root)
-    cur = current_products(Exports(spark, source_dir).products)
-    merged = merge_latest(store, "current_products", cur, ["article"], ["price", "stock"])
-    return merged.select("article", "exported_at", "price", "stock")
+    table = LatestTable(store, "current_products", ["article"], ["price", "stock"])
+    table.merge(current_products(Exports(spark, source_dir).products))
+    return table.read().select("article", "exported_at", "price", "stock")
 
 
 def current_users_upsert(spark: SparkSession, source_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Merge the user exports into a current-users table keyed by login."""
     store = TableStore.for_new_run(spark, store_root)
-    cur = current_users(Exports(spark, source_dir).users)
-    merged = merge_latest(store, "current_users", cur, ["login"], ["role", "full_name"])
-    return merged.select("login", "exported_at", "role", "full_name")
+    table = LatestTable(store, "current_users", ["login"], ["role", "full_name"])
+    table.merge(current_users(Exports(spark, source_dir).users))
+    return table.read().select("login", "exported_at", "role", "full_name")
 
 
 # -- resumable file-by-file load -------------------------------------------------

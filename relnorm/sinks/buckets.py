@@ -18,17 +18,21 @@ from relnorm.sinks.store import TableStore
 
 
 class BucketedTable:
-    """Table ``name`` of a store, with rows dealt into buckets by the hash of ``key``."""
+    """Table ``name`` of a store, with rows dealt into buckets by the whole number in ``key``.
 
-    def __init__(self, store: TableStore, name: str, key: str, buckets: int = 64):
-        self.store, self.name, self.key = store, name, key
+    Each ``run`` consecutive numbers share a bucket. Numbers are given in order, so a batch of new
+    records touches few buckets.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: str, buckets: int = 64, run: int = 1000):
+        self.store, self.name, self.key, self.run = store, name, key, run
         self._list = f"{name}_buckets"
         placed = store.read(self._list).first() if store.exists(self._list) else None
         #: The number of buckets is fixed when the table is made.
         self.buckets = placed.buckets if placed else buckets
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.expr(f"`{self.key}` div {self.run}"), F.lit(self.buckets)).cast("int")
 
     def places(self) -> dict[int, str]:
         """Folder of each bucket that has rows."""
@@ -54,8 +58,8 @@ class BucketedTable:
         stored = self._read([places[b] for b in sorted(touched & places.keys())], schema)
         folder = f"{self.store.table_path(self.name)}/m-{uuid.uuid4().hex}"
         merged = combine(stored.unionByName(rows)).select(*rows.columns)
-        # All rows of a bucket meet in one task, so it is written as one file.
-        merged.withColumn("bucket", self.bucket()).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        # Small buckets are written by one task each; Spark deals the rows of a large one to several.
+        merged.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
         places |= {b: f"{folder}/bucket={b}" for b in touched}
         listed = [(b, path, self.buckets) for b, path in sorted(places.items())]
         self.store.replace(self._list, self.store.spark.createDataFrame(listed, "bucket int, folder string, buckets int"))

@@ -132,6 +132,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._current(name)[0] is not None
 
+    def part_sizes(self, name: str) -> list[int]:
+        """Bytes of each committed part of a table, in the order they were added."""
+        sizes = []
+        for part in self._current(name)[1]:
+            fs, path = self._fs(part)
+            sizes.append(int(fs.getContentSummary(path).getLength()))
+        return sizes
+
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """Read the current rows of a table."""
         _, parts = self._current(name)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from relnorm.functions import utc_date
+from relnorm.operators import latest_per_key
 from relnorm.plans import current, ingest
 from relnorm.plans.shop import ShopRun
-from relnorm.sinks import BucketedTable, TableStore
+from relnorm.sinks import BucketedTable, LatestTable, TableStore
 from relnorm.sources import Exports
 from tests.conftest import data_dir
 
@@ -119,15 +122,29 @@ def test_jobs_go_on_with_a_store_they_get_again(spark, store_root):
 
 def test_merge_leaves_other_buckets_alone(spark, store_root):
     orders = Exports(spark, data_dir("sf0.01")).orders
-    store = TableStore(spark, store_root)
-    current.merge_current_orders(store, orders)
-    table = BucketedTable(store, "current_orders", "order_id")
+    table = BucketedTable(TableStore(spark, store_root), "orders", "order_id")
+    latest = lambda rows: latest_per_key(rows, ["order_id"], ["status"])
+    table.merge(current.current_orders(orders), latest)
     before = table.places()
-    one = orders.where("order_id rlike '^[0-9]+$'").limit(3)
-    current.merge_current_orders(store, one)
+    table.merge(current.current_orders(orders.where("order_id rlike '^[0-9]+$'").limit(3)), latest)
     changed = {b for b, path in table.places().items() if before[b] != path}
     assert 1 <= len(changed) <= 3 < len(before)
-    assert _rows(current.stored_current_orders(store)) == _rows(current.current_orders(orders))
+    assert _rows(table.read(current.CURRENT_ORDER_SCHEMA)) == _rows(current.current_orders(orders))
+
+
+def test_a_merge_writes_its_own_rows_until_the_table_doubles(spark, store_root):
+    """Made-up exports of orders: each batch holds new orders and later or earlier rows of old ones."""
+    store = TableStore(spark, store_root)
+    table = LatestTable(store, "t", ["id"], ["status"])
+    held, parts = {}, []
+    for day in range(12):
+        batch = [(i, f"f{day % 5}", i, datetime(2024, 1, 1 + day % 5), f"s{day}") for i in range(day * 100, day * 100 + 3000 // (day + 1))]
+        for row in batch:
+            held[row[0]] = max(held.get(row[0], (datetime.min,)), (row[3], row[1], row[2], row[4]))
+        table.merge(spark.createDataFrame(batch, "id long, src_file string, line_no long, exported_at timestamp, status string").coalesce(1))
+        parts.append(len(store.part_sizes("t")))
+        assert {r.id: (r.exported_at, r.src_file, r.line_no, r.status) for r in table.read().collect()} == held
+    assert parts[0] == 1 and max(parts) > 2 and any(after < before for before, after in zip(parts, parts[1:]))
 
 
 def test_order_files_are_appended_once(spark, store_root):
