@@ -8,11 +8,11 @@ from relnorm.operators.dimensions import (
     keep_known,
     resolve_key,
 )
-from relnorm.operators.keys import assign_dense_keys
+from relnorm.operators.keys import assign_dense_keys, assign_dense_keys_apart
 from relnorm.operators.latest import distinct_lines, latest_per_key
 from relnorm.operators.sizing import broadcast_if_small
 
 __all__ = [
-    "assign_dense_keys", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "join_as_of",
+    "assign_dense_keys", "assign_dense_keys_apart", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "join_as_of",
     "keep_known", "latest_per_key", "resolve_key",
 ]

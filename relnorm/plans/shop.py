@@ -25,7 +25,7 @@ from relnorm.functions import (
     trim_spaces,
 )
 from relnorm.operators import (
-    assign_dense_keys,
+    assign_dense_keys_apart,
     extract_dimension,
     extract_dimensions,
     keep_known,
@@ -132,9 +132,9 @@ def users_with_role(user_rows: DataFrame, roles: DataFrame, fold: Fold | None =
 
 
 def build_users(user_rows: DataFrame, roles: DataFrame, fold: Fold | None = None) -> DataFrame:
-    """Users whose trimmed role names a role exactly, numbered by login."""
-    keyed = assign_dense_keys(users_with_role(user_rows, roles, fold),
-                              ["login", "role_id", "full_name", "password"], "user_id")
+    """Users whose trimmed role names a role exactly, numbered by login; no password is checkpointed."""
+    keyed = assign_dense_keys_apart(users_with_role(user_rows, roles, fold),
+                                    ["login", "role_id", "full_name"], "password", "user_id")
     return keyed.select("user_id", "role_id", "full_name", "login", "password")
 
 

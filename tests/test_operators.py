@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from relnorm.operators import (
     assign_dense_keys,
+    assign_dense_keys_apart,
     change_points,
     distinct_lines,
     extract_dimension,
@@ -37,6 +38,15 @@ def test_dense_keys_match_a_sort_on_both_paths(spark):
             assert [(r.name, r.n, r.s) for r in got] == want
 
 
+def test_keys_ranked_apart_are_the_same(spark):
+    rows = [(*row, f"note {i % 7}") for i, row in enumerate(_rows(300))]
+    df = spark.createDataFrame(rows, "name string, n int, s string, note string")
+    numbered = lambda keyed: sorted((r.id, r.name or "", r.n, r.note) for r in keyed.collect())
+    want = numbered(assign_dense_keys(df, ["name", "n", "note"], "id"))
+    for kw in ({}, {"single_task_rows": 0, "rows_per_partition": 17}):
+        assert numbered(assign_dense_keys_apart(df.repartition(3), ["name", "n"], "note", "id", **kw)) == want
+
+
 def test_dense_keys_start_offset(spark):
     df = spark.createDataFrame([("x",), ("y",)], "k string")
     got = sorted((r.k, r.id) for r in assign_dense_keys(df, ["k"], "id", start=10).collect())
