@@ -11,8 +11,9 @@ from relnorm.operators.dimensions import (
 from relnorm.operators.keys import assign_dense_keys, assign_dense_keys_apart
 from relnorm.operators.latest import distinct_lines, latest_per_key
 from relnorm.operators.sizing import broadcast_if_small
+from relnorm.operators.skew import frequent_values, join_spread
 
 __all__ = [
-    "assign_dense_keys", "assign_dense_keys_apart", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "join_as_of",
+    "assign_dense_keys", "assign_dense_keys_apart", "broadcast_if_small", "change_points", "distinct_lines", "extract_dimension", "extract_dimensions", "frequent_values", "join_as_of", "join_spread",
     "keep_known", "latest_per_key", "resolve_key",
 ]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from relnorm.functions.text import trim_spaces
 from relnorm.operators.keys import assign_dense_keys
+from relnorm.operators.skew import join_spread
 
 
 Fold = Callable[[Column], Column]
@@ -68,23 +69,25 @@ def resolve_key(
     id_col: str,
     how: str = "inner",
     fold: Fold | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` by matching trimmed ``text`` to ``dim.name_col`` exactly.
 
     ``inner`` drops NULL and unknown texts; ``left`` keeps them with a NULL
     id, spread over the tasks of the join. Several matches give several rows. Join strategy is the planner's:
     a dimension read from a written table is broadcast when its measured
-    size is under the broadcast threshold.
+    size is under the broadcast threshold. With ``spread``, texts that many
+    rows carry are dealt to several tasks, whatever the strategy.
     """
     key = f"_lookup_{name_col}"
     fold = fold or (lambda c: c)
     value = fold(trim_spaces(text))
     if how == "left":
         # U+0000 starts no name, so this matches nothing, as NULL wouldn't, and isn't one hot key.
-        value = F.coalesce(value, F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string")))
+        value = F.coalesce(value, F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
     left = df.withColumn(key, value)
     right = dim.select(fold(F.col(name_col)).alias(key), F.col(id_col))
-    return left.join(right, on=key, how=how).drop(key)
+    return (join_spread(left, right, key, how) if spread else left.join(right, on=key, how=how)).drop(key)
 
 
 def keep_known(df: DataFrame, ref: DataFrame, col: str, ref_col: str | None = None,

@@ -206,7 +206,7 @@ def build_shop_orders(order_rows: DataFrame, users: DataFrame, statuses: DataFra
     rows = order_rows_with_id(order_rows)
     rows = resolve_key(rows, statuses, "status", "status_name", "status_id", "inner", fold)
     clients = users.where(F.col("role_id") == F.lit(client_role_id)).select("full_name", "user_id")
-    rows = resolve_key(rows, clients, "client_name", "full_name", "user_id", "left", fold)
+    rows = resolve_key(rows, clients, "client_name", "full_name", "user_id", "left", fold, spread=True)
     cols = [
         F.col("order_key").alias("order_id"),
         parse_day_first_date("order_date").alias("order_date"),

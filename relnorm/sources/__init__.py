@@ -2,6 +2,7 @@
 
 from relnorm.sources.delimited import (
     header_columns,
+    join_quoted_lines,
     read_delimited,
     read_text_lines,
     split_delimited,
@@ -10,6 +11,6 @@ from relnorm.sources.delimited import (
 from relnorm.sources.exports import Exports, read_export
 
 __all__ = [
-    "Exports", "header_columns", "read_delimited", "read_export", "read_text_lines",
-    "split_delimited", "split_lines",
+    "Exports", "header_columns", "join_quoted_lines", "read_delimited", "read_export",
+    "read_text_lines", "split_delimited", "split_lines",
 ]

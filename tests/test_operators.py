@@ -13,6 +13,8 @@ from relnorm.operators import (
     change_points,
     distinct_lines,
     extract_dimension,
+    frequent_values,
+    join_spread,
     keep_known,
     latest_per_key,
     resolve_key,
@@ -130,3 +132,23 @@ def test_several_dimensions_from_one_scan_equal_single_ones(spark):
         assert sorted(map(tuple, many[word].collect())) == sorted(map(tuple, one.collect()))
     folded = extract_dimensions(df, {"m": ("m", "id", "name")}, fold=F.lower)["m"]
     assert sorted(map(tuple, folded.collect())) == [(1, "X"), (2, "y")]
+
+
+def test_join_with_frequent_keys_equals_a_plain_join(spark):
+    """Half of the rows have one name; without adaptive help no task holds all of them."""
+    names = ["hot"] * 500 + ["warm"] * 40 + [f"n{i % 300}" for i in range(460)] + [None] * 20
+    left = spark.createDataFrame(list(enumerate(names)), "id long, name string").repartition(4)
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("n1", 3), ("unused", 4), (None, 5)], "name string, user_id long")
+    assert {r.name for r in frequent_values(left, "name", 0.03).collect()} == {"hot", "warm"}
+    held = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for how in ("inner", "left"):
+            joined = join_spread(left, right, "name", how)
+            assert sorted(joined.collect(), key=repr) == sorted(left.join(right, "name", how).collect(), key=repr)
+        tasks = joined.where("name = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 6 and max(r["count"] for r in tasks) < 500
+    finally:
+        for key, value in held.items():
+            spark.conf.set(key, value)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from relnorm.sources import read_delimited, read_text_lines
+from relnorm.plans.ingest import read_points_file
+from relnorm.sources import join_quoted_lines, read_delimited, read_text_lines
 
 
 def test_csv_with_bom_crlf_and_doubled_quotes(spark, store_root):
@@ -76,3 +77,22 @@ def test_text_lines_of_many_small_files_in_one_partition(spark, store_root):
         by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
     assert {n: [line for _, line in sorted(v)] for n, v in by_file.items()} == expected
     assert all(sorted(n for n, _ in v) == list(range(1, len(v) + 1)) for v in by_file.values())
+
+
+def test_quoted_line_breaks_across_splits(spark, tmp_path):
+    """Made-up points whose fields hold line breaks, read in splits of a few bytes."""
+    points = [("000001", " A", 'say "hi"\r\nthen\n\ngo', "1"), (None, None, None, None), ("2", "x,y", "\n", " "), ("3", "ä" * 50, "b", "c")] * 9
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\r\n') else v
+    text = "\ufeffPostal code, City, Street, House\r\n\r\n" + "".join(",".join(map(quoted, p)) + "\r\n" for p in points)
+    path = tmp_path / "points.csv"
+    path.write_bytes(text.encode())
+    held = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+        lines = read_text_lines(spark, str(path))
+        assert lines.rdd.getNumPartitions() > 5
+        assert join_quoted_lines(lines, stretch_lines=3).count() == len(points) + 1
+        got = sorted(map(tuple, read_points_file(spark, str(path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", held)
+    assert got == [(i, *(v and v.strip(" ") for v in p)) for i, p in enumerate(points, 1)]
