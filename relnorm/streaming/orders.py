@@ -10,7 +10,7 @@ always move together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relnorm.functions import explode_pairs, trim_spaces, utc_date
@@ -64,25 +64,39 @@ def _checkpoint(store: TableStore, name: str) -> str:
 
 
 LINE_BUCKETS = 256
-SEEN_SCHEMA = "src_file string, line_no bigint, bucket int"
+# Lines of a file whose arrival is recorded together, so that a long file isn't one task's.
+BLOCK_LINES = 100_000
+SEEN_SCHEMA = "src_file string, block long, first_line long, last_line long, bucket int"
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Different file lines as ranges without gaps: src_file, block, first_line, last_line and bucket."""
+    block = ["src_file", "block", "bucket"]
+    placed = lines.select("src_file", "bucket", "line_no", F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
+    # Within a range, line numbers grow as fast as places do.
+    shift = F.col("line_no") - F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    ranges = placed.withColumn("_shift", shift).groupBy(*block, "_shift").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    return ranges.select("src_file", "block", "first_line", "last_line", "bucket")
 
 
 def first_arrivals(store: TableStore, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Rows of a micro-batch whose file line (source file, line number) has not arrived before.
 
-    Lines seen so far are kept on disk, divided by file, and only the parts with this batch's
-    files are read; memory holds none of them. Call ``remember`` once the batch is written.
+    Lines seen so far are kept on disk as ranges, so a file that arrived whole is a row or a few,
+    and only the parts with this batch's files are read. Call ``remember`` once the batch is written.
     """
     rows = materialize(distinct_lines(batch).withColumn("bucket", F.pmod(F.xxhash64("src_file"), F.lit(LINE_BUCKETS)).cast("int")))
     buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]  # LINE_BUCKETS at most
     seen = store.read_other_batches(f"{name}_seen", batch_id, SEEN_SCHEMA).where(F.col("bucket").isin(buckets))
-    return rows.join(seen.drop("bucket"), LINE_KEY, "left_anti")
+    within = ((rows["src_file"] == seen["src_file"]) & (F.floor(rows["line_no"] / BLOCK_LINES) == seen["block"])
+              & rows["line_no"].between(seen["first_line"], seen["last_line"]))
+    return rows.join(seen, within, "left_anti")
 
 
 def remember(store: TableStore, name: str, new_rows: DataFrame, batch_id: int) -> None:
     """Record the lines of a micro-batch as seen."""
-    lines = new_rows.select(*LINE_KEY, "bucket")  # in order, so a reader skips the buckets it doesn't need
-    store.write_batch(f"{name}_seen", lines.repartition("bucket").sortWithinPartitions("bucket"), batch_id)
+    ranges = line_ranges(new_rows)  # in order, so a reader skips the buckets it doesn't need
+    store.write_batch(f"{name}_seen", ranges.repartition("bucket").sortWithinPartitions("bucket"), batch_id)
 
 
 # -- current orders ----------------------------------------------------------------

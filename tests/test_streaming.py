@@ -133,3 +133,20 @@ def test_export_folder_of_part_files_streams(spark, store_root):
     rows = so.export_stream(spark, folder)
     got = so.run_current_orders(TableStore(spark, os.path.join(store_root, "s")), rows)
     assert _rows(got) == _rows(current.current_orders(orders))
+
+
+def test_seen_lines_are_kept_as_ranges(spark, store_root, monkeypatch):
+    """Made-up file lines in several batches: late, repeated and overlapping ones."""
+    monkeypatch.setattr(so, "BLOCK_LINES", 10)
+    store, seen = TableStore(spark, store_root), set()
+    batches = [[("a", i) for i in range(1, 31)], [("a", 5), ("a", 31), ("b", 7), ("b", 9), ("b", 9)], [("b", 8), ("a", 40), ("b", 7)], []]
+    for number, lines in enumerate(batches):
+        batch = spark.createDataFrame([(*line, "x") for line in lines], "src_file string, line_no long, status string")
+        for _ in range(2):  # a batch that is tried again finds the same
+            new = so.first_arrivals(store, "t", batch, number)
+            assert {(r.src_file, r.line_no) for r in new.collect()} == set(lines) - seen
+            so.remember(store, "t", new, number)
+        seen |= set(lines)
+    ranges = {(r.src_file, r.first_line, r.last_line) for r in store.read("t_seen").collect()}
+    assert {("a", 1, 9), ("a", 10, 19), ("a", 20, 29), ("b", 7, 7), ("b", 9, 9), ("b", 8, 8)} <= ranges
+    assert len(ranges) == 9
