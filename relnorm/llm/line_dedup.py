@@ -1,15 +1,17 @@
 """Near-duplicate lines by a segment-partition edit join, and their removal from texts.
 
-Two lines are alike if at most two characters have to be inserted, deleted or replaced to turn
-one into the other. A line is cut into one segment more than that, so one segment at least
-survives unchanged in a line that is alike. An index holds the segments by line length; each line
-looks up the few substrings that can match a segment of a line of its own length or slightly
-shorter. Candidates are verified by a bit-parallel edit distance over a band around the diagonal.
+Two lines are alike if at most one word has to be inserted, deleted or replaced to turn one into
+the other, however long the word is. A line is cut into one segment more than that, so one half at
+least survives unchanged in a line that is alike. The changed half is cut in the same way again,
+so that three quarters survive in all: copies of one long line with several changed words each
+share many halves, but hardly ever three quarters. An index holds these by the line's number of
+words; each line looks up what can match a line of its own length or one word less. Candidates are
+verified by a bit-parallel edit distance over a band around the diagonal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,15 @@ from pyspark.sql import functions as F
 
 from relnorm.llm.candidates import is_marked, link_lists, marked_ids, shared_lists
 from relnorm.llm.shingle_join import shared_least, shingle_sets
-from relnorm.llm.spans import SpanHashes, mixed, text_chunks, word_spans
+from relnorm.llm.spans import SpanHashes, gathered, mixed, span_hashes, text_chunks, word_spans
 from relnorm.session import materialize
 
-#: Edits between two lines that are alike.
-EDITS = 2
+#: Words that differ between two lines that are alike.
+EDITS = 1
+#: Segments of a line: the halves, each cut again.
+SEGMENTS = (EDITS + 1) ** 2
+#: With fewer words, another word makes another line, so only the same words count as a repeat.
+LEAST_WORDS = 10
 #: Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 20
 #: Only a text with a larger share of lines from one earlier document is compared with it as a whole.
@@ -32,23 +38,24 @@ _LINE = np.arange(256) != 0x0A
 
 
 class _Lines:
-    """Lines of a chunk without outer white space, if long enough: text, number, characters and code."""
+    """Lines of a chunk, if long enough: text, number, characters, words and a code of the words."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, least_chars: int):
         starts, ends, text = word_spans(data, bounds, _LINE)
         word_starts, word_ends, _ = word_spans(data, bounds)
-        first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_ends, ends, "right") - 1
-        spoken = first <= last
-        starts, ends, self.text = word_starts[first[spoken]], word_ends[last[spoken]], text[spoken]
-        breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
-        self.number = breaks[starts] - breaks[bounds[self.text]] + 1
+        first, stop = np.searchsorted(word_starts, starts), np.searchsorted(word_ends, ends, "right")
+        spoken = first < stop
+        first, stop, text = first[spoken], stop[spoken], text[spoken]
+        starts, ends = word_starts[first], word_ends[stop - 1]
         place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        self.points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-        self.start, self.chars = place[starts], place[ends] - place[starts]
-        long = self.chars >= LEAST_CHARS
-        self.text, self.number, self.start, self.chars = (x[long] for x in (self.text, self.number, self.start, self.chars))
-        self.hashes = SpanHashes(self.points)
-        self.code = self.hashes(self.start, self.start + self.chars).astype(np.int64)
+        chars = place[ends] - place[starts]
+        long = chars >= least_chars
+        breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
+        self.number = (breaks[starts] - breaks[bounds[text]] + 1)[long]
+        self.text, self.chars, self.start, self.size = text[long], chars[long], first[long], (stop - first)[long]
+        self.words = span_hashes(data, word_starts, word_ends)
+        self.hashes = SpanHashes(self.words)
+        self.code = self.hashes(self.start, self.start + self.size).astype(np.int64)
 
     def unseen(self, seen: set[int], among: np.ndarray | None = None) -> np.ndarray:
         """Rows of lines that are not in `seen` yet; adds them."""
@@ -60,51 +67,45 @@ class _Lines:
         return np.array(rows, np.int64)
 
 
-def segments(chars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Start and length of each segment of lines with so many characters."""
-    parts, start, found = EDITS + 1, np.zeros_like(chars), []
-    for i in range(parts):
-        length = chars // parts + (i >= parts - chars % parts)
-        found.append((start, length))
-        start = start + length
-    return found
-
-
 def _keys(lines: _Lines, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Row, key and role of each segment and of each substring to look up."""
-    start, chars = lines.start[rows], lines.chars[rows]
+    """Row, key and role of what is left of each line without one of its segments.
+
+    What follows the segment is counted from the line's end, so a line with one word more there
+    has the same key.
+    """
     for shorter in range(EDITS + 1):
-        for i, (at, length) in enumerate(segments(chars - shorter)):
-            for shift in range(max(-i, shorter - EDITS + i), min(i, shorter + EDITS - i) + 1):
-                fits = (at + shift >= 0) & (at + shift + length <= chars) & (chars - shorter >= LEAST_CHARS)
-                begin = (start + at + shift)[fits]
-                salt = mixed(((chars[fits] - shorter) * (EDITS + 1) + i).astype(np.uint64))
-                key = mixed(lines.hashes(begin, begin + length[fits]) ^ salt).astype(np.int64)
-                yield rows[fits], key, _PROBE if shorter or shift else _INDEXED  # unshifted segments serve as both
+        own = rows[lines.size[rows] - shorter >= LEAST_WORDS]
+        start, size = lines.start[own], lines.size[own]
+        for i in range(SEGMENTS):
+            before, after = (size - shorter) * i // SEGMENTS, (size - shorter) * (i + 1) // SEGMENTS
+            salt = ((size - shorter) * SEGMENTS + i).astype(np.uint64)
+            rest = mixed(lines.hashes(start + after + shorter, start + size) ^ mixed(salt))
+            yield own, mixed(lines.hashes(start, start + before) + rest).astype(np.int64), _PROBE if shorter else _INDEXED
 
 
-def edit_distance(one: str, other: str, most: int = EDITS) -> int:
-    """Edits that turn one string into the other, or `most` + 1 if there are more.
+def edit_distance(one: Sequence, other: Sequence, most: int = EDITS) -> int:
+    """Edits that turn one string or list into the other, or `most` + 1 if there are more.
 
     Column by column, the band of 2 * most + 1 cells around the diagonal is held as two bit
     vectors: where a cell is one more, or one less, than the cell above it.
     """
     if len(one) < len(other):
         one, other = other, one
-    while other and one[-1] == other[-1]:
-        one, other = one[:-1], other[:-1]
     distance = len(one) - len(other)
     if distance > most:
         return most + 1
-    where: dict[str, int] = {}
-    for i, character in enumerate(one):
-        where[character] = where.get(character, 0) | 1 << i
+    begin = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), len(other))
+    end = next((i for i, (a, b) in enumerate(zip(reversed(one), reversed(other[begin:]))) if a != b), len(other) - begin)
+    one, other = one[begin : len(one) - end], other[begin : len(other) - end]
+    where: dict = {}
+    for i, item in enumerate(one):
+        where[item] = where.get(item, 0) | 1 << i
     band, end = (1 << 2 * most + 1) - 1, 1 << most + distance
     less = (1 << most + 1) - 1  # rows above the first are filled so that the first counts up
     more = band ^ less
-    for column, character in enumerate(other, 1):
+    for column, item in enumerate(other, 1):
         less, more = less >> 1, more >> 1 | 1 << 2 * most
-        equal, shift = where.get(character, 0), column - most - 1
+        equal, shift = where.get(item, 0), column - most - 1
         equal = (equal >> shift if shift > 0 else equal << -shift) & band
         same = ((equal & more) + more ^ more) | equal | less  # as its upper left neighbour
         distance += not same & end
@@ -115,7 +116,7 @@ def edit_distance(one: str, other: str, most: int = EDITS) -> int:
     return distance
 
 
-def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _similar(documents: DataFrame, pairs: DataFrame, least_chars: int) -> DataFrame:
     """Those pairs (node, to) of line codes whose lines are alike."""
     pairs = materialize(pairs)
     bits = documents.sparkSession.sparkContext.broadcast(marked_ids(pairs.select(F.explode(F.array("node", "to")).alias("id"))))
@@ -124,28 +125,30 @@ def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for _, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds)
+                lines = _Lines(data, bounds, least_chars)
                 rows = lines.unseen(seen, is_marked(bits.value, lines.code))
-                found = [lines.points[lines.start[r] : lines.start[r] + lines.chars[r]].tobytes().decode("utf-32-le") for r in rows]
-                yield pa.RecordBatch.from_pydict({"id": pa.array(lines.code[rows]), "line": pa.array(found, pa.string())})
+                if len(rows):
+                    words = pa.array(gathered(lines.words, lines.start[rows], lines.size[rows]).astype(np.int64))
+                    stops = np.concatenate([[0], np.cumsum(lines.size[rows])]).astype(np.int32)
+                    yield pa.RecordBatch.from_pydict({"id": pa.array(lines.code[rows]), "words": pa.ListArray.from_arrays(stops, words)})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [edit_distance(a, b) <= EDITS for a, b in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist())]
             yield batch.select(["node", "to"]).filter(pa.array(near, pa.bool_()))
 
-    lines = documents.select("text").mapInArrow(read, "id long, line string").dropDuplicates(["id"])
+    lines = documents.select("text").mapInArrow(read, "id long, words array<long>").dropDuplicates(["id"])
     both = pairs.join(lines.toDF("node", "one"), "node").join(lines.toDF("to", "other"), "to")
     return both.select("node", "to", "one", "other").mapInArrow(verify, "node long, to long")
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """All lines of (doc_id, text) rows that repeat an earlier line, exactly or nearly.
 
     Returns doc_id, text_code (a hash of the whole text), line_no (from 1), chars, and
     first_doc_id and first_line_no: where the first line of its group stands, by doc_id and
-    line number. Lines are compared without outer white space; those of fewer than
-    `LEAST_CHARS` characters, and NULL texts, give nothing. Rows with the same doc_id and text
+    line number. Lines are compared word by word, whatever white space is between; those of fewer
+    than `least_chars` characters without outer white space, and NULL texts, give nothing. Rows with the same doc_id and text
     count once. Lines of rows without a doc_id come before others.
     """
     doc_id = documents.schema["doc_id"].dataType.simpleString()
@@ -153,7 +156,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds)
+                lines = _Lines(data, bounds, least_chars)
                 texts = pa.array(lines.text + row)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(texts), "text_code": batch.column("text_code").take(texts),
@@ -164,17 +167,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for _, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds)
+                lines = _Lines(data, bounds, least_chars)
                 for rows, key, role in _keys(lines, lines.unseen(seen)):
                     yield pa.RecordBatch.from_pydict({
                         "key": pa.array(key), "role": pa.array(np.full(len(key), role, np.int8)),
-                        "n": pa.array(lines.chars[rows].astype(np.int32)), "id": pa.array(lines.code[rows]),
+                        "n": pa.array(lines.size[rows].astype(np.int32)), "id": pa.array(lines.code[rows]),
                     })
 
     coded = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
     located = materialize(coded.mapInArrow(locate, f"doc_id {doc_id}, text_code long, line_no int, chars int, id long").distinct())
     lists = shared_lists(documents.select("text").mapInArrow(index, "key long, role byte, n int, id long"))
-    groups = link_lists(lists, lambda pairs: _similar(documents, pairs), F.col("one.role") == _INDEXED, hubs_each=None)
+    groups = link_lists(lists, lambda pairs: _similar(documents, pairs, least_chars), F.col("one.role") == _INDEXED, hubs_each=None)
 
     place = F.struct("doc_id", "line_no", "text_code")
     lines = located.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -193,19 +196,20 @@ def _by_text(repeats: DataFrame) -> DataFrame:
 
 
 def _with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Documents with `_found`: their repeats and repeated_chars, or NULL where no line repeats."""
+    """(doc_id, text, found, row) of documents: their repeats and repeated_chars, NULL where no line repeats, and all columns."""
     found = _by_text(repeats).select(
-        F.col("doc_id").alias("_doc"), F.col("text_code").alias("_text"), F.struct("repeats", "repeated_chars").alias("_found")
+        F.col("doc_id").alias("found_id"), F.col("text_code").alias("found_code"), F.struct("repeats", "repeated_chars").alias("found")
     )
-    same = documents["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(documents["text"]) == found["_text"])
-    return documents.join(found, same, "left").drop("_doc", "_text")
+    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
+    same = rows["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(rows["text"]) == found["found_code"])
+    return rows.join(found, same, "left").select("doc_id", "text", "found", "row")
 
 
 def _text_left() -> Column:
-    """The text without the lines in `_found`."""
-    drop = F.transform("_found.repeats", lambda line: line["line_no"])
+    """The text without the lines in `found`."""
+    drop = F.transform("found.repeats", lambda line: line["line_no"])
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(drop, i + 1))
-    return F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
 
 
 def _near_copies(documents: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -252,7 +256,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     rows = _with_repeats(documents, repeats)
     rows = rows.join(copies, (rows["doc_id"] == copies["copy_id"]) & (F.xxhash64(rows["text"]) == copies["copy_code"]), "left")
     text = F.when(F.col("copy_id").isNull(), _text_left()).otherwise(F.col("text"))
-    return rows.select(*(text.alias(c) if c == "text" else rows[c] for c in documents.columns))
+    return rows.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -263,7 +267,7 @@ def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return _with_repeats(documents, repeated_lines(documents)).select(
         "doc_id",
-        F.coalesce(F.size("_found.repeats"), F.lit(0)).alias("n_repeated"),
-        F.coalesce("_found.repeated_chars", F.lit(0)).alias("repeated_chars"),
-        F.coalesce("_found.repeats", F.array()).alias("repeats"),
+        F.coalesce(F.size("found.repeats"), F.lit(0)).alias("n_repeated"),
+        F.coalesce("found.repeated_chars", F.lit(0)).alias("repeated_chars"),
+        F.coalesce("found.repeats", F.array()).alias("repeats"),
     )

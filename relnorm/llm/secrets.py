@@ -153,7 +153,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MO
     """Add `secrets` to each row: an array of (start, order, end, kind), sorted by start, then rule.
 
     Positions count code points and ends are exclusive. A NULL text counts as empty. All other
-    columns pass through. Rows that share a doc_id, or have none, are each scanned on their own
+    columns pass through, but one named `secrets` is replaced. Rows that share a doc_id, or have none, are each scanned on their own
     text; an empty table stays empty.
     """
     texts = documents.withColumn("text", F.coalesce("text", F.lit("")))

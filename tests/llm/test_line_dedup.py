@@ -5,11 +5,11 @@ from __future__ import annotations
 import random
 from functools import cache
 
-from relnorm.llm.line_dedup import EDITS, LEAST_CHARS, dedup_document_lines, drop_repeated_lines, edit_distance, repeated_lines
+from relnorm.llm.line_dedup import EDITS, LEAST_CHARS, LEAST_WORDS, dedup_document_lines, drop_repeated_lines, edit_distance, repeated_lines
 from tests.conftest import data_dir
 
 
-def full_distance(a: str, b: str) -> int:
+def full_distance(a: str | list[str], b: str | list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         before, row[0] = row[0], i
@@ -34,10 +34,18 @@ def test_banded_distance_equals_the_full_table():
             assert edit_distance(a, b, most) == min(full_distance(a, b), most + 1), (a, b, most)
 
 
-def all_pairs(rows: list[tuple]) -> set[tuple]:
+def edited_words(draw: random.Random, line: str, edits: int) -> str:
+    words = line.split()
+    for _ in range(edits):
+        at = draw.randrange(len(words) + 1)
+        words[at : at + draw.randint(0, 1)] = draw.choice([[], ["extraordinarily"], ["é"]])
+    return " ".join(words)
+
+
+def all_pairs(rows: list[tuple], least_chars: int = LEAST_CHARS) -> set[tuple]:
     """(doc_id, line_no, first doc_id, first line_no) of each repeated line, by comparing all pairs."""
     lines = [(i, k, line.strip(" \t\x0b\x0c\r")) for i, text in rows for k, line in enumerate((text or "").split("\n"), 1)]
-    lines = sorted((i, k, line) for i, k, line in lines if len(line) >= LEAST_CHARS)
+    lines = sorted((i, k, tuple(line.split())) for i, k, line in lines if line and len(line) >= least_chars)
     root = list(range(len(lines)))
 
     def top(i):
@@ -47,7 +55,7 @@ def all_pairs(rows: list[tuple]) -> set[tuple]:
 
     @cache
     def alike(a, b):
-        return a == b or abs(len(a) - len(b)) <= EDITS and full_distance(a, b) <= EDITS
+        return a == b or min(len(a), len(b)) >= LEAST_WORDS and abs(len(a) - len(b)) <= EDITS and full_distance(a, b) <= EDITS
 
     for i in range(len(lines)):
         for j in range(i):
@@ -59,14 +67,38 @@ def all_pairs(rows: list[tuple]) -> set[tuple]:
 
 def test_groups_equal_all_pairs(spark):
     draw = random.Random(9)
-    seeds = ["".join(draw.choices("abcdé ", k=length)) for length in [18, 19, 20, 21, 22, 23, 25, 30, 31, 60] * 2]
+    seeds = [" ".join(draw.choices(["the", "é", "old", "harbour", "b"], k=length)) for length in [1, 4, 9, 10, 11, 12, 13, 15, 20, 41] * 2]
     rows = []
-    for i in range(70):
-        lines = [edited(draw, draw.choice(seeds), draw.randint(0, 3)) for _ in range(draw.randint(0, 5))]
+    for i in range(80):
+        lines = [edited_words(draw, draw.choice(seeds), draw.randint(0, 3)) for _ in range(draw.randint(0, 5))]
         rows.append((i, draw.choice(["\n", "\n\n", " \n\t"]).join(lines)))
     table = spark.createDataFrame([*rows, (99, None), (3, rows[3][1])], "doc_id long, text string").repartition(4)
-    got = {(r.doc_id, r.line_no, r.first_doc_id, r.first_line_no) for r in repeated_lines(table).collect()}
-    assert got == all_pairs(rows)
+    for least in (LEAST_CHARS, 1):
+        got = {(r.doc_id, r.line_no, r.first_doc_id, r.first_line_no) for r in repeated_lines(table, least).collect()}
+        assert got == all_pairs(rows, least)
+
+
+def test_one_replaced_word_is_found_at_every_length(spark):
+    draw = random.Random(5)
+    rows = []
+    for size in [*range(LEAST_WORDS, 80), 400, 20_000]:
+        words = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        rows.append((2 * size, " ".join(words)))
+        words[draw.randrange(size)] = "incomprehensibilities"
+        rows.append((2 * size + 1, "  ".join(words)))
+    got = {(r.doc_id, r.first_doc_id) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(i, i - 1) for i, _ in rows if i % 2}
+
+
+def test_copies_with_several_changed_words_stay_apart(spark):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 400):
+        changed = draw.sample(range(60), draw.choice([1, 4, 5]))
+        rows.append((i, " ".join(f"x{i}" if k in changed else w for k, w in enumerate(words))))
+    got = {(r.doc_id, r.first_doc_id) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(i, 0) for i, text in rows if text.count("x") == 1}
 
 
 def test_removal_keeps_rows_and_whole_copies(spark):
@@ -74,8 +106,8 @@ def test_removal_keeps_rows_and_whole_copies(spark):
     own = ["The baker opened the shop before the sun was up again.", "Nobody had seen the old ferry since the storm last year."]
     rows = [(1, f"{own[0]}\n{notice}\n{own[1]}", "a"), (2, f"Bread, rolls and cakes were sold out by nine o'clock.\n{notice}!\nThe end", None),
             (3, f"{own[0]}\n{notice}\n{own[1]}", "c"), (4, None, "d"), (None, "", "e"), (2, None, "f")]
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, repeats string")).collect()
-    assert sorted(((r.doc_id or 0, r.text or "", r.repeats or "") for r in got)) == sorted(
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, copy_id string")).collect()
+    assert sorted(((r.doc_id or 0, r.text or "", r.copy_id or "") for r in got)) == sorted(
         (i or 0, (t or "").replace(f"\n{notice}!", ""), c or "") for i, t, c in rows
     )
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
