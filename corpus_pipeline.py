@@ -48,8 +48,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     groups = group_similar(docs.where("doc_id IS NOT NULL"))
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("code"), F.struct(*docs.columns).alias("row"))
+    kept = rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "code"])
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
