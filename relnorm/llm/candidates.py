@@ -56,6 +56,7 @@ def link_lists(
     known: DataFrame | None = None,
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
     hubs_each: int | None = 1,
+    link_rest: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """(node, component) of all things in `lists` that link to another.
 
@@ -63,7 +64,9 @@ def link_lists(
     keeps all of these. `hubs_each` limits the hubs that a thing is compared with at first, where
     comparing is costly (None: all). `may_pair` says which entries
     `one` and `other` of a list, in ascending order of (n, id), can be alike; a pair that links
-    must meet it in at least one list. `known` holds links that need no comparison.
+    must meet it in at least one list. `known` holds links that need no comparison. `link_rest`, if
+    there is a way without comparing all pairs, takes the entries (key, id) of lists that still hold
+    several groups and returns the links (node, to) within them.
     """
     held = lists.groupBy("key", "id").agg(F.count("*").alias("times"), F.first("n").alias("n"))
     hubs = held.groupBy("key").agg(F.max_by("id", F.struct("times", -F.col("n"), "id")).alias("to"))
@@ -83,6 +86,8 @@ def link_lists(
     )
     apart = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
     placed = materialize(placed.join(apart, "key").distinct())
+    if link_rest:
+        return connected_components(found.union(link_rest(placed)))
     ordered = (
         (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
         & (F.struct("one.n", "one.id") < F.struct("other.n", "other.id"))

@@ -6,7 +6,9 @@ least survives unchanged in a line that is alike. The changed half is cut in the
 so that three quarters survive in all: copies of one long line with several changed words each
 share many halves, but hardly ever three quarters. An index holds these by the line's number of
 words; each line looks up what can match a line of its own length or one word less. Candidates are
-verified by a bit-parallel edit distance over a band around the diagonal.
+verified by a bit-parallel edit distance over a band around the diagonal: each line against the most
+common ones of its lists. Lists with lines that are still apart are cut down to single words, so
+that all lines of a list are alike and no pairs have to be compared.
 """
 
 from __future__ import annotations
@@ -67,20 +69,26 @@ class _Lines:
         return np.array(rows, np.int64)
 
 
-def _keys(lines: _Lines, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Row, key and role of what is left of each line without one of its segments.
+def _without(lines: _Lines, rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A key of each line without its words from `begin` to `end`: what is left, and where the gap is."""
+    start, size = lines.start[rows], lines.size[rows]
+    place = mixed(begin.astype(np.uint64) << np.uint64(32) | (size - end + begin).astype(np.uint64))
+    return mixed(lines.hashes(start, start + begin) + mixed(lines.hashes(start + end, start + size) ^ place)).astype(np.int64)
 
-    What follows the segment is counted from the line's end, so a line with one word more there
-    has the same key.
+
+def _keys(lines: _Lines, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Row, key, role, and begin and end of the segment left out, for each segment of the lines.
+
+    A line also looks for lines with one word less: the segment that it leaves out is longer by
+    that word then.
     """
     for shorter in range(EDITS + 1):
         own = rows[lines.size[rows] - shorter >= LEAST_WORDS]
-        start, size = lines.start[own], lines.size[own]
+        size = lines.size[own] - shorter
         for i in range(SEGMENTS):
-            before, after = (size - shorter) * i // SEGMENTS, (size - shorter) * (i + 1) // SEGMENTS
-            salt = ((size - shorter) * SEGMENTS + i).astype(np.uint64)
-            rest = mixed(lines.hashes(start + after + shorter, start + size) ^ mixed(salt))
-            yield own, mixed(lines.hashes(start, start + before) + rest).astype(np.int64), _PROBE if shorter else _INDEXED
+            begin, end = size * i // SEGMENTS, size * (i + 1) // SEGMENTS
+            salt = mixed((size * SEGMENTS + i).astype(np.uint64)).astype(np.int64)
+            yield own, _without(lines, own, begin, end + shorter) ^ salt, _PROBE if shorter else _INDEXED, begin, end + shorter
 
 
 def edit_distance(one: Sequence, other: Sequence, most: int = EDITS) -> int:
@@ -142,6 +150,34 @@ def _similar(documents: DataFrame, pairs: DataFrame, least_chars: int) -> DataFr
     return both.select("node", "to", "one", "other").mapInArrow(verify, "node long, to long")
 
 
+def _one_word_apart(documents: DataFrame, lists: DataFrame, least_chars: int) -> DataFrame:
+    """Links (node, to) between lines of the same list (key, id) that are alike.
+
+    Each line is listed once without each word of the segment that its list leaves out, and once
+    with a gap between any two. Lines that are the same then differ in that word at most.
+    """
+    marks = lists.select("id").union(lists.select("key")).distinct()
+    bits = documents.sparkSession.sparkContext.broadcast(marked_ids(marks))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, data, bounds in text_chunks(batch.column("text")):
+                lines = _Lines(data, bounds, least_chars)
+                for rows, key, role, begin, end in _keys(lines, lines.unseen(seen, is_marked(bits.value, lines.code))):
+                    held = is_marked(bits.value, key)
+                    rows, begin, end = rows[held], begin[held], end[held]
+                    for word in (1, 0) if role == _INDEXED else (1,):
+                        places = end - begin + 1 - word
+                        own = np.repeat(rows, places)
+                        at = np.arange(len(own)) - np.repeat(np.cumsum(places) - places - begin, places)
+                        yield pa.RecordBatch.from_pydict({"key": pa.array(_without(lines, own, at, at + word)), "node": pa.array(lines.code[own])})
+
+    same = documents.select("text").mapInArrow(cut, "key long, node long").distinct()
+    first = same.groupBy("key").agg(F.min("node").alias("to"), F.max("node").alias("last")).where("to != last").select("key", "to")
+    return same.join(first, "key").where("node != to").select("node", "to").distinct()
+
+
 def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """All lines of (doc_id, text) rows that repeat an earlier line, exactly or nearly.
 
@@ -168,7 +204,7 @@ def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> Data
         for batch in batches:
             for _, data, bounds in text_chunks(batch.column("text")):
                 lines = _Lines(data, bounds, least_chars)
-                for rows, key, role in _keys(lines, lines.unseen(seen)):
+                for rows, key, role, _, _ in _keys(lines, lines.unseen(seen)):
                     yield pa.RecordBatch.from_pydict({
                         "key": pa.array(key), "role": pa.array(np.full(len(key), role, np.int8)),
                         "n": pa.array(lines.size[rows].astype(np.int32)), "id": pa.array(lines.code[rows]),
@@ -177,7 +213,13 @@ def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> Data
     coded = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
     located = materialize(coded.mapInArrow(locate, f"doc_id {doc_id}, text_code long, line_no int, chars int, id long").distinct())
     lists = shared_lists(documents.select("text").mapInArrow(index, "key long, role byte, n int, id long"))
-    groups = link_lists(lists, lambda pairs: _similar(documents, pairs, least_chars), F.col("one.role") == _INDEXED, hubs_each=None)
+    groups = link_lists(
+        lists,
+        lambda pairs: _similar(documents, pairs, least_chars),
+        F.col("one.role") == _INDEXED,
+        hubs_each=None,
+        link_rest=lambda apart: _one_word_apart(documents, apart, least_chars),
+    )
 
     place = F.struct("doc_id", "line_no", "text_code")
     lines = located.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
