@@ -173,7 +173,7 @@ def _one_word_apart(documents: DataFrame, lists: DataFrame, least_chars: int) ->
                         at = np.arange(len(own)) - np.repeat(np.cumsum(places) - places - begin, places)
                         yield pa.RecordBatch.from_pydict({"key": pa.array(_without(lines, own, at, at + word)), "node": pa.array(lines.code[own])})
 
-    same = documents.select("text").mapInArrow(cut, "key long, node long").distinct()
+    same = materialize(documents.select("text").mapInArrow(cut, "key long, node long").distinct())
     first = same.groupBy("key").agg(F.min("node").alias("to"), F.max("node").alias("last")).where("to != last").select("key", "to")
     return same.join(first, "key").where("node != to").select("node", "to").distinct()
 
