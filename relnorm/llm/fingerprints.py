@@ -2,15 +2,17 @@
 
 The terms of a text are its words and pairs of words. Each term's hash votes on every bit of the
 fingerprint with the term's weight; the sign of the sum decides. Texts that share most of their
-weight differ in few bits. To find close fingerprints, each is cut into one block more than the
-radius has bits; close ones agree in a whole block, so a table for every block, keyed by the
-block's bits, holds all pairs worth comparing.
+weight differ in few bits. To find close fingerprints, each is cut into blocks. Two that differ in
+few bits differ in very few of some block, so a table for every block, keyed by the block's bits,
+is looked up under all values close to the block's own; that holds all pairs worth comparing.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,11 @@ from relnorm.llm.spans import lower_ascii, mixed, span_hashes, text_chunks, word
 from relnorm.session import materialize
 
 BITS = 128
-#: Bits in which fingerprints of the same content may differ.
-RADIUS = 3
+#: Bits in which fingerprints of near copies may differ. Texts that share three quarters of their
+#: five-word shingles differ in 11 at the median and in 17 at the 95th percentile, others in 45 or more.
+RADIUS = 17
+#: Work for comparing two fingerprints, against moving one to its table.
+PAIR_COST = 0.2
 #: Long words are rarer than short ones, so a word weighs this power of its bytes.
 LENGTH_POWER = 0.5
 PAIR_WEIGHT = 1.0
@@ -154,15 +159,45 @@ def fingerprint_texts(documents: DataFrame) -> DataFrame:
     return _with_next(documents).mapInArrow(run, schema)
 
 
-def _block(fingerprint: Column, block: int, blocks: int) -> Column:
-    digits = BITS // 4
-    start = block * digits // blocks
-    return F.substring(fingerprint, start + 1, (block + 1) * digits // blocks - start)
+def _blocks(texts: int, queries: int, radius: int) -> int:
+    """How many blocks make the search cheapest; the result is the same with any number."""
 
+    def cost(blocks: int) -> float:
+        width = BITS // blocks
+        probes = queries * blocks * sum(comb(width, flips) for flips in range(radius // blocks + 1))
+        return texts * blocks + probes + PAIR_COST * texts * probes / 2**width
 
-def _distance(one: Column, other: Column) -> Column:
-    half = lambda print_, at: F.conv(F.substring(print_, at, 16), 16, -10).cast("long")
-    return sum(F.bit_count(half(one, at).bitwiseXOR(half(other, at))) for at in (1, 17))
+    return min(range(3, 17), key=cost)
+
+
+def _in_tables(prints: DataFrame, blocks: int, flips: int) -> DataFrame:
+    """Each row once for every block and every value within `flips` bits of the block's.
+
+    `prints` has `head` and `tail`, the halves of a fingerprint; `block` and `bits` are added.
+    """
+    edges = [i * BITS // blocks for i in range(blocks + 1)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = np.stack([batch.column(half).to_numpy() for half in ("head", "tail")], axis=1).astype(">i8")
+            digits = np.unpackbits(halves.view(np.uint8).reshape(len(batch), -1), axis=1)
+            for block, (start, stop) in enumerate(zip(edges, edges[1:])):
+                powers = 1 << np.arange(stop - start, dtype=np.int64)
+                bits = digits[:, start:stop] @ powers
+                for count in range(flips + 1):
+                    for chosen in combinations(powers.tolist(), count):
+                        columns = [*batch.columns, pa.array(np.full(len(batch), block, np.int32)), pa.array(bits ^ sum(chosen))]
+                        yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "block", "bits"])
+
+    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in prints.schema)
+    return prints.mapInArrow(run, f"{kept}, block int, bits long")
+
+
+def _apart(mask: int = (1 << BITS) - 1) -> Column:
+    """Bits under the mask in which the fingerprints (head, tail) and (other_head, other_tail) differ."""
+    head, tail = np.array([mask >> 64, mask & (1 << 64) - 1], np.uint64).astype(np.int64).tolist()
+    differing = lambda half, bits: F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}")).bitwiseAND(F.lit(bits)))
+    return differing("head", head) + differing("tail", tail)
 
 
 def find_close(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -171,16 +206,21 @@ def find_close(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> D
     Both have doc_id and fingerprint. Returns fingerprint, n_close (texts, itself included) and
     least_close (their smallest doc_id). Equal fingerprints are searched once.
     """
-    blocks = radius + 1
-    table = F.posexplode(F.array(*(_block(F.col("fingerprint"), b, blocks) for b in range(blocks)))).alias("block", "bits")
-    held = prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
-    held = held.select(F.col("fingerprint").alias("other"), "n", "least", table)
-    asked = queries.select("fingerprint").distinct().select("fingerprint", table)
-    earlier = F.lit(False)  # a pair that agrees in several blocks counts at the first
-    for b in range(blocks - 1):
-        earlier |= (F.col("block") > b) & (_block(F.col("fingerprint"), b, blocks) == _block(F.col("other"), b, blocks))
-    close = asked.join(held, ["block", "bits"]).where(~earlier & (_distance(F.col("fingerprint"), F.col("other")) <= radius))
-    return close.groupBy("fingerprint").agg(F.sum("n").alias("n_close"), F.min("least").alias("least_close"))
+    half = lambda at: F.conv(F.substring("fingerprint", at, 16), 16, -10).cast("long")
+    held = prints.groupBy(half(1).alias("head"), half(17).alias("tail")).agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
+    asked = queries.select(half(1).alias("head"), half(17).alias("tail")).distinct()
+    blocks = _blocks(prints.count(), queries.count(), radius)
+    flips = radius // blocks
+
+    earlier = F.lit(False)  # a pair that is close in several blocks counts at the first
+    for block in range(blocks - 1):
+        start, stop = block * BITS // blocks, (block + 1) * BITS // blocks
+        earlier |= (F.col("block") > block) & (_apart((1 << BITS - start) - (1 << BITS - stop)) <= flips)
+    table = _in_tables(held, blocks, 0).withColumnsRenamed({"head": "other_head", "tail": "other_tail"})
+    close = _in_tables(asked, blocks, flips).join(table, ["block", "bits"]).where((_apart() <= radius) & ~earlier)
+    found = close.groupBy("head", "tail").agg(F.sum("n").alias("n_close"), F.min("least").alias("least_close"))
+    digits = [F.lpad(F.lower(F.hex(part)), 16, "0") for part in ("head", "tail")]
+    return found.select(F.concat(*digits).alias("fingerprint"), "n_close", "least_close")
 
 
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from relnorm.llm.fingerprints import find_close, fingerprint_documents, fingerprint_texts
+from relnorm.llm.fingerprints import find_close, fingerprint_documents, fingerprint_texts, fingerprints
+from relnorm.llm.spans import mixed, span_hashes
 from tests.conftest import data_dir
 
 
@@ -37,13 +40,46 @@ def test_search_finds_all_within_the_radius(spark):
         base = draw.getrandbits(128)
         prints += [base ^ sum(1 << b for b in draw.sample(range(128), draw.randint(0, 5))) for _ in range(5)]
     table = spark.createDataFrame([(i, f"{p:032x}") for i, p in enumerate(prints)], "doc_id long, fingerprint string")
-    for radius in (0, 3, 5):
+    for radius in (0, 3, 5, 17, 40):
         got = {r.fingerprint: (r.n_close, r.least_close) for r in find_close(table, table.where("doc_id % 3 = 0"), radius).collect()}
         for i in range(0, len(prints), 3):
             close = [j for j, p in enumerate(prints) if (p ^ prints[i]).bit_count() <= radius]
             assert got[f"{prints[i]:032x}"] == (len(close), min(close))
 
 
+def test_bits_are_signs_of_weighted_votes():
+    texts = ["", "one", "The hill, the hill and the river", " ".join(f"w{i % 700}" for i in range(40_000))]
+    code = lambda word: int(span_hashes(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)]))[0])
+    mix = lambda number: int(mixed(np.array([number % 2**64], np.uint64))[0])
+    for text, row in zip(texts, fingerprints(pa.array(texts, pa.large_string()))):
+        words = text.lower().split()
+        terms = Counter((code(w), min(len(w), 16) ** 0.5) for w in words)
+        terms += Counter((mix(code(a) * 3 + code(b)), (min(len(a), 16) * min(len(b), 16)) ** 0.25) for a, b in zip(words, words[1:]))
+        votes = np.zeros(128)
+        for (term, weight), times in terms.items():
+            bits = np.unpackbits(np.array([term, mix(term + 7)], np.uint64).view(np.uint8))
+            votes += weight * (1 + np.log(times)) * np.where(bits, 1, -1)
+        clear = np.abs(votes) > 0.01  # rounding may decide the others
+        assert (np.unpackbits(row.view(np.uint8))[clear] == (votes > 0)[clear]).all()
+
+
+def test_search_finds_near_copies(spark):
+    """Texts with one or two words replaced, which leaves three quarters of their shingles or more."""
+    draw = random.Random(3)
+    texts = []
+    for _ in range(150):
+        words = [f"{draw.choice('abcdefgh')}{int(draw.paretovariate(0.7)) % 5000}" for _ in range(draw.randint(80, 300))]
+        copy = list(words)
+        for at in draw.sample(range(len(words)), 2):
+            copy[at] = "changed"
+        texts += [" ".join(words), " ".join(copy)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS part", "2 AS after", "3 AS head")
+    prints = fingerprint_texts(documents).select("doc_id", "fingerprint")
+    found = find_close(prints, prints.where("doc_id % 2 = 1")).collect()
+    assert len(found) == 150 and max(r.n_close for r in found) == 2
+    assert sum(r.n_close == 2 and r.least_close % 2 == 0 for r in found) >= 0.95 * 150
+
+
 def test_documents(spark):
     folder = data_dir("sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
