@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.llm.labelled import MOST_ROWS, fold, training_rows
+from relnorm.llm.shingle_join import shingle_sets
 from relnorm.llm.spans import lower_ascii, span_hashes, text_chunks, word_spans
 from relnorm.session import materialize
 
@@ -136,6 +137,38 @@ def fit(
     return TermModel(codes, weights, base)
 
 
+def _unlike_rows(group: pa.Table) -> pa.Table:
+    """Rows whose shingles are no near copy (a Jaccard similarity of 0.75 or more) of a row already kept."""
+    sets = [row.values.to_numpy() for row in group["shingles"]]
+    labels = group["label"].to_pylist()
+    kept: list[int] = []
+    for row in sorted(range(len(sets)), key=lambda i: (sets[i].tobytes(), labels[i])):
+        shared = (np.intersect1d(sets[row], sets[i], assume_unique=True).size for i in kept)
+        if all(175 * n < 75 * (len(sets[row]) + len(sets[i])) for n, i in zip(shared, kept)):
+            kept.append(row)
+    return group.select(["label", "terms"]).take(kept)
+
+
+def texts_to_learn(texts: DataFrame) -> DataFrame:
+    """(label, terms) of labelled texts (text, label), near copies once.
+
+    Near copies mostly share the smallest codes of their terms, so only texts that do are compared.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_chunks(batch.column("text")):
+                lists = []
+                for owner, codes in (text_terms(data, bounds), shingle_sets(data, bounds)):
+                    stops = pa.array(np.searchsorted(owner, np.arange(len(bounds))).astype(np.int32))
+                    lists.append(pa.ListArray.from_arrays(stops, pa.array(codes.astype(np.int64))))
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(row, len(bounds) - 1), *lists], ["label", "terms", "shingles"])
+
+    terms = texts.select("text", "label").mapInArrow(run, "label double, terms array<long>, shingles array<long>")
+    same = F.xxhash64(F.slice("terms", 1, 3), F.when(F.size("terms") < 3, F.col("label")))
+    return terms.groupBy(same.alias("same")).applyInArrow(_unlike_rows, "label double, terms array<long>")
+
+
 def _telling_terms(texts: DataFrame) -> np.ndarray:
     """Codes of the words that tell the labels apart best, and of all identity terms; sorted."""
     total = texts.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
@@ -148,20 +181,7 @@ def _telling_terms(texts: DataFrame) -> np.ndarray:
 
 def learn(documents: DataFrame, labelled: DataFrame, swap_penalty: float = 1.0) -> TermModel:
     """Fit the model on the texts of `labelled` (doc_id, label), a table of bounded size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, bounds in text_chunks(batch.column("text")):
-                owner, codes = text_terms(data, bounds)
-                stops = pa.array(np.searchsorted(owner, np.arange(len(bounds))).astype(np.int32))
-                terms = pa.ListArray.from_arrays(stops, pa.array(codes))
-                yield pa.RecordBatch.from_pydict({"label": batch.column("label").slice(row, len(bounds) - 1), "terms": terms})
-
-    texts = documents.join(F.broadcast(labelled), "doc_id").select("text", "label")
-    terms = texts.mapInArrow(run, "label double, terms array<long>")
-    # Near copies mostly share the smallest codes of their words; one of them is enough to learn from.
-    same = F.struct(F.slice("terms", 1, 3), F.when(F.size("terms") < 3, F.col("label")))
-    texts = materialize(terms.groupBy(same.alias("same")).agg(F.min(F.struct("terms", "label")).alias("row")).select("row.*"))
+    texts = materialize(texts_to_learn(documents.join(F.broadcast(labelled), "doc_id")))
     codes = _telling_terms(texts)
     known = F.array_intersect("terms", F.array(*map(F.lit, codes.tolist())))
     rows = texts.select("label", F.array_sort(known).alias("terms")).orderBy(F.xxhash64("terms", "label")).toPandas()
@@ -173,9 +193,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = MOS
 
     Returns doc_id, held_out (the label, if any, wasn't learned from), score (0 to 1, higher for
     toxic 1) and predicted (1 from `THRESHOLD` on). At most `most_rows` labelled rows are
-    learned from. Only the text enters a score: a NULL text scores as an empty one, equal texts
-    score alike, and repeated rows each give a row. A NULL doc_id is not held out. Without
-    labels every score is 0.5; an empty table gives no rows.
+    learned from, near copies among them once, and the model knows at most `MOST_TERMS` words.
+    Only the text enters a score: a NULL text scores as an empty one, equal texts score alike, and
+    repeated rows each give a row. A NULL doc_id is not held out. Without labels every score is
+    0.5; an empty table gives no rows.
     """
     texts = documents.select("doc_id", "text")
     labelled = training_rows(labels, "toxic", fold("doc_id", FOLDS) != HELD_OUT, most_rows)

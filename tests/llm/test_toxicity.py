@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from relnorm.llm.spans import text_chunks
-from relnorm.llm.toxicity import learn, score_documents, score_toxicity, text_terms
+from relnorm.llm.toxicity import learn, score_documents, score_toxicity, text_terms, texts_to_learn
 from tests.conftest import data_dir
 
 
@@ -37,6 +37,20 @@ def test_swaps_keep_group_mentions_neutral(spark):
     assert gaps[1] < 0.1 < gaps[0]
 
 
+def test_only_near_copies_are_learned_once(spark):
+    """Texts that share the three terms with the smallest codes are merged only if they are near copies."""
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    (_, data, bounds), = text_chunks(pa.array(words))
+    owner, codes = text_terms(data, bounds)
+    first = [words[i] for i in owner[np.argsort(codes)[:3]]]
+    originals = [[*first, *draw.sample(words, 80)] for _ in range(30)]
+    copies = [[*text[:40], "changed", *text[41:]] for text in originals[:10]]
+    texts = [" ".join(text) for text in originals + copies + originals[:5]] + ["", None, ""]
+    rows = spark.createDataFrame([(text, 0.0) for text in texts], "text string, label double").repartition(4)
+    assert texts_to_learn(rows).count() == 30 + 1
+
+
 def test_odd_rows(spark):
     documents = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (None, "a b", 0.1), (3, "", 0.2)], "doc_id long, text string, label double")
     labels = spark.createDataFrame([(1, None), (None, 1), (3, 1), (3, 0), (9, 1)], "doc_id long, toxic int")
