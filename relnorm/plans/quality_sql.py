@@ -12,6 +12,7 @@ from relnorm.plans.shop_sql import (
     date_text,
     dimension,
     int_text,
+    whole_number,
 )
 
 
@@ -45,18 +46,19 @@ SELECT line_no, reasons FROM r WHERE len(reasons) > 0"""
 
 VALIDATE_ORDER_ROWS_SQL = f"""
 WITH v AS (
-  SELECT src_file, line_no, order_id, {int_text('order_id', 'BIGINT')} AS oid, status,
+  SELECT src_file, line_no, order_id, {whole_number('order_id')} AS whole_id, status,
          {date_text('order_date')} AS od, {date_text('delivery_date')} AS dd,
-         {int_text('pickup_point', 'BIGINT')} AS pp, client_name, items
+         {whole_number('pickup_point')} AS whole_point, {int_text('pickup_point', 'BIGINT')} AS pp,
+         client_name, items
   FROM {once('order_rows')}),
 r AS (SELECT src_file, line_no, order_id, {reasons(
-    "CASE WHEN oid IS NULL THEN 'bad_order_id' END",
+    "CASE WHEN NOT whole_id THEN 'bad_order_id' END",
     f"CASE WHEN {blank('status')} THEN 'no_status' END",
     "CASE WHEN od IS NULL THEN 'bad_order_date' END",
     "CASE WHEN dd IS NULL THEN 'bad_delivery_date' END",
     "CASE WHEN dd < od THEN 'delivery_before_order' END",
-    "CASE WHEN pp IS NULL THEN 'bad_pickup_point' END",
-    "CASE WHEN pp IS NOT NULL AND pp NOT IN (SELECT line_no FROM point_rows) "
+    "CASE WHEN NOT whole_point THEN 'bad_pickup_point' END",
+    "CASE WHEN whole_point AND coalesce(pp NOT IN (SELECT line_no FROM point_rows), true) "
     "THEN 'unknown_pickup_point' END",
     f"CASE WHEN {blank('client_name')} THEN 'no_client' END",
     "CASE WHEN items IS NULL THEN 'no_items' END")} AS reasons FROM v)

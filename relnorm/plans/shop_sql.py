@@ -13,6 +13,11 @@ def int_text(x: str, sql_type: str = "INTEGER") -> str:
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {sql_type}) END)"
 
 
+def whole_number(x: str) -> str:
+    """SQL for: is the text, without spaces around it, an optionally signed integer of any length?"""
+    return f"coalesce(regexp_full_match(trim({x}, ' '), '[+-]?[0-9]+'), false)"
+
+
 def price_text(x: str) -> str:
     """SQL for: grouped price text as DECIMAL(18,2), else NULL."""
     d = f"replace(replace({x}, ' ', ''), chr(160), '')"
