@@ -146,8 +146,9 @@ def _common_shingles(documents: DataFrame) -> np.ndarray:
             yield from counts(state)
 
     counted = _over_texts(documents, gather, "code long, n long", last=counts).groupBy("code").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "code").limit(COMMON).toPandas()
-    return top["code"].to_numpy(np.int64).astype(np.uint64)[::-1]
+    # As an Arrow table the rows are sorted in a task and arrive packed, not as a million row objects.
+    top = counted.orderBy(F.desc("n"), "code").limit(COMMON).select("code").toArrow()
+    return top["code"].to_numpy().astype(np.uint64)[::-1]
 
 
 def small_boundary(sizes: dict[int, int]) -> int:
