@@ -217,7 +217,8 @@ def find_close(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> D
         start, stop = block * BITS // blocks, (block + 1) * BITS // blocks
         earlier |= (F.col("block") > block) & (_apart((1 << BITS - start) - (1 << BITS - stop)) <= flips)
     table = _in_tables(held, blocks, 0).withColumnsRenamed({"head": "other_head", "tail": "other_tail"})
-    close = _in_tables(asked, blocks, flips).join(table, ["block", "bits"]).where((_apart() <= radius) & ~earlier)
+    # Each query becomes hundreds of rows, but the planner sees only the few before that and would broadcast them all.
+    close = _in_tables(asked, blocks, flips).join(table.hint("merge"), ["block", "bits"]).where((_apart() <= radius) & ~earlier)
     found = close.groupBy("head", "tail").agg(F.sum("n").alias("n_close"), F.min("least").alias("least_close"))
     digits = [F.lpad(F.lower(F.hex(part)), 16, "0") for part in ("head", "tail")]
     return found.select(F.concat(*digits).alias("fingerprint"), "n_close", "least_close")

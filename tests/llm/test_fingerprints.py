@@ -47,6 +47,14 @@ def test_search_finds_all_within_the_radius(spark):
             assert got[f"{prints[i]:032x}"] == (len(close), min(close))
 
 
+def test_search_keeps_its_lookups_off_the_driver(spark):
+    """A few queries become hundreds of rows each, so they must not be broadcast."""
+    table = spark.createDataFrame([(i, f"{i * 7919:032x}") for i in range(200)], "doc_id long, fingerprint string").repartition(2)
+    found = find_close(table, table.where("doc_id % 50 = 0"))
+    assert len(found.collect()) == 4
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bits_are_signs_of_weighted_votes():
     texts = ["", "one", "The hill, the hill and the river", " ".join(f"w{i % 700}" for i in range(40_000))]
     code = lambda word: int(span_hashes(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)]))[0])
