@@ -97,7 +97,8 @@ class UniqueShop:
         # An order without a status isn't published; its lines are left out before they are unpacked.
         rows = orders.where("status IS NOT NULL").select(parse_bigint("order_id").alias("order_id"), "items")
         lines = explode_pairs(rows, "items", ["order_id"]).where("quantity IS NOT NULL")
-        return keep_known(lines, t["products"], "article").groupBy("order_id", "article").agg(F.sum("quantity").alias("quantity"))
+        # Joined by article alone, all orders of a best-seller would be summed in one task.
+        return keep_known(lines, t["products"], "article", spread=True).groupBy("order_id", "article").agg(F.sum("quantity").alias("quantity"))
 
     def _left_out(self, users: DataFrame, products: DataFrame, orders: DataFrame, clients: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
         """Current rows that aren't in their table, and references of orders that became NULL."""

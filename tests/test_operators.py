@@ -144,7 +144,7 @@ def test_join_with_frequent_keys_equals_a_plain_join(spark):
     try:
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        for how in ("inner", "left"):
+        for how in ("left_semi", "inner", "left"):
             joined = join_spread(left, right, "name", how)
             assert sorted(joined.collect(), key=repr) == sorted(left.join(right, "name", how).collect(), key=repr)
         tasks = joined.where("name = 'hot'").groupBy(F.spark_partition_id()).count().collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from relnorm.plans import publish
 from relnorm.plans.ingest import migrate_export_files
@@ -72,3 +73,19 @@ def test_file_migration_without_new_files(spark, store_root, tmp_path):
     points.write_text("\n".join(["Postal_code,City,Street,House", *(",".join(map(quoted, r[1:])) for r in rows)]), encoding="utf-8")
     found = migrate_export_files(spark, str(folder), str(points), store_root)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, migrate_shop(spark, source).collect()))
+
+
+def test_lines_of_a_best_seller_are_summed_in_several_tasks(spark):
+    orders = spark.createDataFrame([(str(i), "New", "hot, 1, hot, 2, unknown, 5") for i in range(2000)], "order_id string, status string, items string")
+    products = spark.createDataFrame([("hot",), ("cold",)], "article string")
+    held = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for key, value in zip(held, ("false", "-1")):
+            spark.conf.set(key, value)
+        lines = publish.UniqueShop(None, None)._lines(orders, {"products": products})
+        tasks = lines.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("quantity"), F.max("quantity")).collect()
+    finally:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+    assert sum(r.n for r in tasks) == 2000 and {r[2] for r in tasks} | {r[3] for r in tasks} == {3}
+    assert max(r.n for r in tasks) < 1000
