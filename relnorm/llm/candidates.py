@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relnorm.llm.components import connected_components
+from relnorm.llm.components import connected_components, with_links
 from relnorm.session import materialize
 
 #: Bits that mark ids to read again; if most are set, more than needed are read.
@@ -57,6 +57,7 @@ def link_lists(
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
     hubs_each: int | None = 1,
     link_rest: Callable[[DataFrame], DataFrame] | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """(node, component) of all things in `lists` that link to another.
 
@@ -64,7 +65,8 @@ def link_lists(
     keeps all of these. `hubs_each` limits the hubs that a thing is compared with at first, where
     comparing is costly (None: all). `may_pair` says which entries
     `one` and `other` of a list, in ascending order of (n, id), can be alike; a pair that links
-    must meet it in at least one list. `known` holds links that need no comparison. `link_rest`, if
+    must meet it in at least one list. It may use columns of `details` (id, ...) too, so that pairs
+    in long lists are ruled out where they meet and never become rows. `known` holds links that need no comparison. `link_rest`, if
     there is a way without comparing all pairs, takes the entries (key, id) of lists that still hold
     several groups and returns the links (node, to) within them.
     """
@@ -87,11 +89,13 @@ def link_lists(
     apart = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
     placed = materialize(placed.join(apart, "key").distinct())
     if link_rest:
-        return connected_components(found.union(link_rest(placed)))
+        return with_links(groups, link_rest(placed))
+    if details:
+        placed = placed.join(details, "id")
     ordered = (
         (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
         & (F.struct("one.n", "one.id") < F.struct("other.n", "other.id"))
     )
     rest = placed.alias("one").join(placed.alias("other"), ordered & may_pair)
     rest = rest.select(F.col("one.id").alias("node"), F.col("other.id").alias("to")).distinct()
-    return connected_components(found.union(similar(screen(rest))))
+    return with_links(groups, similar(screen(rest)))

@@ -39,3 +39,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_nearest(links))
         before, after = after, links.select(state).first()
     return links.select("node", F.col("to").alias("component")).union(links.select("to", "to").distinct())
+
+
+def with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """What `connected_components` would give for the links that led to `groups` and for these (node, to).
+
+    Only the components that the new links touch are worked out again, each as one node.
+    """
+    for end in ("node", "to"):
+        placed = groups.select(F.col("node").alias(end), F.col("component").alias("_group"))
+        links = links.join(placed, end, "left").withColumn(end, F.coalesce("_group", end)).drop("_group")
+    moved = connected_components(links).toDF("component", "_to")
+    new = moved.select(F.col("component").alias("node"), "component").join(groups, "node", "left_anti")
+    return groups.union(new).join(moved, "component", "left").select("node", F.coalesce("_to", "component").alias("component"))

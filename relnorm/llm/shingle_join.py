@@ -16,12 +16,13 @@ Texts with the same set are one set throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.llm.candidates import is_marked, link_lists, marked_ids, shared_lists
@@ -33,6 +34,8 @@ WORDS = 5
 COMMON = 1 << 20
 #: Bits of a parity sketch.
 SKETCH_BITS = 1024
+#: Bits of the shorter sketch that goes with each entry of a long list.
+LIST_BITS = 256
 #: Shingles that a task counts at once.
 COUNTED = 3_000_000
 #: Largest size that may count as small.
@@ -203,12 +206,23 @@ def _keys(documents: DataFrame, common: np.ndarray, limit: int) -> DataFrame:
     return _over_texts(documents, keys, "key long, role byte, n int, id long")
 
 
+def _short_sketch() -> Column:
+    """The parity sketch of LIST_BITS bits: each is the parity of the bits that fall together."""
+    parts = range(LIST_BITS // 64)
+    return F.array(*(reduce(Column.bitwiseXOR, (F.col("sketch")[i] for i in range(part, SKETCH_BITS // 64, len(parts)))) for part in parts))
+
+
+def _sketches_allow(bits: int) -> Column:
+    """Whether the parity sketches of the sets `one` and `other` don't rule out a link."""
+    parts = (F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("other.sketch")[i])) for i in range(bits // 64))
+    return 7 * reduce(Column.__add__, parts) <= F.col("one.n") + F.col("other.n")
+
+
 def _screened(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pairs (node, to) of set ids that their parity sketches don't rule out."""
-    one = sketches.select(F.col("id").alias("node"), F.col("n").alias("n"), F.col("sketch").alias("one"))
-    other = sketches.select(F.col("id").alias("to"), F.col("n").alias("m"), F.col("sketch").alias("other"))
-    apart = F.aggregate(F.zip_with("one", "other", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
-    return pairs.join(one, "node").join(other, "to").where(7 * apart <= F.col("n") + F.col("m")).select("node", "to")
+    one, other = sketches.alias("one"), sketches.alias("other")
+    both = pairs.join(one, F.col("node") == F.col("one.id")).join(other, F.col("to") == F.col("other.id"))
+    return both.where(_sketches_allow(SKETCH_BITS)).select("node", "to")
 
 
 def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -239,9 +253,10 @@ def _links(documents: DataFrame, sketches: DataFrame, sizes: dict[int, int]) ->
     return link_lists(
         lists.where(F.col("role") < _SUBSET),
         lambda pairs: _similar(documents, pairs),
-        (F.col("one.role") == _INDEXED) & (3 * F.col("other.n") <= 4 * F.col("one.n")),
+        (F.col("one.role") == _INDEXED) & (3 * F.col("other.n") <= 4 * F.col("one.n")) & _sketches_allow(LIST_BITS),
         known=exact,
         screen=lambda pairs: _screened(sketches, pairs),
+        details=sketches.select("id", _short_sketch().alias("sketch")),
     )
 
 

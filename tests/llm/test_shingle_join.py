@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from relnorm.llm import shingle_join
-from relnorm.llm.components import connected_components
+from relnorm.llm.components import connected_components, with_links
 from relnorm.llm.shingle_join import group_documents, group_similar, small_boundary
 from tests.conftest import data_dir
 
@@ -76,6 +76,30 @@ def test_long_chain(spark):
     assert rows == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
+def test_more_links_join_components(spark):
+    draw = random.Random(4)
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(220)]
+    table = lambda rows: spark.createDataFrame(rows, "node long, to long")
+    whole = {r.node: r.component for r in connected_components(table(links)).collect()}
+    rows = with_links(connected_components(table(links[:120])), table(links[120:])).collect()
+    assert {r.node: r.component for r in rows} == whole and len(rows) == len(whole)
+
+
+def test_unlike_texts_of_a_long_list_never_become_pairs(spark, monkeypatch):
+    """All texts share a passage, but too little for a link."""
+    draw = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + [str(draw.random()) for _ in range(40)]) for _ in range(200)]
+    compared, similar = [], shingle_join._similar
+    monkeypatch.setattr(shingle_join, "_similar", lambda documents, pairs: compared.append(pairs.count()) or similar(documents, pairs))
+    screened, screen = [], shingle_join._screened
+    monkeypatch.setattr(shingle_join, "_screened", lambda sketches, pairs: screened.append(pairs.count()) or screen(sketches, pairs))
+    monkeypatch.setattr(shingle_join, "COMMON", 1)
+    rows = group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in rows) and len(rows) == 200
+    assert sum(compared) < 200 and sum(screened) < 20 * 200
+
+
 def test_boundary_follows_the_sizes():
     assert small_boundary({3: 1000}) >= 3 and small_boundary({500: 10}) >= 0
 
