@@ -41,12 +41,19 @@ def is_marked(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def shared_lists(entries: DataFrame) -> DataFrame:
-    """Entries of lists that hold two things or more, with the `least` and `most` (n, id) of each."""
-    entries = entries.repartition("key")
-    member = F.struct("n", "id")
-    ends = entries.groupBy("key").agg(F.min(member).alias("least"), F.max(member).alias("most"), F.max("role").alias("kind"))
-    # With `kind`, both sides need the same columns, so the entries are made and moved once.
-    return materialize(entries.join(ends.where("least.id != most.id"), "key"))
+    """Entries of lists that hold two things or more, with the `least` and `most` (n, id) of each.
+
+    Copies share many lists, most of them with nothing else in it. Of lists with the same entries
+    one stays, since the others lead to the same pairs.
+    """
+    entries = entries.where("key IS NOT NULL").repartition("key")
+    member, code = F.struct("n", "id"), F.xxhash64("id", "role")
+    # Sums of 32 bits each, which don't overflow; entries that several tasks found count each time.
+    sums = F.sum(F.shiftright(code, 32)).alias("high"), F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("low")
+    ends = entries.groupBy("key").agg(F.min(member).alias("least"), F.max(member).alias("most"), *sums)
+    first = ends.where("least.id != most.id").groupBy("high", "low", "least", "most").agg(F.min("key").alias("key"))
+    # Both sides need the same columns and no NULL keys, so the entries are made and moved once.
+    return materialize(entries.join(first.select("key", "least", "most"), "key"))
 
 
 def link_lists(

@@ -6,9 +6,9 @@ the same. Large sets go into inverted lists under their rarest shingles, as many
 set can't all lack; the lists are scanned for candidates, which are then compared whole. The
 boundary between small and large is where the estimated work is least.
 
-A pair of candidates is first compared by parity sketches: 1024 bits that tell whether an odd
-number of a set's shingles fall on each. Sets differ in at least as many shingles as their
-sketches in bits, which rules out most pairs before whole sets are read.
+A pair of candidates is first compared by parity sketches: bits, at least one for each shingle,
+that tell whether an odd number of a set's shingles fall on each. Sets differ in at least as many
+shingles as their sketches in bits, which rules out most pairs before whole sets are read.
 
 Texts with the same set are one set throughout.
 """
@@ -32,7 +32,7 @@ from relnorm.session import materialize
 WORDS = 5
 #: Shingles that go last in the order of rarity, by how often they occur; the order affects speed only.
 COMMON = 1 << 20
-#: Bits of a parity sketch.
+#: Least bits of a parity sketch; sets of more shingles have longer ones, by powers of two.
 SKETCH_BITS = 1024
 #: Bits of the shorter sketch that goes with each entry of a long list.
 LIST_BITS = 256
@@ -91,11 +91,13 @@ class _Sets:
         sums = running_sums(mixed(self.codes + np.uint64(1)))
         self.id = mixed(sums[self.first + self.size] - sums[self.first] + self.size.astype(np.uint64)).astype(np.int64)
 
-    def sketches(self) -> np.ndarray:
-        """A row of 64-bit integers for each text: the parity sketch."""
-        spot = self.owner * SKETCH_BITS + (self.codes % np.uint64(SKETCH_BITS)).astype(np.int64)
-        odd = np.bincount(spot, minlength=len(self.size) * SKETCH_BITS) & 1
-        return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(self.size), -1)
+    def sketches(self, least: int, most: int) -> pa.ListArray:
+        """The parity sketch of each text as 64-bit integers: a power of two of bits, from `least` to `most`."""
+        bits = np.clip(1 << np.ceil(np.log2(np.maximum(self.size, 1))).astype(np.int64), least, most)
+        stops = np.concatenate([[0], np.cumsum(bits)])
+        spot = stops[self.owner] + (self.codes & (bits - 1).astype(np.uint64)[self.owner]).astype(np.int64)
+        odd = np.bincount(spot, minlength=stops[-1]) & 1
+        return pa.ListArray.from_arrays((stops // 64).astype(np.int32), pa.array(np.packbits(odd.astype(bool)).view(np.int64)))
 
     def only(self, texts: np.ndarray) -> np.ndarray:
         """Which shingles belong to the texts marked."""
@@ -206,23 +208,34 @@ def _keys(documents: DataFrame, common: np.ndarray, limit: int) -> DataFrame:
     return _over_texts(documents, keys, "key long, role byte, n int, id long")
 
 
-def _short_sketch() -> Column:
-    """The parity sketch of LIST_BITS bits: each is the parity of the bits that fall together."""
-    parts = range(LIST_BITS // 64)
-    return F.array(*(reduce(Column.bitwiseXOR, (F.col("sketch")[i] for i in range(part, SKETCH_BITS // 64, len(parts)))) for part in parts))
+def _sketches_allow(differing: Column) -> Column:
+    """Whether sets `one` and `other` may link, by their sizes and the bits in which their sketches differ."""
+    alike = (3 * F.col("one.n") <= 4 * F.col("other.n")) & (3 * F.col("other.n") <= 4 * F.col("one.n"))
+    return alike & (7 * differing <= F.col("one.n") + F.col("other.n"))
 
 
-def _sketches_allow(bits: int) -> Column:
-    """Whether the parity sketches of the sets `one` and `other` don't rule out a link."""
-    parts = (F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("other.sketch")[i])) for i in range(bits // 64))
-    return 7 * reduce(Column.__add__, parts) <= F.col("one.n") + F.col("other.n")
+def _short_difference() -> Column:
+    """Bits in which the short sketches of `one` and `other` differ."""
+    return reduce(Column.__add__, (F.bit_count(F.col("one.short")[i].bitwiseXOR(F.col("other.short")[i])) for i in range(LIST_BITS // 64)))
+
+
+def _difference() -> Column:
+    """Bits in which the sketches of `one` and `other` differ, the longer one folded to the other's length.
+
+    Of sets that may link, no sketch is longer than twice the other.
+    """
+    one, other = F.col("one.sketch"), F.col("other.sketch")
+    size = F.least(F.size(one), F.size(other))
+    both = lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+    folded = lambda a: F.when(F.size(a) > size, both(F.slice(a, 1, size), F.slice(a, size + 1, size))).otherwise(a)
+    return F.aggregate(both(folded(one), folded(other)), F.lit(0), lambda total, x: total + F.bit_count(x))
 
 
 def _screened(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pairs (node, to) of set ids that their parity sketches don't rule out."""
     one, other = sketches.alias("one"), sketches.alias("other")
     both = pairs.join(one, F.col("node") == F.col("one.id")).join(other, F.col("to") == F.col("other.id"))
-    return both.where(_sketches_allow(SKETCH_BITS)).select("node", "to")
+    return both.where(_sketches_allow(_difference())).select("node", "to")
 
 
 def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -253,10 +266,10 @@ def _links(documents: DataFrame, sketches: DataFrame, sizes: dict[int, int]) ->
     return link_lists(
         lists.where(F.col("role") < _SUBSET),
         lambda pairs: _similar(documents, pairs),
-        (F.col("one.role") == _INDEXED) & (3 * F.col("other.n") <= 4 * F.col("one.n")) & _sketches_allow(LIST_BITS),
+        (F.col("one.role") == _INDEXED) & _sketches_allow(_short_difference()),
         known=exact,
-        screen=lambda pairs: _screened(sketches, pairs),
-        details=sketches.select("id", _short_sketch().alias("sketch")),
+        screen=lambda pairs: _screened(sketches.drop("short"), pairs),
+        details=sketches.select("id", "short"),
     )
 
 
@@ -273,17 +286,19 @@ def group_similar(documents: DataFrame) -> DataFrame:
     doc_id = documents.schema["doc_id"].dataType.simpleString()
 
     def sizes_of(sets, batch, state):
-        stops = np.arange(len(sets.size) + 1, dtype=np.int32) * (SKETCH_BITS // 64)
-        sketches = pa.ListArray.from_arrays(stops, pa.array(sets.sketches().ravel()))
-        yield {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sets.size), "id": pa.array(sets.id), "sketch": sketches}
+        yield {
+            "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sets.size), "id": pa.array(sets.id),
+            "sketch": sets.sketches(SKETCH_BITS, 1 << 62), "short": sets.sketches(LIST_BITS, LIST_BITS),
+        }
 
-    texts = materialize(_over_texts(documents, sizes_of, f"doc_id {doc_id}, n_shingles long, id long, sketch array<long>", "doc_id"))
+    schema = f"doc_id {doc_id}, n_shingles long, id long, sketch array<long>, short array<long>"
+    texts = materialize(_over_texts(documents, sizes_of, schema, "doc_id"))
     sets = texts.where("n_shingles > 0").groupBy("id").agg(
-        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("short").alias("short")
     )
     sets = materialize(sets)
     small = sets.groupBy(F.least("n", F.lit(2 * SMALL_LIMIT)).alias("n")).count()
-    groups = _links(documents, sets.select("id", "n", "sketch"), {row["n"]: row["count"] for row in small.collect()})
+    groups = _links(documents, sets.select("id", "n", "sketch", "short"), {row["n"]: row["count"] for row in small.collect()})
     grouped = sets.join(groups, sets["id"] == groups["node"], "left").select("id", "least", F.coalesce("component", "id").alias("group"))
     named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group").select("id", "component_id")
     alone = texts.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

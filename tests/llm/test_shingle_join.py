@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from relnorm.llm import shingle_join
+from relnorm.llm.candidates import shared_lists
 from relnorm.llm.components import connected_components, with_links
 from relnorm.llm.shingle_join import group_documents, group_similar, small_boundary
 from tests.conftest import data_dir
@@ -100,6 +101,25 @@ def test_unlike_texts_of_a_long_list_never_become_pairs(spark, monkeypatch):
     assert sum(compared) < 200 and sum(screened) < 20 * 200
 
 
+def test_long_texts_with_a_shared_passage_are_not_compared_whole(spark, monkeypatch):
+    draw = random.Random(6)
+    passage = [f"p{i}" for i in range(1500)]
+    texts = [" ".join(passage + [str(draw.random()) for _ in range(1500 + 40 * i)]) for i in range(12)]
+    compared, similar = [], shingle_join._similar
+    monkeypatch.setattr(shingle_join, "_similar", lambda documents, pairs: compared.append(pairs.count()) or similar(documents, pairs))
+    texts.append(texts[3].replace("p700 ", ""))
+    rows = group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i for i in range(12)} | {12: 3}
+    assert 1 <= sum(compared) <= 2
+
+
+def test_lists_with_the_same_entries_are_kept_once(spark):
+    lists = {1: "ab", 2: "ab", 3: "abc", 4: "a", 5: "ab", 6: "cd"}
+    rows = [(key, 0, 9, ord(name)) for key, names in lists.items() for name in names] + [(7, 0, 9, 97), (7, 1, 9, 98)]
+    kept = shared_lists(spark.createDataFrame(rows, "key long, role byte, n int, id long")).collect()
+    assert sorted((r.key, chr(r.id)) for r in kept) == [(1, "a"), (1, "b"), (3, "a"), (3, "b"), (3, "c"), (6, "c"), (6, "d"), (7, "a"), (7, "b")]
+
+
 def test_boundary_follows_the_sizes():
     assert small_boundary({3: 1000}) >= 3 and small_boundary({500: 10}) >= 0
 
