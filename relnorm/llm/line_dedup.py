@@ -223,7 +223,8 @@ def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> Data
 
     place = F.struct("doc_id", "line_no", "text_code")
     lines = located.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    grouped = lines.join(groups, lines["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
+    grouped = lines.join(groups, lines["id"] == groups["node"], "left").where("n > 1 OR component IS NOT NULL")
+    grouped = grouped.withColumn("group", F.coalesce("component", "id"))
     heads = grouped.groupBy("group").agg(F.min("first").alias("head"), F.sum("n").alias("times")).where("times > 1")
     heads = grouped.join(heads, "group").select("id", "head")
     return located.join(heads, "id").where(~place.eqNullSafe(F.col("head"))).select(
@@ -237,21 +238,20 @@ def _by_text(repeats: DataFrame) -> DataFrame:
     return repeats.groupBy("doc_id", "text_code").agg(F.array_sort(F.collect_list(line)).alias("repeats"), F.sum("chars").alias("repeated_chars"))
 
 
-def _with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """(doc_id, text, found, row) of documents: their repeats and repeated_chars, NULL where no line repeats, and all columns."""
+def _with_repeats(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """(doc_id, text_code, ...) rows with `found`: the text's repeats and repeated_chars, NULL where no line repeats."""
     found = _by_text(repeats).select(
         F.col("doc_id").alias("found_id"), F.col("text_code").alias("found_code"), F.struct("repeats", "repeated_chars").alias("found")
     )
-    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
-    same = rows["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(rows["text"]) == found["found_code"])
-    return rows.join(found, same, "left").select("doc_id", "text", "found", "row")
+    same = texts["doc_id"].eqNullSafe(found["found_id"]) & (texts["text_code"] == found["found_code"])
+    return texts.join(found, same, "left").drop("found_id", "found_code")
 
 
-def _text_left() -> Column:
-    """The text without the lines in `found`."""
+def _text_left(text: str) -> Column:
+    """The column `text` without the lines in `found`."""
     drop = F.transform("found.repeats", lambda line: line["line_no"])
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(drop, i + 1))
-    return F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(drop, i + 1))
+    return F.when(F.col("found").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
 
 
 def _near_copies(documents: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -282,7 +282,7 @@ def _near_copies(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     marks = coded.select("*", F.xxhash64("doc_id").alias("mark"))
     texts = marks.mapInArrow(marked, marks.schema)  # so that few other texts are moved for the joins
     copies = likely.join(texts, (F.col("copy_id") == F.col("doc_id")) & (F.col("copy_code") == F.col("text_code"))).select(*likely.columns, "text")
-    sources = _with_repeats(texts.select("doc_id", "text"), repeats).select(F.col("doc_id").alias("source"), _text_left().alias("left"))
+    sources = _with_repeats(texts, repeats).select(F.col("doc_id").alias("source"), _text_left("text").alias("left"))
     pairs = copies.join(sources.where("left IS NOT NULL"), "source").select("copy_id", "copy_code", "text", "left")
     return pairs.mapInArrow(compare, likely.select("copy_id", "copy_code").schema).distinct()
 
@@ -295,9 +295,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     repeats = materialize(repeated_lines(documents))
     copies = _near_copies(documents, repeats)
-    rows = _with_repeats(documents, repeats)
-    rows = rows.join(copies, (rows["doc_id"] == copies["copy_id"]) & (F.xxhash64(rows["text"]) == copies["copy_code"]), "left")
-    text = F.when(F.col("copy_id").isNull(), _text_left()).otherwise(F.col("text"))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_code"), F.struct(*documents.columns).alias("row"))
+    rows = _with_repeats(rows, repeats)
+    rows = rows.join(copies, (rows["doc_id"] == copies["copy_id"]) & (rows["text_code"] == copies["copy_code"]), "left")
+    text = F.when(F.col("copy_id").isNull(), _text_left("row.text")).otherwise(F.col("row.text"))
     return rows.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))
 
 
@@ -307,7 +308,8 @@ def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     repeats is an array of (line_no, first_doc_id, first_line_no); documents without any have an empty one.
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return _with_repeats(documents, repeated_lines(documents)).select(
+    coded = documents.select("doc_id", F.xxhash64("text").alias("text_code"))  # so that no text is moved
+    return _with_repeats(coded, repeated_lines(documents)).select(
         "doc_id",
         F.coalesce(F.size("found.repeats"), F.lit(0)).alias("n_repeated"),
         F.coalesce("found.repeated_chars", F.lit(0)).alias("repeated_chars"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import cache
 
 from relnorm.llm.line_dedup import EDITS, LEAST_CHARS, LEAST_WORDS, dedup_document_lines, drop_repeated_lines, edit_distance, repeated_lines
@@ -122,6 +123,12 @@ def test_texts_made_of_lines_from_several_documents_lose_them(spark):
     assert got == dict(rows) | {3: "Own words", 4: "Mine", 6: "Over and over and over again."}
 
 
+def test_repeats_are_listed_without_moving_texts(spark, capsys):
+    dedup_document_lines(spark, data_dir("sf0.001")).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any(re.search(r"\btext#", columns) for columns in moved)
+
+
 def test_documents(spark):
     folder = data_dir("sf0.001")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
