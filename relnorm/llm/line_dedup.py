@@ -295,11 +295,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     repeats = materialize(repeated_lines(documents))
     copies = _near_copies(documents, repeats)
+    whole = (repeats["doc_id"] == copies["copy_id"]) & (repeats["text_code"] == copies["copy_code"])
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_code"), F.struct(*documents.columns).alias("row"))
-    rows = _with_repeats(rows, repeats)
-    rows = rows.join(copies, (rows["doc_id"] == copies["copy_id"]) & (rows["text_code"] == copies["copy_code"]), "left")
-    text = F.when(F.col("copy_id").isNull(), _text_left("row.text")).otherwise(F.col("row.text"))
-    return rows.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))
+    rows = _with_repeats(rows, repeats.join(copies, whole, "left_anti"))  # the only step that moves all texts
+    return rows.select(*((_text_left("row.text") if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def dedup_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
