@@ -19,24 +19,32 @@ from pyspark.sql import functions as F
 from relnorm.llm.components import connected_components, with_links
 from relnorm.session import materialize
 
-#: Bits that mark ids to read again; if most are set, more than needed are read.
+#: Most bits that mark ids to read again; if most are set, more than needed are read.
 FILTER_BITS = 1 << 26
+#: Bits for each id marked, if there are few.
+BITS_EACH = 64
 
 
 def marked_ids(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for each `id` (long)."""
+    """A bitmap with a bit set for each `id` (long), of a power of two of bits.
+
+    Every task gets a copy, so it is folded as long as few bits are set.
+    """
     spot = F.pmod("id", F.lit(FILTER_BITS)) + 1
     parts = ids.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts.collect():  # FILTER_BITS / 32768 rows of 4 KB at most
         at = (row.bucket - 1) * 4096
         bits[at : at + 4096] |= np.frombuffer(row.bits, np.uint8)
+    held = int(np.bitwise_count(bits).sum())
+    while len(bits) > 1 and 4 * len(bits) >= BITS_EACH * held:
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
     return bits
 
 
 def is_marked(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which ids have their bit set; a few others may share it."""
-    spot = ids % FILTER_BITS
+    spot = ids % (8 * len(bits))
     return (bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)
 
 

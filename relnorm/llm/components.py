@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relnorm.session import materialize
@@ -12,17 +12,15 @@ def _nearest(links: DataFrame) -> DataFrame:
     """Links (node, to) regrouped so that each node's neighbours meet at its smallest neighbour.
 
     One step looks at larger neighbours, the next at smaller ones; repeated, every component
-    becomes a star around its smallest node.
+    becomes a star around its smallest node. Windows find the smallest neighbour in the same
+    shuffle that brings the neighbours together.
     """
-    both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-    outward = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-    outward = outward.distinct()
-    least = outward.groupBy("node").agg(F.min("to").alias("least"))
-    inward = outward.join(least, "node")
-    moved = inward.select(F.col("to").alias("node"), F.col("least").alias("to"))
-    kept = least.select("node", F.col("least").alias("to"))
-    return moved.union(kept).where("node > to").distinct()
+    least = F.min("to").over(Window.partitionBy("node"))
+    both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to"))).withColumn("least", least)
+    outward = both.where("to > node").select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
+    inward = outward.withColumn("least", least)
+    moved = F.array(*(F.struct(F.col(end).alias("node"), F.col("least").alias("to")) for end in ("node", "to")))
+    return inward.select(F.inline(moved)).where("node > to").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from relnorm.llm import shingle_join
-from relnorm.llm.candidates import shared_lists
-from relnorm.llm.components import connected_components, with_links
+from relnorm.llm.candidates import is_marked, marked_ids, shared_lists
+from relnorm.llm.components import _nearest, connected_components, with_links
 from relnorm.llm.shingle_join import group_documents, group_similar, small_boundary
 from tests.conftest import data_dir
 
@@ -86,6 +87,22 @@ def test_more_links_join_components(spark):
     assert {r.node: r.component for r in rows} == whole and len(rows) == len(whole)
 
 
+def test_a_round_of_components_moves_links_three_times(spark, capsys):
+    """However few links there are, each shuffle writes files for every partition."""
+    _nearest(spark.createDataFrame([(2, 1), (3, 2)], "node long, to long")).explain("simple")
+    assert 1 <= capsys.readouterr().out.count("Exchange hashpartitioning") <= 3
+
+
+def test_few_ids_need_a_small_bitmap(spark):
+    draw = random.Random(7)
+    ids = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(500)]
+    bits = marked_ids(spark.createDataFrame([(i,) for i in ids], "id long"))
+    assert is_marked(bits, np.array(ids)).all() and len(bits) <= 8192
+    others = np.array([draw.randrange(-(1 << 63), 1 << 63) for _ in range(5000)])
+    assert is_marked(bits, others).mean() < 0.05
+    assert not is_marked(marked_ids(spark.createDataFrame([], "id long")), others).any()
+
+
 def test_unlike_texts_of_a_long_list_never_become_pairs(spark, monkeypatch):
     """All texts share a passage, but too little for a link."""
     draw = random.Random(5)
