@@ -16,7 +16,6 @@ Texts with the same set are one set throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -34,8 +33,8 @@ WORDS = 5
 COMMON = 1 << 20
 #: Least bits of a parity sketch; sets of more shingles have longer ones, by powers of two.
 SKETCH_BITS = 1024
-#: Bits of the shorter sketch that goes with each entry of a long list.
-LIST_BITS = 256
+#: Most bits of the sketch that goes with each entry of a list; longer ones are folded.
+LIST_BITS = 4096
 #: Shingles that a task counts at once.
 COUNTED = 3_000_000
 #: Largest size that may count as small.
@@ -91,9 +90,9 @@ class _Sets:
         sums = running_sums(mixed(self.codes + np.uint64(1)))
         self.id = mixed(sums[self.first + self.size] - sums[self.first] + self.size.astype(np.uint64)).astype(np.int64)
 
-    def sketches(self, least: int, most: int) -> pa.ListArray:
-        """The parity sketch of each text as 64-bit integers: a power of two of bits, from `least` to `most`."""
-        bits = np.clip(1 << np.ceil(np.log2(np.maximum(self.size, 1))).astype(np.int64), least, most)
+    def sketches(self) -> pa.ListArray:
+        """The parity sketch of each text as 64-bit integers: a power of two of bits, `SKETCH_BITS` at least."""
+        bits = np.maximum(1 << np.ceil(np.log2(np.maximum(self.size, 1))).astype(np.int64), SKETCH_BITS)
         stops = np.concatenate([[0], np.cumsum(bits)])
         spot = stops[self.owner] + (self.codes & (bits - 1).astype(np.uint64)[self.owner]).astype(np.int64)
         odd = np.bincount(spot, minlength=stops[-1]) & 1
@@ -214,9 +213,12 @@ def _sketches_allow(differing: Column) -> Column:
     return alike & (7 * differing <= F.col("one.n") + F.col("other.n"))
 
 
-def _short_difference() -> Column:
-    """Bits in which the short sketches of `one` and `other` differ."""
-    return reduce(Column.__add__, (F.bit_count(F.col("one.short")[i].bitwiseXOR(F.col("other.short")[i])) for i in range(LIST_BITS // 64)))
+def _folded(sketch: str, most: int) -> Column:
+    """The column `sketch`, or what it would be with `most` bits if it has more."""
+    size = F.lit(most // 64)
+    every = lambda i: F.sequence(i, F.size(sketch), size)
+    fold = lambda i: F.aggregate(every(i), F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(F.element_at(sketch, at)))
+    return F.when(F.size(sketch) <= size, F.col(sketch)).otherwise(F.transform(F.sequence(F.lit(1), size), fold))
 
 
 def _difference() -> Column:
@@ -266,10 +268,10 @@ def _links(documents: DataFrame, sketches: DataFrame, sizes: dict[int, int]) ->
     return link_lists(
         lists.where(F.col("role") < _SUBSET),
         lambda pairs: _similar(documents, pairs),
-        (F.col("one.role") == _INDEXED) & _sketches_allow(_short_difference()),
+        (F.col("one.role") == _INDEXED) & _sketches_allow(_difference()),
         known=exact,
-        screen=lambda pairs: _screened(sketches.drop("short"), pairs),
-        details=sketches.select("id", "short"),
+        screen=lambda pairs: _screened(sketches, pairs),
+        details=sketches.select("id", _folded("sketch", LIST_BITS).alias("sketch")),
     )
 
 
@@ -288,17 +290,17 @@ def group_similar(documents: DataFrame) -> DataFrame:
     def sizes_of(sets, batch, state):
         yield {
             "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sets.size), "id": pa.array(sets.id),
-            "sketch": sets.sketches(SKETCH_BITS, 1 << 62), "short": sets.sketches(LIST_BITS, LIST_BITS),
+            "sketch": sets.sketches(),
         }
 
-    schema = f"doc_id {doc_id}, n_shingles long, id long, sketch array<long>, short array<long>"
+    schema = f"doc_id {doc_id}, n_shingles long, id long, sketch array<long>"
     texts = materialize(_over_texts(documents, sizes_of, schema, "doc_id"))
     sets = texts.where("n_shingles > 0").groupBy("id").agg(
-        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("short").alias("short")
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
     )
     sets = materialize(sets)
     small = sets.groupBy(F.least("n", F.lit(2 * SMALL_LIMIT)).alias("n")).count()
-    groups = _links(documents, sets.select("id", "n", "sketch", "short"), {row["n"]: row["count"] for row in small.collect()})
+    groups = _links(documents, sets.select("id", "n", "sketch"), {row["n"]: row["count"] for row in small.collect()})
     grouped = sets.join(groups, sets["id"] == groups["node"], "left").select("id", "least", F.coalesce("component", "id").alias("group"))
     named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group").select("id", "component_id")
     alone = texts.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -118,6 +118,27 @@ def test_unlike_texts_of_a_long_list_never_become_pairs(spark, monkeypatch):
     assert sum(compared) < 200 and sum(screened) < 20 * 200
 
 
+def test_texts_that_share_most_words_without_a_link_never_become_pairs(spark, monkeypatch):
+    draw = random.Random(9)
+    passage = [f"p{i}" for i in range(250)]
+    texts = [" ".join(passage + [str(draw.random()) for _ in range(150)]) for _ in range(100)]
+    screened, screen = [], shingle_join._screened
+    monkeypatch.setattr(shingle_join, "_screened", lambda sketches, pairs: screened.append(pairs.count()) or screen(sketches, pairs))
+    monkeypatch.setattr(shingle_join, "COMMON", 1)
+    rows = group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in rows) and len(rows) == 100
+    assert screened[1] < 100
+
+
+def test_folded_sketches_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LIST_BITS", 1024)
+    draw = random.Random(10)
+    words = [str(draw.random()) for _ in range(5000)]
+    texts = {0: " ".join(words), 1: " ".join(words[600:]), 2: " ".join(words[1200:]), 3: " ".join(words[:2500])}
+    rows = group_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == all_pairs(texts)
+
+
 def test_long_texts_with_a_shared_passage_are_not_compared_whole(spark, monkeypatch):
     draw = random.Random(6)
     passage = [f"p{i}" for i in range(1500)]
