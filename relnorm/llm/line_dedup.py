@@ -1,8 +1,10 @@
 """Near-duplicate lines by a segment-partition edit join, and their removal from texts.
 
 Two lines are alike if at most one word has to be inserted, deleted or replaced to turn one into
-the other, however long the word is. A line is cut into one segment more than that, so one half at
-least survives unchanged in a line that is alike. The changed half is cut in the same way again,
+the other, however long the word is. So nearly half of a line, from its first or its last word on,
+is the same in a line that is alike, and only lines that share such an end with another go further.
+A line is cut into one segment more than words may differ, so one half at least survives unchanged in
+a line that is alike. The changed half is cut in the same way again,
 so that three quarters survive in all: copies of one long line with several changed words each
 share many halves, but hardly ever three quarters. An index holds these by the line's number of
 words; each line looks up what can match a line of its own length or one word less. Candidates are
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from relnorm.llm.candidates import is_marked, link_lists, marked_ids, shared_lists
 from relnorm.llm.shingle_join import shared_least, shingle_sets
-from relnorm.llm.spans import SpanHashes, gathered, mixed, span_hashes, text_chunks, word_spans
+from relnorm.llm.spans import SpanHashes, gathered, mixed, text_chunks, word_hashes, word_spans
 from relnorm.session import materialize
 
 #: Words that differ between two lines that are alike.
@@ -36,28 +38,15 @@ LEAST_CHARS = 20
 #: Only a text with a larger share of lines from one earlier document is compared with it as a whole.
 COPIED = 0.5
 _INDEXED, _PROBE = 0, 1
-_LINE = np.arange(256) != 0x0A
 
 
 class _Lines:
-    """Lines of a chunk, if long enough: text, number, characters, words and a code of the words."""
+    """Lines as spans of hashed words, with a code of the words of each."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, least_chars: int):
-        starts, ends, text = word_spans(data, bounds, _LINE)
-        word_starts, word_ends, _ = word_spans(data, bounds)
-        first, stop = np.searchsorted(word_starts, starts), np.searchsorted(word_ends, ends, "right")
-        spoken = first < stop
-        first, stop, text = first[spoken], stop[spoken], text[spoken]
-        starts, ends = word_starts[first], word_ends[stop - 1]
-        place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        chars = place[ends] - place[starts]
-        long = chars >= least_chars
-        breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
-        self.number = (breaks[starts] - breaks[bounds[text]] + 1)[long]
-        self.text, self.chars, self.start, self.size = text[long], chars[long], first[long], (stop - first)[long]
-        self.words = span_hashes(data, word_starts, word_ends)
-        self.hashes = SpanHashes(self.words)
-        self.code = self.hashes(self.start, self.start + self.size).astype(np.int64)
+    def __init__(self, words: np.ndarray, start: np.ndarray, size: np.ndarray):
+        self.words, self.start, self.size = words, start, size
+        self.hashes = SpanHashes(words)
+        self.code = self.hashes(start, start + size).astype(np.int64)
 
     def unseen(self, seen: set[int], among: np.ndarray | None = None) -> np.ndarray:
         """Rows of lines that are not in `seen` yet; adds them."""
@@ -68,6 +57,47 @@ class _Lines:
                 rows.append(row)
         return np.array(rows, np.int64)
 
+    def ends(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of nearly half of each line, from either end, and which of them count.
+
+        A changed word leaves one half as it was, so lines that are alike have a key in common. A
+        line also has the keys of one with a word less, if these are of another length.
+        """
+        start, stop, size = self.start[rows], self.start[rows] + self.size[rows], self.size[rows]
+        keys, counts = [], []
+        for shorter in range(EDITS + 1):
+            part = _end_words(size - shorter)
+            keys += [self.hashes(start, start + part), ~self.hashes(stop - part, stop)]
+            counts += [(size - shorter >= LEAST_WORDS) & ((part != _end_words(size)) | (shorter == 0))] * 2
+        return np.stack(keys, axis=1).astype(np.int64), np.stack(counts, axis=1)
+
+
+class _TextLines(_Lines):
+    """The lines of a chunk of texts, if long enough, with their text, number and characters."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, least_chars: int):
+        word_starts, word_ends, _ = word_spans(data, bounds)
+        breaks = np.flatnonzero(data == 0x0A)
+        first = np.searchsorted(word_starts, np.sort(np.concatenate([bounds[:-1], breaks + 1])))
+        stop = np.append(first[1:], len(word_starts))
+        spoken = first < stop
+        first, stop = first[spoken], stop[spoken]
+        starts, ends = word_starts[first], word_ends[stop - 1]
+        inner = np.flatnonzero((data & 0xC0) == 0x80)  # bytes that continue a character
+        chars = ends - starts - np.searchsorted(inner, ends) + np.searchsorted(inner, starts)
+        long = chars >= least_chars
+        first, stop, starts, self.chars = first[long], stop[long], starts[long], chars[long]
+        self.text = np.searchsorted(bounds, starts, "right") - 1
+        self.number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, bounds[self.text]) + 1
+        super().__init__(word_hashes(data, word_starts, word_ends), first, stop - first)
+
+
+def _end_words(size: np.ndarray) -> np.ndarray:
+    """Half the words of a line, rounded down to three binary digits so that most lines of similar length agree."""
+    half = size // 2
+    cut = np.maximum(np.frexp(half)[1] - 3, 0)
+    return half >> cut << cut
+
 
 def _without(lines: _Lines, rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A key of each line without its words from `begin` to `end`: what is left, and where the gap is."""
@@ -124,60 +154,96 @@ def edit_distance(one: Sequence, other: Sequence, most: int = EDITS) -> int:
     return distance
 
 
-def _similar(documents: DataFrame, pairs: DataFrame, least_chars: int) -> DataFrame:
-    """Those pairs (node, to) of line codes whose lines are alike."""
-    pairs = materialize(pairs)
-    bits = documents.sparkSession.sparkContext.broadcast(marked_ids(pairs.select(F.explode(F.array("node", "to")).alias("id"))))
+def _likely_lines(documents: DataFrame, ends: DataFrame, least_chars: int) -> DataFrame:
+    """(id, words) of the lines that share one of the keys `ends` (id, key) with another line.
+
+    A line comes once from each task that finds it. A few others may be among them.
+    """
+    shared = ends.repartition("key").groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least != most")
+    bits = documents.sparkSession.sparkContext.broadcast(marked_ids(shared.select(F.col("key").alias("id"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for _, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds, least_chars)
-                rows = lines.unseen(seen, is_marked(bits.value, lines.code))
+                lines = _TextLines(data, bounds, least_chars)
+                keys, counts = lines.ends(np.arange(len(lines.code)))
+                rows = lines.unseen(seen, (is_marked(bits.value, keys) & counts).any(axis=1))
                 if len(rows):
                     words = pa.array(gathered(lines.words, lines.start[rows], lines.size[rows]).astype(np.int64))
                     stops = np.concatenate([[0], np.cumsum(lines.size[rows])]).astype(np.int32)
                     yield pa.RecordBatch.from_pydict({"id": pa.array(lines.code[rows]), "words": pa.ListArray.from_arrays(stops, words)})
 
+    return materialize(documents.select("text").mapInArrow(read, "id long, words array<long>"))
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[_Lines]:
+    """The lines of (id, words) rows."""
+    for batch in batches:
+        words = batch.column("words")
+        stops = words.offsets.to_numpy().astype(np.int64)
+        yield _Lines(words.flatten().to_numpy().astype(np.uint64), stops[:-1] - stops[0], np.diff(stops))
+
+
+def _similar(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those pairs (node, to) of line codes whose lines are alike."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [edit_distance(a, b) <= EDITS for a, b in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist())]
             yield batch.select(["node", "to"]).filter(pa.array(near, pa.bool_()))
 
-    lines = documents.select("text").mapInArrow(read, "id long, words array<long>").dropDuplicates(["id"])
+    lines = lines.dropDuplicates(["id"])
     both = pairs.join(lines.toDF("node", "one"), "node").join(lines.toDF("to", "other"), "to")
     return both.select("node", "to", "one", "other").mapInArrow(verify, "node long, to long")
 
 
-def _one_word_apart(documents: DataFrame, lists: DataFrame, least_chars: int) -> DataFrame:
+def _one_word_apart(lines: DataFrame, lists: DataFrame) -> DataFrame:
     """Links (node, to) between lines of the same list (key, id) that are alike.
 
     Each line is listed once without each word of the segment that its list leaves out, and once
     with a gap between any two. Lines that are the same then differ in that word at most.
     """
     marks = lists.select("id").union(lists.select("key")).distinct()
-    bits = documents.sparkSession.sparkContext.broadcast(marked_ids(marks))
+    bits = lines.sparkSession.sparkContext.broadcast(marked_ids(marks))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            for _, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds, least_chars)
-                for rows, key, role, begin, end in _keys(lines, lines.unseen(seen, is_marked(bits.value, lines.code))):
-                    held = is_marked(bits.value, key)
-                    rows, begin, end = rows[held], begin[held], end[held]
-                    for word in (1, 0) if role == _INDEXED else (1,):
-                        places = end - begin + 1 - word
-                        own = np.repeat(rows, places)
-                        at = np.arange(len(own)) - np.repeat(np.cumsum(places) - places - begin, places)
-                        yield pa.RecordBatch.from_pydict({"key": pa.array(_without(lines, own, at, at + word)), "node": pa.array(lines.code[own])})
-
-    same = materialize(documents.select("text").mapInArrow(cut, "key long, node long").distinct())
+        for lines in _read_lines(batches):
+            for rows, key, role, begin, end in _keys(lines, lines.unseen(seen, is_marked(bits.value, lines.code))):
+                held = is_marked(bits.value, key)
+                rows, begin, end = rows[held], begin[held], end[held]
+                for word in (1, 0) if role == _INDEXED else (1,):
+                    places = end - begin + 1 - word
+                    own = np.repeat(rows, places)
+                    at = np.arange(len(own)) - np.repeat(np.cumsum(places) - places - begin, places)
+                    yield pa.RecordBatch.from_pydict({"key": pa.array(_without(lines, own, at, at + word)), "node": pa.array(lines.code[own])})
+
+    same = materialize(lines.mapInArrow(cut, "key long, node long").distinct())
     first = same.groupBy("key").agg(F.min("node").alias("to"), F.max("node").alias("last")).where("to != last").select("key", "to")
     return same.join(first, "key").where("node != to").select("node", "to").distinct()
 
 
+def _groups(lines: DataFrame) -> DataFrame:
+    """(node, component) of the codes of all `lines` (id, words) that are like another."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in _read_lines(batches):
+            for rows, key, role, _, _ in _keys(lines, np.arange(len(lines.code))):
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.array(key), "role": pa.array(np.full(len(key), role, np.int8)),
+                    "n": pa.array(lines.size[rows].astype(np.int32)), "id": pa.array(lines.code[rows]),
+                })
+
+    return link_lists(
+        shared_lists(lines.mapInArrow(index, "key long, role byte, n int, id long")),
+        lambda pairs: _similar(lines, pairs),
+        F.col("one.role") == _INDEXED,
+        hubs_each=None,
+        link_rest=lambda apart: _one_word_apart(lines, apart),
+    )
+
+
 def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """All lines of (doc_id, text) rows that repeat an earlier line, exactly or nearly.
 
@@ -190,46 +256,35 @@ def repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> Data
     doc_id = documents.schema["doc_id"].dataType.simpleString()
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds, least_chars)
+                lines = _TextLines(data, bounds, least_chars)
                 texts = pa.array(lines.text + row)
+                keys, counts = lines.ends(np.arange(len(lines.code)))
+                new = np.zeros((len(keys), 1), bool)
+                new[lines.unseen(seen)] = True
+                counts &= new
+                stops = np.concatenate([[0], np.cumsum(counts.sum(axis=1))]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(texts), "text_code": batch.column("text_code").take(texts),
                     "line_no": pa.array(lines.number.astype(np.int32)), "chars": pa.array(lines.chars.astype(np.int32)), "id": pa.array(lines.code),
+                    "ends": pa.ListArray.from_arrays(stops, pa.array(keys[counts])),
                 })
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for _, data, bounds in text_chunks(batch.column("text")):
-                lines = _Lines(data, bounds, least_chars)
-                for rows, key, role, _, _ in _keys(lines, lines.unseen(seen)):
-                    yield pa.RecordBatch.from_pydict({
-                        "key": pa.array(key), "role": pa.array(np.full(len(key), role, np.int8)),
-                        "n": pa.array(lines.size[rows].astype(np.int32)), "id": pa.array(lines.code[rows]),
-                    })
-
     coded = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
-    located = materialize(coded.mapInArrow(locate, f"doc_id {doc_id}, text_code long, line_no int, chars int, id long").distinct())
-    lists = shared_lists(documents.select("text").mapInArrow(index, "key long, role byte, n int, id long"))
-    groups = link_lists(
-        lists,
-        lambda pairs: _similar(documents, pairs, least_chars),
-        F.col("one.role") == _INDEXED,
-        hubs_each=None,
-        link_rest=lambda apart: _one_word_apart(documents, apart, least_chars),
-    )
+    schema = f"doc_id {doc_id}, text_code long, line_no int, chars int, id long, ends array<long>"
+    located = materialize(coded.mapInArrow(locate, schema))
+    groups = _groups(_likely_lines(documents, located.select("id", F.explode("ends").alias("key")), least_chars))
 
+    # Lines that stand alone, most of them, go before places are compared.
+    repeated = located.groupBy("id").count().join(groups, F.col("id") == F.col("node"), "left").where("count > 1 OR component IS NOT NULL")
+    grouped = materialize(located.drop("ends").join(repeated.select("id", F.coalesce("component", "id").alias("group")), "id"))
     place = F.struct("doc_id", "line_no", "text_code")
-    lines = located.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    grouped = lines.join(groups, lines["id"] == groups["node"], "left").where("n > 1 OR component IS NOT NULL")
-    grouped = grouped.withColumn("group", F.coalesce("component", "id"))
-    heads = grouped.groupBy("group").agg(F.min("first").alias("head"), F.sum("n").alias("times")).where("times > 1")
-    heads = grouped.join(heads, "group").select("id", "head")
-    return located.join(heads, "id").where(~place.eqNullSafe(F.col("head"))).select(
+    heads = grouped.groupBy("group").agg(F.min(place).alias("head"))
+    return grouped.join(heads, "group").where(~place.eqNullSafe(F.col("head"))).select(
         "doc_id", "text_code", "line_no", "chars", F.col("head.doc_id").alias("first_doc_id"), F.col("head.line_no").alias("first_line_no")
-    )
+    ).distinct()
 
 
 def _by_text(repeats: DataFrame) -> DataFrame:

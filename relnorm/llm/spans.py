@@ -16,6 +16,8 @@ import pyarrow as pa
 CHUNK_BYTES = 2 << 20
 _STEP = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: Masks for the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 
 
@@ -66,6 +68,23 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return SpanHashes(data)(starts, ends)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span [start, end), quick for short ones.
+
+    Up to 16 bytes are hashed as the first and the last eight, so the work grows with the number of
+    words and not of bytes. The hashes differ from those of `span_hashes`.
+    """
+    size = ends - starts
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    held = _FIRST_BYTES[np.minimum(size, 8)]
+    last = eight[np.maximum(starts, ends - 8)] & held
+    codes = mixed((eight[starts] & held) + mixed(last + size.astype(np.uint64) * np.uint64(_STEP)))
+    long = np.flatnonzero(size > 16)
+    stops = np.cumsum(size[long])
+    codes[long] = span_hashes(gathered(data, starts[long], size[long]), stops - size[long], stops)
+    return codes
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Chunks of a string column: its first row, the UTF-8 bytes, and each text's bounds in them.
 

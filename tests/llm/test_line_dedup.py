@@ -6,7 +6,10 @@ import random
 import re
 from functools import cache
 
-from relnorm.llm.line_dedup import EDITS, LEAST_CHARS, LEAST_WORDS, dedup_document_lines, drop_repeated_lines, edit_distance, repeated_lines
+import numpy as np
+
+from relnorm.llm.line_dedup import EDITS, LEAST_CHARS, LEAST_WORDS, _TextLines, dedup_document_lines, drop_repeated_lines, edit_distance, repeated_lines
+from relnorm.llm.spans import word_hashes
 from tests.conftest import data_dir
 
 
@@ -79,6 +82,42 @@ def test_groups_equal_all_pairs(spark):
         assert got == all_pairs(rows, least)
 
 
+def test_lines_one_word_apart_share_an_end():
+    for size in range(LEAST_WORDS, 90):
+        words = [f"w{i}" for i in range(size)]
+        lines = [words[:at] + new + words[at + gone :] for at in range(size) for new, gone in ((["x"], 1), (["x"], 0), ([], 1))]
+        lines = [words] + [line for line in lines if len(line) >= LEAST_WORDS]
+        data = np.frombuffer("\n".join(map(" ".join, lines)).encode(), np.uint8)
+        found = _TextLines(data, np.array([0, len(data)]), 1)
+        keys = [set(k[c].tolist()) for k, c in zip(*found.ends(np.arange(len(lines))))]
+        assert len(keys) == len(lines) and all(keys[0] & other for other in keys), size
+
+
+def test_words_have_the_same_hash_only_if_equal():
+    draw = random.Random(2)
+    words = ["thbleble.", "thblebleble.", *("".join(draw.choices("abé", k=draw.randint(1, 40))) for _ in range(20_000))]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ends = np.append(np.flatnonzero(data == 0x20), len(data))
+    codes = word_hashes(data, np.append(0, ends[:-1] + 1), ends).tolist()
+    assert len(set(codes)) == len(set(words)) == len(set(zip(words, codes)))
+
+
+def test_texts_are_read_twice_at_most(spark):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join("x" if k == draw.randrange(40) else w for k, w in enumerate(words)) + f"\n{i} " * 20) for i in range(50)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeated_lines(table.mapInArrow(counted, table.schema)).count() > 0
+    assert read.value <= 2 * len(rows)
+
+
 def test_one_replaced_word_is_found_at_every_length(spark):
     draw = random.Random(5)
     rows = []
